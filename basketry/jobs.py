@@ -17,7 +17,8 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.publish import publish_and_read
+from basketry.operators.publish import publish, publish_and_read, published_path, read_published
+from basketry.plans import baskets, checks, customers, pricing, reviews, segments
 from basketry.plans import orders as order_plans
 from basketry.session import build_session, shared_dir
 from basketry.sources import read_tables
@@ -85,6 +86,297 @@ def run_monthly_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame
     return order_plans.monthly_buyers_approx(_fact(spark, tables_dir, totals="exact"))
 
 
+# --- baskets, prices and categories ------------------------------------------------
+
+def run_item_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.item_outliers(read_tables(spark, tables_dir).items)
+
+
+def run_item_outliers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.item_outliers_approx(read_tables(spark, tables_dir).items)
+
+
+def run_price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.price_quantiles_approx(read_tables(spark, tables_dir).items)
+
+
+def run_order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return baskets.order_baskets(t.orders, t.customers, t.items, t.payments, t.products)
+
+
+def run_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.freight_share(read_tables(spark, tables_dir).items)
+
+
+def run_basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.basket_size_distribution(read_tables(spark, tables_dir).items)
+
+
+def run_basket_size_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.basket_size_summary(read_tables(spark, tables_dir).items)
+
+
+def run_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return pricing.category_revenue(t.items, t.products, t.orders)
+
+
+def run_category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return pricing.category_monthly_revenue(t.items, t.products, t.orders)
+
+
+def run_product_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.product_price_distribution(read_tables(spark, tables_dir).items)
+
+
+def run_product_price_distribution_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.product_price_distribution_approx(read_tables(spark, tables_dir).items)
+
+
+def run_top_sellers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return pricing.top_sellers_by_revenue(t.items, t.orders)
+
+
+def run_seller_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return pricing.seller_buyers_approx(t.items, t.orders, t.customers)
+
+
+def run_payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pricing.payment_method_mix(read_tables(spark, tables_dir).payments)
+
+
+# --- persons ----------------------------------------------------------------------
+
+def run_cart_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return customers.cart_patterns(t.orders, t.customers, t.items, t.payments, t.products)
+
+
+def run_customer_cart_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return customers.customer_cart_averages(t.orders, t.customers, t.items)
+
+
+def run_repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return customers.repeat_customers(t.orders, t.customers, t.payments)
+
+
+def run_multi_city_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.multi_city_customers(read_tables(spark, tables_dir).customers)
+
+
+def run_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.purchase_cohorts(_fact(spark, tables_dir, totals="exact"))
+
+
+def run_customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.customer_recency(_fact(spark, tables_dir, totals="exact"))
+
+
+def run_revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.revenue_concentration(_fact(spark, tables_dir, totals="exact"))
+
+
+def _rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.rfm_features(_fact(spark, tables_dir, totals="exact"))
+
+
+def run_rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rfm(spark, tables_dir)
+
+
+def run_vip_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.vip_at_risk(_rfm(spark, tables_dir))
+
+
+def run_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return customers.customer_profile(
+        _rfm(spark, tables_dir),
+        customers.cart_patterns(t.orders, t.customers, t.items, t.payments, t.products),
+        customers.customer_cart_averages(t.orders, t.customers, t.items))
+
+
+def run_customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
+    rfm = _rfm(spark, tables_dir).checkpoint(eager=True)
+    assigned, scale, centers, model = segments.customer_segments(rfm, k, seed)
+    _save_segment_model(spark, scale, centers, model)
+    return assigned
+
+
+def run_silhouette_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.silhouette_by_k(_rfm(spark, tables_dir).checkpoint(eager=True))
+
+
+_MODEL_SCHEMA = ("segment int, c_recency double, c_frequency double, c_monetary double, "
+                 "mean_recency double, std_recency double, mean_frequency double, std_frequency double, "
+                 "mean_monetary double, std_monetary double")
+
+
+def _save_segment_model(spark: SparkSession, scale, centers, model) -> None:
+    """Publish the scaling and centers as table ``segment_model``; keep the MLlib fit beside it."""
+    rows = [(j, *map(float, c), *[float(v) for f in segments.FEATURES for v in scale[f]])
+            for j, c in enumerate(centers)]
+    path = publish(spark.createDataFrame(rows, _MODEL_SCHEMA), gold_root(spark), "segment_model")
+    model.write().overwrite().save(path.replace("/segment_model/", "/segment_model_mllib/"))
+
+
+def _load_segment_model(spark: SparkSession):
+    rows = read_published(spark, gold_root(spark), "segment_model").orderBy("segment").collect()
+    scale = {f: (rows[0][f"mean_{f.split('_')[0]}"], rows[0][f"std_{f.split('_')[0]}"])
+             for f in segments.FEATURES}
+    centers = [[r["c_recency"], r["c_frequency"], r["c_monetary"]] for r in rows]
+    return scale, centers
+
+
+def run_churn_segmentation(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
+    """RFM features, K-Means segments and the at-risk list with segments, each published."""
+    gold = gold_root(spark)
+    fact = publish_and_read(_fact(spark, tables_dir, totals="exact"), gold, "order_fact_exact")
+    rfm = publish_and_read(segments.rfm_features(fact), gold, "rfm_features")
+    assigned, scale, centers, model = segments.customer_segments(rfm, k, seed)
+    _save_segment_model(spark, scale, centers, model)
+    seg = publish_and_read(assigned, gold, "customer_segments")
+    risk = publish_and_read(segments.vip_at_risk(rfm, seg), gold, "churn_at_risk")
+    return risk.orderBy(F.desc("monetary"), F.asc("customer_unique_id"))
+
+
+def run_segment_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Segments of current persons from the saved model (fitted once if none is saved yet)."""
+    if published_path(spark, gold_root(spark), "segment_model") is None:
+        run_customer_segments(spark, tables_dir)
+    scale, centers = _load_segment_model(spark)
+    return segments.score_segments(_rfm(spark, tables_dir), scale, centers)
+
+
+# --- reviews ----------------------------------------------------------------------
+
+def run_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the review rows into the current-review table (latest version per review and order)."""
+    gold = gold_root(spark)
+    incoming = read_tables(spark, tables_dir).reviews
+    current_path = published_path(spark, gold, "current_reviews")
+    merged = incoming if current_path is None else incoming.unionByName(spark.read.parquet(current_path))
+    return publish_and_read(reviews.latest_versions(merged), gold, "current_reviews")
+
+
+def run_review_delay_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return reviews.review_delay_impact(t.reviews, _fact(spark, tables_dir))
+
+
+# --- quality and migration --------------------------------------------------------
+
+def run_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.join_coverage(read_tables(spark, tables_dir))
+
+
+def run_sales_join_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.sales_join_loss(read_tables(spark, tables_dir))
+
+
+def run_lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.lost_orders(read_tables(spark, tables_dir))
+
+
+def run_key_mismatch_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.key_mismatch_diagnosis(read_tables(spark, tables_dir))
+
+
+def run_duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.duplicate_key_report(read_tables(spark, tables_dir))
+
+
+def run_cast_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.cast_audit(read_tables(spark, tables_dir))
+
+
+def run_column_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.column_snapshot(read_tables(spark, tables_dir))
+
+
+def migrated_root(spark: SparkSession) -> str:
+    """Folder of the retyped table copies."""
+    return f"{shared_dir(spark)}/basketry/migrated"
+
+
+def _migrate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    target = f"{migrated_root(spark)}/{table}.parquet"
+    report = checks.migrate(spark, read_tables(spark, tables_dir), table, target)
+    return spark.createDataFrame(report.collect(), report.schema)
+
+
+def run_items_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retype order_item_id to double into a verified copy, then rebuild the marts that read items."""
+    report = _migrate(spark, tables_dir, "order_items")
+    if report.first()["migrated"]:
+        rebuild_marts(spark, tables_dir, items_path=f"{migrated_root(spark)}/order_items.parquet")
+    return report
+
+
+def run_payments_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _migrate(spark, tables_dir, "order_payments")
+
+
+def run_products_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _migrate(spark, tables_dir, "product_catalog")
+
+
+# --- publishing every mart --------------------------------------------------------
+
+MARTS = ["order_fact", "order_fact_exact", "order_fact_left", "item_outliers", "cart_patterns",
+         "customer_cart_averages", "order_baskets", "freight_share", "category_revenue",
+         "product_price_distribution", "orders_by_hour", "delay_by_status", "monthly_sales",
+         "repeat_customers", "basket_size_distribution", "basket_size_summary"]
+
+
+def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None = None) -> DataFrame:
+    """Recompute and publish every mart; one row per mart with its published row count.
+
+    The fan-out fact is published first and the three reports over it read
+    the published copy, so the joins run once.  Each mart is a new committed
+    version: a failed run leaves the previous versions readable.
+    """
+    t = read_tables(spark, tables_dir)
+    if items_path:
+        t = type(t)(orders=t.orders, customers=t.customers, items=spark.read.parquet(items_path),
+                    payments=t.payments, products=t.products, reviews=t.reviews)
+    gold = gold_root(spark)
+    out: dict[str, DataFrame] = {}
+
+    def put(name: str, df: DataFrame) -> DataFrame:
+        out[name] = publish_and_read(df, gold, name)
+        return out[name]
+
+    fact = put("order_fact", order_plans.order_fact(t.orders, t.customers, t.items, t.payments))
+    put("order_fact_exact", order_plans.order_fact(t.orders, t.customers, t.items, t.payments, totals="exact"))
+    put("order_fact_left", order_plans.order_fact(t.orders, t.customers, t.items, t.payments, how="left"))
+    put("item_outliers", pricing.item_outliers(t.items))
+    put("cart_patterns", customers.cart_patterns(t.orders, t.customers, t.items, t.payments, t.products))
+    put("customer_cart_averages", customers.customer_cart_averages(t.orders, t.customers, t.items))
+    put("order_baskets", baskets.order_baskets(t.orders, t.customers, t.items, t.payments, t.products))
+    put("freight_share", baskets.freight_share(t.items))
+    put("category_revenue", pricing.category_revenue(t.items, t.products, t.orders))
+    put("product_price_distribution", pricing.product_price_distribution(t.items))
+    put("orders_by_hour", order_plans.orders_by_hour(fact))
+    put("delay_by_status", order_plans.delay_by_status(fact))
+    put("monthly_sales", order_plans.monthly_sales(fact))
+    put("repeat_customers", customers.repeat_customers(t.orders, t.customers, t.payments))
+    put("basket_size_distribution", baskets.basket_size_distribution(t.items))
+    put("basket_size_summary", baskets.basket_size_summary(t.items))
+    rows = [(name, out[name].count()) for name in MARTS]
+    return spark.createDataFrame(rows, "mart string, row_count bigint")
+
+
+def run_marts_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rebuild_marts(spark, tables_dir)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one basketry job.")
     parser.add_argument("job", help="job name, such as order_fact or monthly_sales")

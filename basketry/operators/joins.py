@@ -1,0 +1,24 @@
+"""Joins against dimension tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (in rows) that is shipped whole to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (stops counting just past the bound)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``dim`` with a broadcast hint if its row count is proven small, else unchanged.
+
+    A broadcast side is held in full by every task, so it must not grow with
+    the data.  Past the bound, the join falls back to a shuffle join, where
+    adaptive execution splits partitions of hot keys.
+    """
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim

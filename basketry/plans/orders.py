@@ -129,7 +129,7 @@ def dashboard_kpis(fact: DataFrame) -> DataFrame:
         "pedidos", "clientes",
         from_cents("_fat").alias("faturamento_produtos"),
         from_cents("_pago").alias("valor_pago"),
-        (F.col("_pago").cast("double") / (F.col("pedidos") * F.lit(100.0))).alias("ticket_medio"),
+        F.try_divide(F.col("_pago").cast("double"), F.col("pedidos") * F.lit(100.0)).alias("ticket_medio"),
         "entregues",
         F.when(F.col("entregues") > 0,
                F.col("_late") * F.lit(100.0) / F.col("entregues")).alias("percentual_atraso"),
@@ -148,7 +148,7 @@ def state_delivery_performance(fact: DataFrame) -> DataFrame:
     )
     return agg.select(
         "uf_cliente", "pedidos", "entregues",
-        (F.col("_dias") / F.col("entregues")).alias("media_dias_entrega"),
+        F.try_divide(F.col("_dias").cast("double"), F.col("entregues")).alias("media_dias_entrega"),
         "atrasados",
         F.when(F.col("entregues") > 0, F.col("atrasados") * F.lit(100.0) / F.col("entregues"))
         .alias("percentual_atraso"),
