@@ -13,6 +13,7 @@ Run one from the command line with
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,14 +25,20 @@ from basketry.session import build_session, shared_dir
 from basketry.sources import read_tables
 
 
-def gold_root(spark: SparkSession) -> str:
-    """Folder of the published (gold) tables."""
-    return f"{shared_dir(spark)}/basketry/gold"
+def dataset_tag(tables_dir: str) -> str:
+    """Short, stable name for an input folder, so outputs of different datasets never mix."""
+    base = tables_dir.rstrip("/").rsplit("/", 1)[-1] or "root"
+    return f"{base}-{hashlib.sha1(tables_dir.rstrip('/').encode()).hexdigest()[:10]}"
 
 
-def work_root(spark: SparkSession) -> str:
-    """Folder for intermediate tables, model files and streaming progress."""
-    return f"{shared_dir(spark)}/basketry/work"
+def gold_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the published (gold) tables built from ``tables_dir``."""
+    return f"{shared_dir(spark)}/basketry/gold/{dataset_tag(tables_dir)}"
+
+
+def work_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder for intermediate tables and streaming progress of jobs over ``tables_dir``."""
+    return f"{shared_dir(spark)}/basketry/work/{dataset_tag(tables_dir)}"
 
 
 def _fact(spark: SparkSession, tables_dir: str, totals: str = "reference", how: str = "inner") -> DataFrame:
@@ -43,23 +50,23 @@ def _fact(spark: SparkSession, tables_dir: str, totals: str = "reference", how:
 
 def run_order_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales fact with the original view's fan-out totals, published as ``order_fact``."""
-    return publish_and_read(_fact(spark, tables_dir), gold_root(spark), "order_fact")
+    return publish_and_read(_fact(spark, tables_dir), gold_root(spark, tables_dir), "order_fact")
 
 
 def run_order_fact_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales fact with true totals, published as ``order_fact_exact``."""
-    return publish_and_read(_fact(spark, tables_dir, totals="exact"), gold_root(spark), "order_fact_exact")
+    return publish_and_read(_fact(spark, tables_dir, totals="exact"), gold_root(spark, tables_dir), "order_fact_exact")
 
 
 def run_order_fact_left(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales fact keeping every order (left joins), published as ``order_fact_left``."""
-    return publish_and_read(_fact(spark, tables_dir, how="left"), gold_root(spark), "order_fact_left")
+    return publish_and_read(_fact(spark, tables_dir, how="left"), gold_root(spark, tables_dir), "order_fact_left")
 
 
 def run_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders and estimated revenue per month, published as ``monthly_sales``, in month order."""
     report = order_plans.monthly_sales(_fact(spark, tables_dir))
-    return publish_and_read(report, gold_root(spark), "monthly_sales").orderBy(F.asc_nulls_last("ano_mes"))
+    return publish_and_read(report, gold_root(spark, tables_dir), "monthly_sales").orderBy(F.asc_nulls_last("ano_mes"))
 
 
 def run_orders_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,7 +212,7 @@ def run_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     rfm = _rfm(spark, tables_dir).checkpoint(eager=True)
     assigned, scale, centers, model = segments.customer_segments(rfm, k, seed)
-    _save_segment_model(spark, scale, centers, model)
+    _save_segment_model(spark, tables_dir, scale, centers, model)
     return assigned
 
 
@@ -218,16 +225,16 @@ _MODEL_SCHEMA = ("segment int, c_recency double, c_frequency double, c_monetary
                  "mean_monetary double, std_monetary double")
 
 
-def _save_segment_model(spark: SparkSession, scale, centers, model) -> None:
+def _save_segment_model(spark: SparkSession, tables_dir: str, scale, centers, model) -> None:
     """Publish the scaling and centers as table ``segment_model``; keep the MLlib fit beside it."""
     rows = [(j, *map(float, c), *[float(v) for f in segments.FEATURES for v in scale[f]])
             for j, c in enumerate(centers)]
-    path = publish(spark.createDataFrame(rows, _MODEL_SCHEMA), gold_root(spark), "segment_model")
+    path = publish(spark.createDataFrame(rows, _MODEL_SCHEMA), gold_root(spark, tables_dir), "segment_model")
     model.write().overwrite().save(path.replace("/segment_model/", "/segment_model_mllib/"))
 
 
-def _load_segment_model(spark: SparkSession):
-    rows = read_published(spark, gold_root(spark), "segment_model").orderBy("segment").collect()
+def _load_segment_model(spark: SparkSession, tables_dir: str):
+    rows = read_published(spark, gold_root(spark, tables_dir), "segment_model").orderBy("segment").collect()
     scale = {f: (rows[0][f"mean_{f.split('_')[0]}"], rows[0][f"std_{f.split('_')[0]}"])
              for f in segments.FEATURES}
     centers = [[r["c_recency"], r["c_frequency"], r["c_monetary"]] for r in rows]
@@ -236,11 +243,11 @@ def _load_segment_model(spark: SparkSession):
 
 def run_churn_segmentation(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     """RFM features, K-Means segments and the at-risk list with segments, each published."""
-    gold = gold_root(spark)
+    gold = gold_root(spark, tables_dir)
     fact = publish_and_read(_fact(spark, tables_dir, totals="exact"), gold, "order_fact_exact")
     rfm = publish_and_read(segments.rfm_features(fact), gold, "rfm_features")
     assigned, scale, centers, model = segments.customer_segments(rfm, k, seed)
-    _save_segment_model(spark, scale, centers, model)
+    _save_segment_model(spark, tables_dir, scale, centers, model)
     seg = publish_and_read(assigned, gold, "customer_segments")
     risk = publish_and_read(segments.vip_at_risk(rfm, seg), gold, "churn_at_risk")
     return risk.orderBy(F.desc("monetary"), F.asc("customer_unique_id"))
@@ -248,9 +255,9 @@ def run_churn_segmentation(spark: SparkSession, tables_dir: str, k: int = 4, see
 
 def run_segment_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments of current persons from the saved model (fitted once if none is saved yet)."""
-    if published_path(spark, gold_root(spark), "segment_model") is None:
+    if published_path(spark, gold_root(spark, tables_dir), "segment_model") is None:
         run_customer_segments(spark, tables_dir)
-    scale, centers = _load_segment_model(spark)
+    scale, centers = _load_segment_model(spark, tables_dir)
     return segments.score_segments(_rfm(spark, tables_dir), scale, centers)
 
 
@@ -258,7 +265,7 @@ def run_segment_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the review rows into the current-review table (latest version per review and order)."""
-    gold = gold_root(spark)
+    gold = gold_root(spark, tables_dir)
     incoming = read_tables(spark, tables_dir).reviews
     current_path = published_path(spark, gold, "current_reviews")
     merged = incoming if current_path is None else incoming.unionByName(spark.read.parquet(current_path))
@@ -300,13 +307,13 @@ def run_column_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.column_snapshot(read_tables(spark, tables_dir))
 
 
-def migrated_root(spark: SparkSession) -> str:
-    """Folder of the retyped table copies."""
-    return f"{shared_dir(spark)}/basketry/migrated"
+def migrated_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the retyped copies of the tables in ``tables_dir``."""
+    return f"{shared_dir(spark)}/basketry/migrated/{dataset_tag(tables_dir)}"
 
 
 def _migrate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    target = f"{migrated_root(spark)}/{table}.parquet"
+    target = f"{migrated_root(spark, tables_dir)}/{table}.parquet"
     report = checks.migrate(spark, read_tables(spark, tables_dir), table, target)
     return spark.createDataFrame(report.collect(), report.schema)
 
@@ -315,7 +322,7 @@ def run_items_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retype order_item_id to double into a verified copy, then rebuild the marts that read items."""
     report = _migrate(spark, tables_dir, "order_items")
     if report.first()["migrated"]:
-        rebuild_marts(spark, tables_dir, items_path=f"{migrated_root(spark)}/order_items.parquet")
+        rebuild_marts(spark, tables_dir, items_path=f"{migrated_root(spark, tables_dir)}/order_items.parquet")
     return report
 
 
@@ -346,7 +353,7 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None =
     if items_path:
         t = type(t)(orders=t.orders, customers=t.customers, items=spark.read.parquet(items_path),
                     payments=t.payments, products=t.products, reviews=t.reviews)
-    gold = gold_root(spark)
+    gold = gold_root(spark, tables_dir)
     out: dict[str, DataFrame] = {}
 
     def put(name: str, df: DataFrame) -> DataFrame:

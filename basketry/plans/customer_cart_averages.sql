@@ -1,0 +1,14 @@
+-- Per person mean items and mean item value per order, all statuses.
+WITH j AS (
+  SELECT c.customer_unique_id, o.order_id, i.order_item_id, CAST(round(i.price * 100) AS BIGINT) AS pc
+  FROM order_customers c
+  JOIN order_headers o ON c.customer_id = o.customer_id
+  JOIN order_items i ON o.order_id = i.order_id
+), g AS (
+  SELECT customer_unique_id, count(DISTINCT order_id) AS orders, count(order_item_id) AS items, sum(pc) AS pc
+  FROM j GROUP BY customer_unique_id
+)
+SELECT customer_unique_id, orders AS total_pedidos, items AS total_itens,
+       ((200 * items + orders) // (2 * orders)) / 100.0 AS media_itens_por_pedido,
+       ((2 * pc + orders) // (2 * orders)) / 100.0 AS ticket_medio
+FROM g
