@@ -23,6 +23,7 @@ from basketry.plans import baskets, checks, customers, pricing, reviews, segment
 from basketry.plans import orders as order_plans
 from basketry.session import build_session, shared_dir
 from basketry.sources import read_tables
+from basketry.streaming import jobs as stream_jobs
 
 
 def dataset_tag(tables_dir: str) -> str:
@@ -384,6 +385,60 @@ def run_marts_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_marts(spark, tables_dir)
 
 
+# --- streams ----------------------------------------------------------------------
+
+def stream_source(tables_dir: str, name: str) -> str:
+    """Glob matching table ``name`` in ``tables_dir``, whether it is one file or a folder of files."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def _stream_root(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return f"{work_root(spark, tables_dir)}/streams/{name}"
+
+
+def _run_to_end(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def run_review_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Process every review row present (resuming from saved progress) and return the current reviews."""
+    root = _stream_root(spark, tables_dir, "review_upsert_stream")
+    _run_to_end(stream_jobs.review_upsert_stream(spark, stream_source(tables_dir, "order_reviews"), root))
+    return stream_jobs.current_reviews(spark, root)
+
+
+def run_payments_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark, tables_dir, "payments_dedup_stream")
+    _run_to_end(stream_jobs.payments_dedup_stream(spark, stream_source(tables_dir, "order_payments"), root))
+    return stream_jobs.landed_payments(spark, root)
+
+
+def run_daily_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark, tables_dir, "daily_orders_stream")
+    _run_to_end(stream_jobs.daily_orders_stream(spark, stream_source(tables_dir, "order_headers"), root))
+    return stream_jobs.daily_orders(spark, root)
+
+
+def _fact_sources(tables_dir: str) -> dict[str, str]:
+    return {t: stream_source(tables_dir, t) for t in
+            ("order_headers", "order_customers", "order_items", "order_payments")}
+
+
+def run_order_fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark, tables_dir, "order_fact_stream")
+    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="exact"))
+    return stream_jobs.current_fact(spark, root)
+
+
+def run_monthly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = _stream_root(spark, tables_dir, "monthly_sales_stream")
+    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="reference",
+                                              with_monthly=True))
+    return stream_jobs.current_monthly_sales(spark, root)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one basketry job.")
     parser.add_argument("job", help="job name, such as order_fact or monthly_sales")
