@@ -29,11 +29,13 @@ _VALUES_PER_RANGE = 200_000
 _MAX_RANGES = 4096
 
 
-def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
-    """Values at the given 0-based ranks of the non-NULL values of ``column``."""
+def _value_counts(df: DataFrame, column: str) -> DataFrame:
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-    n_distinct = counts.count()
+    return values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _order_statistics(counts: DataFrame, total: int, n_distinct: int, ranks: list[int]) -> dict[int, float]:
+    """Values at the given 0-based ranks, given the per-value counts of a column."""
     ranges = max(1, min(_MAX_RANGES, math.ceil(n_distinct / _VALUES_PER_RANGE)))
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
@@ -41,10 +43,11 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int,
         splits = [-math.inf] + sorted(set(float(x) for x in cuts)) + [math.inf]
         ranged = Bucketizer(splits=splits, inputCol="v", outputCol="r").transform(counts)
         ranged = ranged.withColumn("r", F.col("r").cast("int"))
+        sizes = sorted((row["r"], row["rows"]) for row in
+                       ranged.groupBy("r").agg(F.sum("n").alias("rows")).collect())
     else:
         ranged = counts.withColumn("r", F.lit(0))
-    sizes = sorted((row["r"], row["rows"]) for row in
-                   ranged.groupBy("r").agg(F.sum("n").alias("rows")).collect())
+        sizes = [(0, total)]
     offsets, start = {}, 0
     for r, rows in sizes:
         offsets[r] = (start, start + rows)
@@ -73,22 +76,37 @@ def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int,
     return result
 
 
+def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
+    """Values at the given 0-based ranks of the non-NULL values of ``column``."""
+    counts = _value_counts(df, column).persist()
+    try:
+        stats = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("d")).first()
+        return _order_statistics(counts, stats["total"] or 0, stats["d"], ranks)
+    finally:
+        counts.unpersist()
+
+
 def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
     """Continuous, linearly interpolated percentiles of the non-NULL values.
 
-    NULL (None) for every ``p`` when the column has no value.
+    NULL (None) for every ``p`` when the column has no value.  Two small jobs
+    when the column has few distinct values, four otherwise.
     """
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs]
-    positions = [p * (n - 1) for p in probs]
-    ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
-    stats = order_statistics(df, column, ranks)
+    counts = _value_counts(df, column).persist()
+    try:
+        stats = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("d")).first()
+        n = stats["total"] or 0
+        if n == 0:
+            return [None for _ in probs]
+        positions = [p * (n - 1) for p in probs]
+        ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
+        values = _order_statistics(counts, n, stats["d"], ranks)
+    finally:
+        counts.unpersist()
     out = []
     for pos in positions:
         lo, hi = math.floor(pos), math.ceil(pos)
-        v_lo, v_hi = stats[lo], stats[hi]
-        out.append(v_lo + (pos - lo) * (v_hi - v_lo))
+        out.append(values[lo] + (pos - lo) * (values[hi] - values[lo]))
     return out
 
 

@@ -77,22 +77,29 @@ def price_quantiles_approx(items: DataFrame, probs: tuple[float, ...] = (0.25, 0
     return agg.select(F.inline(F.array(*rows)))
 
 
-def _delivered_items(items: DataFrame, orders: DataFrame, products: DataFrame,
-                     with_month: bool = False) -> DataFrame:
-    """Items of delivered orders with their product's category (exact keys)."""
+def _delivered_item_groups(items: DataFrame, orders: DataFrame, products: DataFrame,
+                           with_month: bool = False) -> DataFrame:
+    """Items of delivered orders, pre-aggregated per (order, product), with the product's category.
+
+    The partial aggregate runs before any join, so an order or product
+    holding a large share of the rows reaches the joins as one row per
+    (order, product) pair instead of one row per item.
+    """
+    groups = items.groupBy("order_id", "product_id").agg(
+        F.count(F.lit(1)).alias("_rows"), sum_cents("price").alias("_price"), F.count("price").alias("_n"))
     header_cols = ["order_id"] + (["data_compra"] if with_month else [])
     delivered = orders.where(F.col("status_pedido") == "delivered").select(*header_cols)
     catalog = bounded_broadcast(products.select("product_id", "product_category_name"))
-    return items.join(catalog, "product_id").join(delivered, "order_id")
+    return groups.join(catalog, "product_id").join(delivered, "order_id")
 
 
 def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Per category over delivered orders: distinct orders, revenue and mean item price."""
-    rows = _delivered_items(items, orders, products)
+    rows = _delivered_item_groups(items, orders, products)
     agg = rows.groupBy(F.col("product_category_name").alias("categoria_produto")).agg(
         F.count_distinct("order_id").alias("quantidade_vendas"),
-        sum_cents("price").alias("_price"),
-        F.count("price").alias("_n"))
+        F.sum("_price").alias("_price"),
+        F.sum("_n").alias("_n"))
     return (agg.select("categoria_produto", "quantidade_vendas",
                        from_cents("_price").alias("receita_total_produtos"),
                        round_ratio(F.col("_price"), F.col("_n") * 100).alias("preco_medio_produto"))
@@ -101,12 +108,12 @@ def category_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -
 
 def category_monthly_revenue(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Per purchase month and category over delivered orders: orders, item rows, revenue."""
-    rows = _delivered_items(items, orders, products, with_month=True)
+    rows = _delivered_item_groups(items, orders, products, with_month=True)
     return (rows.groupBy(month_of("data_compra").alias("ano_mes"),
                          F.col("product_category_name").alias("categoria_produto"))
             .agg(F.count_distinct("order_id").alias("quantidade_vendas"),
-                 F.count(F.lit(1)).alias("itens"),
-                 from_cents(sum_cents("price")).alias("receita_total_produtos"))
+                 F.sum("_rows").alias("itens"),
+                 from_cents(F.sum("_price")).alias("receita_total_produtos"))
             .orderBy(F.asc_nulls_last("ano_mes"), F.desc_nulls_first("receita_total_produtos")))
 
 
@@ -143,6 +150,12 @@ def product_price_distribution_approx(items: DataFrame) -> DataFrame:
     return _price_distribution(items, exact=False)
 
 
+def _seller_order_groups(items: DataFrame) -> DataFrame:
+    """Items with a seller, pre-aggregated per (order, seller) before meeting the orders."""
+    return (items.where(F.col("seller_id").isNotNull()).groupBy("order_id", "seller_id")
+            .agg(F.count(F.lit(1)).alias("_rows"), sum_cents("price").alias("_price")))
+
+
 def top_sellers_by_revenue(items: DataFrame, orders: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` sellers with the highest product revenue over delivered orders.
 
@@ -150,11 +163,11 @@ def top_sellers_by_revenue(items: DataFrame, orders: DataFrame, n: int = 10) ->
     ranking never gathers all sellers in one place.
     """
     delivered = orders.where(F.col("status_pedido") == "delivered").select("order_id")
-    per_seller = (items.where(F.col("seller_id").isNotNull()).join(delivered, "order_id")
+    per_seller = (_seller_order_groups(items).join(delivered, "order_id")
                   .groupBy("seller_id")
-                  .agg(from_cents(F.coalesce(sum_cents("price"), F.lit(0))).alias("receita"),
-                       F.count(F.lit(1)).alias("itens"),
-                       F.count_distinct("order_id").alias("pedidos")))
+                  .agg(from_cents(F.coalesce(F.sum("_price"), F.lit(0))).alias("receita"),
+                       F.sum("_rows").alias("itens"),
+                       F.count(F.lit(1)).alias("pedidos")))
     ranking = [F.desc("receita"), F.asc("seller_id")]
     top = per_seller.orderBy(*ranking).limit(n)
     return (top.select(F.row_number().over(Window.orderBy(*ranking)).cast("int").alias("posicao"),
@@ -166,11 +179,10 @@ def seller_buyers_approx(items: DataFrame, orders: DataFrame, customers: DataFra
                          rsd: float = 0.01) -> DataFrame:
     """Per seller over delivered orders: exact item rows and approximate distinct buyers."""
     delivered = orders.where(F.col("status_pedido") == "delivered").select("order_id", "customer_id")
-    rows = (items.where(F.col("seller_id").isNotNull()).select("order_id", "seller_id")
-            .join(delivered, "order_id")
+    rows = (_seller_order_groups(items).join(delivered, "order_id")
             .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
     return rows.groupBy("seller_id").agg(
-        F.count(F.lit(1)).alias("itens"),
+        F.sum("_rows").alias("itens"),
         F.approx_count_distinct("customer_unique_id", rsd).alias("clientes_aprox"))
 
 
