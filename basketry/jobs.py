@@ -22,7 +22,7 @@ from basketry.operators.publish import publish, publish_and_read, published_path
 from basketry.plans import baskets, checks, customers, pricing, reviews, segments
 from basketry.plans import orders as order_plans
 from basketry.session import build_session, shared_dir
-from basketry.sources import read_tables
+from basketry.sources import ingest, read_tables
 from basketry.streaming import jobs as stream_jobs
 
 
@@ -385,6 +385,19 @@ def run_marts_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_marts(spark, tables_dir)
 
 
+# --- cleaned layer ----------------------------------------------------------------
+
+def run_silver_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the landing tables in ``tables_dir``; publish accepted and rejected rows per table."""
+    root = f"{shared_dir(spark)}/basketry/silver/{dataset_tag(tables_dir)}"
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        return publish_and_read(df, root, name)
+
+    summary = ingest.silver_ingest(spark, tables_dir, write)
+    return spark.createDataFrame(summary.collect(), summary.schema).orderBy("table_name", "motivo")
+
+
 # --- streams ----------------------------------------------------------------------
 
 def stream_source(tables_dir: str, name: str) -> str:
