@@ -18,7 +18,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.publish import publish, publish_and_read, published_path, read_published
+from basketry.operators.publish import publish, publish_and_read, published_path, read_published, register_views
 from basketry.plans import baskets, checks, customers, pricing, reviews, segments
 from basketry.plans import orders as order_plans
 from basketry.session import build_session, shared_dir
@@ -42,7 +42,7 @@ def work_root(spark: SparkSession, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/basketry/work/{dataset_tag(tables_dir)}"
 
 
-def _fact(spark: SparkSession, tables_dir: str, totals: str = "reference", how: str = "inner") -> DataFrame:
+def _fact(spark: SparkSession, tables_dir: str, totals: str = "fan_out", how: str = "inner") -> DataFrame:
     t = read_tables(spark, tables_dir)
     return order_plans.order_fact(t.orders, t.customers, t.items, t.payments, totals=totals, how=how)
 
@@ -378,6 +378,7 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None =
     put("basket_size_distribution", baskets.basket_size_distribution(t.items))
     put("basket_size_summary", baskets.basket_size_summary(t.items))
     rows = [(name, out[name].count()) for name in MARTS]
+    register_views(spark, gold, MARTS)
     return spark.createDataFrame(rows, "mart string, row_count bigint")
 
 
@@ -447,7 +448,7 @@ def run_order_fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_monthly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = _stream_root(spark, tables_dir, "monthly_sales_stream")
-    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="reference",
+    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="fan_out",
                                               with_monthly=True))
     return stream_jobs.current_monthly_sales(spark, root)
 

@@ -67,3 +67,25 @@ def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
 def publish_and_read(df: DataFrame, root: str, name: str) -> DataFrame:
     """Publish ``df`` and return the committed copy (lineage cut at the write)."""
     return df.sparkSession.read.parquet(publish(df, root, name))
+
+
+def register_views(spark: SparkSession, root: str, names: list[str]) -> list[str]:
+    """Register the latest committed version of each table as a temporary view of the same name.
+
+    Views are bound to a version's files, so re-register them after every
+    publish (a view never silently keeps reading an older copy's types).
+    Returns the names registered; tables never published are skipped.
+    """
+    registered = []
+    for name in names:
+        path = published_path(spark, root, name)
+        if path is not None:
+            spark.read.parquet(path).createOrReplaceTempView(name)
+            registered.append(name)
+    return registered
+
+
+def withdraw_views(spark: SparkSession, names: list[str]) -> None:
+    """Drop the temporary views ``names`` (missing ones are ignored)."""
+    for name in names:
+        spark.catalog.dropTempView(name)

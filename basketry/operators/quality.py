@@ -55,6 +55,29 @@ def has_match(df: DataFrame, key: str, other: DataFrame, other_key: str, flag: s
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def join_loss_attribution(parent: DataFrame, children: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Explain the parent rows lost by inner-joining several children.
+
+    ``children`` maps a name to (child DataFrame, parent key, child key).
+    Returns one row: ``total``, one ``missing_<name>`` count per child, the
+    ``overlap`` (rows missing two or more children), ``lost`` (missing at
+    least one) and ``kept``.  Each child is reduced to its distinct keys
+    before the left join, so no parent row is multiplied.
+    """
+    flagged = parent
+    flags = []
+    for name, (child, parent_key, child_key) in children.items():
+        flag = f"_has_{name}"
+        flagged = has_match(flagged, parent_key, child, child_key, flag)
+        flags.append((name, flag))
+    missing = reduce(lambda a, b: a + b, [(~F.col(f)).cast("int") for _, f in flags])
+    row = flagged.agg(F.count(F.lit(1)).alias("total"),
+                      *[F.count_if(~F.col(f)).alias(f"missing_{n}") for n, f in flags],
+                      F.count_if(missing >= 2).alias("overlap"),
+                      F.count_if(missing >= 1).alias("lost"))
+    return row.withColumn("kept", F.col("total") - F.col("lost"))
+
+
 def _normalise(c):
     """Key with leading and trailing white space removed."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")

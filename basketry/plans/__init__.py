@@ -3,7 +3,7 @@
 from pathlib import Path
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL stating what the job ``name`` returns, kept beside its code.
 
     The SQL reads the input tables as views named after them
@@ -13,5 +13,5 @@ def reference_sql(name: str) -> str:
     return (Path(__file__).parent / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in Path(__file__).parent.glob("*.sql"))

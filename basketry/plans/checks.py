@@ -86,17 +86,15 @@ def order_presence(t: OrderTables) -> DataFrame:
 
 def sales_join_loss(t: OrderTables) -> DataFrame:
     """One row explaining the orders the sales fact loses, and their overlap."""
-    flags = order_presence(t)
-    missing = (F.col("sem_cliente").cast("int") + F.col("sem_itens").cast("int")
-               + F.col("sem_pagamento").cast("int"))
-    row = flags.agg(
-        F.count(F.lit(1)).alias("total_pedidos"),
-        F.count_if("sem_cliente").alias("sem_cliente"),
-        F.count_if("sem_itens").alias("sem_itens"),
-        F.count_if("sem_pagamento").alias("sem_pagamento"),
-        F.count_if(missing >= 2).alias("sem_mais_de_um"),
-        F.count_if(missing >= 1).alias("perdidos"))
-    return row.withColumn("mantidos", F.col("total_pedidos") - F.col("perdidos"))
+    loss = quality.join_loss_attribution(t.orders.select("order_id", "customer_id"), {
+        "cliente": (t.customers, "customer_id", "customer_id"),
+        "itens": (t.items, "order_id", "order_id"),
+        "pagamento": (t.payments, "order_id", "order_id"),
+    })
+    return loss.select(F.col("total").alias("total_pedidos"), F.col("missing_cliente").alias("sem_cliente"),
+                       F.col("missing_itens").alias("sem_itens"), F.col("missing_pagamento").alias("sem_pagamento"),
+                       F.col("overlap").alias("sem_mais_de_um"), F.col("lost").alias("perdidos"),
+                       F.col("kept").alias("mantidos"))
 
 
 def lost_orders(t: OrderTables) -> DataFrame:

@@ -4,7 +4,7 @@
 payment rollup.  The original sales view joined items and payments row by row
 before summing, so every item total is multiplied by the order's number of
 payment rows (P) and every payment total by its number of item rows (N).
-``totals="reference"`` reproduces those inflated totals exactly (they are
+``totals="fan_out"`` reproduces those inflated totals exactly (they are
 what existing dashboards show); ``totals="exact"`` gives the true totals and
 feeds customer analytics.  ``how="left"`` keeps every order.
 """
@@ -31,7 +31,7 @@ NO_DELIVERY = "Sem informação de entrega / Retido"
 
 
 def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame,
-               totals: str = "reference", how: str = "inner") -> DataFrame:
+               totals: str = "fan_out", how: str = "inner") -> DataFrame:
     """One row per order with customer, dates, delivery days, totals and payment methods.
 
     ``how="inner"`` keeps orders that have a customer, an item and a payment;
@@ -39,8 +39,8 @@ def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame, paymen
     (no items: 0 items and NULL item totals; a missing side multiplies by 1).
     Keys compare exactly; NULL keys match nothing.
     """
-    if totals not in ("reference", "exact"):
-        raise ValueError("totals must be 'reference' or 'exact'")
+    if totals not in ("fan_out", "exact"):
+        raise ValueError("totals must be 'fan_out' or 'exact'")
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
     header_cols = ["order_id", "customer_id", "status_pedido", "data_compra",
@@ -51,7 +51,7 @@ def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame, paymen
               .join(item_rollup(items), "order_id", how)
               .join(payment_rollup(payments), "order_id", how)
               .join(customers.select(*customer_cols), "customer_id", how))
-    if totals == "reference":
+    if totals == "fan_out":
         p_mult = F.coalesce(F.col("payment_rows"), F.lit(1))
         n_mult = F.coalesce(F.col("item_rows"), F.lit(1))
     else:

@@ -1,4 +1,4 @@
-"""Every job with a fixed result equals its reference SQL, run by DuckDB over the same tables."""
+"""Every job with a fixed result equals its expected SQL, run by DuckDB over the same tables."""
 
 import math
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from basketry import jobs
-from basketry.plans import reference_sql, reference_sql_names
+from basketry.plans import expected_sql, expected_sql_names
 
 TABLES = ["order_headers", "order_customers", "order_items", "order_payments", "product_catalog", "order_reviews"]
 
@@ -31,12 +31,12 @@ def duck(tables_dir, sql):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_equals_reference_sql(spark, data_dir, name, scale):
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_job_equals_expected_sql(spark, data_dir, name, scale):
     tables_dir = f"{data_dir}/{scale}"
     df = getattr(jobs, f"run_{name}")(spark, tables_dir)
     got = sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=_key)
-    cols, rows = duck(tables_dir, reference_sql(name))
+    cols, rows = duck(tables_dir, expected_sql(name))
     expected = sorted((tuple(_norm(x) for x in r) for r in rows), key=_key)
     assert df.columns == cols
     assert got == expected

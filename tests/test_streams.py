@@ -77,10 +77,10 @@ def test_incremental_fact_and_months_match_batch(spark, scratch):
         for t, rows in batch.items():
             everything[t] += rows
             _land(table(spark, t, rows), src[t], i)
-        streams.order_fact_stream(spark, src, root, totals="reference", with_monthly=True).awaitTermination()
+        streams.order_fact_stream(spark, src, root, totals="fan_out", with_monthly=True).awaitTermination()
     full = {t: table(spark, t, rows) for t, rows in everything.items()}
     batch_fact = order_plans.order_fact(full["order_headers"], full["order_customers"], full["order_items"],
-                                        full["order_payments"], totals="reference")
+                                        full["order_payments"], totals="fan_out")
     assert _same(streams.current_fact(spark, root), batch_fact)
     months = [tuple(r) for r in streams.current_monthly_sales(spark, root).collect()]
     assert months == [tuple(r) for r in order_plans.monthly_sales(batch_fact).collect()]
