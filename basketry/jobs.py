@@ -153,6 +153,11 @@ def run_seller_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.seller_buyers_approx(t.items, t.orders, t.customers)
 
 
+def run_seller_dispatch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = read_tables(spark, tables_dir)
+    return pricing.seller_dispatch_performance(t.items, t.orders)
+
+
 def run_payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.payment_method_mix(read_tables(spark, tables_dir).payments)
 

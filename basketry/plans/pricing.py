@@ -186,6 +186,26 @@ def seller_buyers_approx(items: DataFrame, orders: DataFrame, customers: DataFra
         F.approx_count_distinct("customer_unique_id", rsd).alias("clientes_aprox"))
 
 
+def seller_dispatch_performance(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per seller: items handed to the carrier, and how many after the seller's shipping deadline.
+
+    Only items of orders with a known hand-over time and a known deadline
+    count.  Items are pre-aggregated per (order, seller, deadline) before
+    meeting the orders, so a hot seller or order is reduced map-side.
+    """
+    groups = (items.where(F.col("seller_id").isNotNull() & F.col("shipping_limit_date").isNotNull())
+              .groupBy("order_id", "seller_id", "shipping_limit_date").agg(F.count(F.lit(1)).alias("_rows")))
+    shipped = orders.where(F.col("data_envio_transportadora").isNotNull()).select("order_id", "data_envio_transportadora")
+    late = F.col("data_envio_transportadora") > F.col("shipping_limit_date")
+    per_seller = (groups.join(shipped, "order_id").groupBy("seller_id")
+                  .agg(F.sum("_rows").alias("itens_enviados"),
+                       F.count_distinct("order_id").alias("pedidos"),
+                       F.coalesce(F.sum(F.when(late, F.col("_rows"))), F.lit(0)).alias("itens_enviados_com_atraso")))
+    return per_seller.withColumn(
+        "percentual_atraso_envio",
+        round_ratio(F.col("itens_enviados_com_atraso") * 100, F.col("itens_enviados")))
+
+
 def payment_method_mix(payments: DataFrame) -> DataFrame:
     """Per payment type: payment rows, orders, total and mean amount, mean instalments."""
     agg = payments.groupBy("payment_type").agg(

@@ -176,3 +176,32 @@ def test_segments_recover_planted_clusters_and_are_a_fixed_point(spark):
 def test_silhouette_peaks_at_the_planted_k(spark):
     scores = {r.k: r.silhouette for r in segments.silhouette_by_k(_planted(spark), ks=(2, 3, 4, 5)).collect()}
     assert max(scores, key=scores.get) == 3
+
+
+def test_ingest_accounts_for_every_row(spark, data_dir):
+    tables_dir = f"{data_dir}/sf0.01"
+    summary = jobs.run_silver_ingest(spark, tables_dir).collect()
+    t = read_tables(spark, tables_dir)
+    sizes = {"order_headers": t.orders, "order_customers": t.customers, "order_items": t.items,
+             "order_payments": t.payments, "product_catalog": t.products, "order_reviews": t.reviews}
+    for name, df in sizes.items():
+        assert sum(r.n_rows for r in summary if r.table_name == name) == df.count()
+
+
+def test_rebuilt_marts_have_the_jobs_row_counts(spark, sf):
+    counts = {r.mart: r.row_count for r in jobs.run_marts_rebuild(spark, sf).collect()}
+    assert len(counts) == 16
+    for name in ["order_fact", "item_outliers", "cart_patterns", "freight_share", "repeat_customers"]:
+        assert counts[name] == getattr(jobs, f"run_{name}")(spark, sf).count()
+    assert spark.table("monthly_sales").count() == counts["monthly_sales"]
+
+
+def test_seller_buyer_estimates_within_five_percent(spark, sf):
+    t = read_tables(spark, sf)
+    delivered = t.orders.where(F.col("status_pedido") == "delivered").select("order_id", "customer_id")
+    exact = {r[0]: (r[1], r[2]) for r in t.items.where(F.col("seller_id").isNotNull())
+             .join(delivered, "order_id").join(t.customers, "customer_id").groupBy("seller_id")
+             .agg(F.count(F.lit(1)), F.count_distinct("customer_unique_id")).collect()}
+    for r in jobs.run_seller_buyers_approx(spark, sf).collect():
+        items, buyers = exact[r.seller_id]
+        assert r.itens == items and abs(r.clientes_aprox - buyers) <= 0.05 * buyers
