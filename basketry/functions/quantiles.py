@@ -29,85 +29,118 @@ _VALUES_PER_RANGE = 200_000
 _MAX_RANGES = 4096
 
 
-def _value_counts(df: DataFrame, column: str) -> DataFrame:
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    return values.groupBy("v").agg(F.count(F.lit(1)).alias("n"))
-
-
-def _order_statistics(counts: DataFrame, total: int, n_distinct: int, ranks: list[int]) -> dict[int, float]:
-    """Values at the given 0-based ranks, given the per-value counts of a column."""
-    ranges = max(1, min(_MAX_RANGES, math.ceil(n_distinct / _VALUES_PER_RANGE)))
-    if ranges > 1:
+def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows per (column index ``m``, distinct non-NULL value ``v``) of all ``columns`` at once."""
+    pairs = F.array(*[F.struct(F.lit(i).alias("m"), F.col(c).cast("double").alias("v"))
+                      for i, c in enumerate(columns)])
+    stacked = df.select(F.explode(pairs).alias("p")).select("p.m", "p.v").where(F.col("v").isNotNull())
+    return stacked.groupBy("m", "v").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _ranged(counts: DataFrame, stats: dict[int, tuple[int, int]]) -> tuple[DataFrame, dict[int, list[tuple[int, int]]]]:
+    """Assign each distinct value a range ``r`` within its column; returns rows per range too."""
+    small = [m for m, (_, d) in stats.items() if d <= _VALUES_PER_RANGE]
+    large = [m for m in stats if m not in small]
+    parts = [counts.where(F.col("m").isin(small)).withColumn("r", F.lit(0))] if small else []
+    sizes: dict[int, list[tuple[int, int]]] = {m: [(0, stats[m][0])] for m in small}
+    for m in large:
+        ranges = min(_MAX_RANGES, math.ceil(stats[m][1] / _VALUES_PER_RANGE))
         probs = [i / ranges for i in range(1, ranges)]
-        cuts = counts.agg(F.percentile_approx("v", probs, 10_000).alias("c")).first()["c"]
+        column = counts.where(F.col("m") == m)
+        cuts = column.agg(F.percentile_approx("v", probs, 10_000).alias("c")).first()["c"]
         splits = [-math.inf] + sorted(set(float(x) for x in cuts)) + [math.inf]
-        ranged = Bucketizer(splits=splits, inputCol="v", outputCol="r").transform(counts)
-        ranged = ranged.withColumn("r", F.col("r").cast("int"))
-        sizes = sorted((row["r"], row["rows"]) for row in
-                       ranged.groupBy("r").agg(F.sum("n").alias("rows")).collect())
-    else:
-        ranged = counts.withColumn("r", F.lit(0))
-        sizes = [(0, total)]
-    offsets, start = {}, 0
-    for r, rows in sizes:
-        offsets[r] = (start, start + rows)
-        start += rows
-    wanted: dict[int, tuple[int, int]] = {}
-    for rank in ranks:
-        for r, (lo, hi) in offsets.items():
-            if lo <= rank < hi:
-                wanted[rank] = (r, rank - lo)
+        part = (Bucketizer(splits=splits, inputCol="v", outputCol="r").transform(column)
+                .withColumn("r", F.col("r").cast("int")))
+        parts.append(part)
+        sizes[m] = sorted((row["r"], row["rows"]) for row in
+                          part.groupBy("r").agg(F.sum("n").alias("rows")).collect())
+    ranged = parts[0]
+    for part in parts[1:]:
+        ranged = ranged.unionByName(part)
+    return ranged, sizes
+
+
+def _order_statistics(counts: DataFrame, stats: dict[int, tuple[int, int]],
+                      ranks: dict[int, list[int]]) -> dict[tuple[int, int], float]:
+    """Values at the wanted 0-based ranks of each column: {(column index, rank): value}."""
+    ranged, sizes = _ranged(counts, stats)
+    wanted: dict[tuple[int, int], tuple[int, int]] = {}
+    for m, rank_list in ranks.items():
+        start = 0
+        for r, rows in sizes[m]:
+            for rank in rank_list:
+                if start <= rank < start + rows:
+                    wanted[(m, rank)] = (r, rank - start)
+            start += rows
     if not wanted:
         return {}
-    needed = sorted({r for r, _ in wanted.values()})
-    w = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (ranged.where(F.col("r").isin(needed))
-              .withColumn("upto", F.sum("n").over(w))
+    w = (Window.partitionBy("m", "r").orderBy("v")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    needed = F.lit(False)
+    for m, r in {(m, r) for (m, _), (r, _) in wanted.items()}:
+        needed = needed | ((F.col("m") == m) & (F.col("r") == r))
+    ranked = (ranged.where(needed).withColumn("upto", F.sum("n").over(w))
               .withColumn("from", F.col("upto") - F.col("n")))
     hit = F.lit(False)
-    for r, local in set(wanted.values()):
-        hit = hit | ((F.col("r") == r) & (F.col("from") <= local) & (F.col("upto") > local))
-    found = ranked.where(hit).select("r", "from", "upto", "v").collect()
+    for (m, _), (r, local) in wanted.items():
+        hit = hit | ((F.col("m") == m) & (F.col("r") == r) & (F.col("from") <= local) & (F.col("upto") > local))
+    found = ranked.where(hit).select("m", "r", "from", "upto", "v").collect()
     result = {}
-    for rank, (r, local) in wanted.items():
+    for (m, rank), (r, local) in wanted.items():
         for row in found:
-            if row["r"] == r and row["from"] <= local < row["upto"]:
-                result[rank] = row["v"]
+            if row["m"] == m and row["r"] == r and row["from"] <= local < row["upto"]:
+                result[(m, rank)] = row["v"]
     return result
 
 
-def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
-    """Values at the given 0-based ranks of the non-NULL values of ``column``."""
-    counts = _value_counts(df, column).persist()
+def exact_percentiles_of(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
+    """Continuous, linearly interpolated percentiles of several columns in the same passes.
+
+    Returns ``{column: [value per p]}``, None where a column has no value.
+    Two small jobs when every column has few distinct values, more for
+    columns with many (one per column to find range bounds and sizes).
+    """
+    counts = _value_counts(df, columns).persist()
     try:
-        stats = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("d")).first()
-        return _order_statistics(counts, stats["total"] or 0, stats["d"], ranks)
+        stats = {row["m"]: (row["total"], row["d"]) for row in
+                 counts.groupBy("m").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("d")).collect()}
+        positions = {m: [p * (stats[m][0] - 1) for p in probs] for m in stats}
+        ranks = {m: sorted({math.floor(x) for x in pos} | {math.ceil(x) for x in pos})
+                 for m, pos in positions.items()}
+        values = _order_statistics(counts, stats, ranks) if stats else {}
     finally:
         counts.unpersist()
+    out = {}
+    for m, c in enumerate(columns):
+        if m not in stats:
+            out[c] = [None for _ in probs]
+            continue
+        row = []
+        for pos in positions[m]:
+            lo, hi = math.floor(pos), math.ceil(pos)
+            v_lo, v_hi = values[(m, lo)], values[(m, hi)]
+            row.append(v_lo + (pos - lo) * (v_hi - v_lo))
+        out[c] = row
+    return out
 
 
 def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:
-    """Continuous, linearly interpolated percentiles of the non-NULL values.
+    """Continuous, linearly interpolated percentiles of the non-NULL values of one column."""
+    return exact_percentiles_of(df, [column], probs)[column]
 
-    NULL (None) for every ``p`` when the column has no value.  Two small jobs
-    when the column has few distinct values, four otherwise.
-    """
-    counts = _value_counts(df, column).persist()
+
+def order_statistics(df: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
+    """Values at the given 0-based ranks of the non-NULL values of ``column``."""
+    counts = _value_counts(df, [column]).persist()
     try:
-        stats = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("d")).first()
-        n = stats["total"] or 0
-        if n == 0:
-            return [None for _ in probs]
-        positions = [p * (n - 1) for p in probs]
-        ranks = sorted({math.floor(x) for x in positions} | {math.ceil(x) for x in positions})
-        values = _order_statistics(counts, n, stats["d"], ranks)
+        stats = {row["m"]: (row["total"], row["d"]) for row in
+                 counts.groupBy("m").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("d")).collect()}
+        if not stats:
+            return {}
+        found = _order_statistics(counts, stats, {0: ranks})
     finally:
         counts.unpersist()
-    out = []
-    for pos in positions:
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(values[lo] + (pos - lo) * (values[hi] - values[lo]))
-    return out
+    return {rank: v for (_, rank), v in found.items()}
 
 
 def approx_percentiles(df: DataFrame, column: str, probs: list[float],

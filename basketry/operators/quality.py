@@ -91,42 +91,60 @@ def key_mismatch_diagnosis(child: DataFrame, child_key: str, parent: DataFrame,
     trimmed, lower-cased key is a shorter prefix of such a parent key);
     ``absent``.  Returns one row per cause with ``n_rows`` and ``n_keys``
     (distinct child keys, NULL counted as one), zeros included.
+    """
+    both = key_mismatch_by_relation([("r", child, child_key, parent, parent_key)])
+    return both.drop("relation")
+
+
+def key_mismatch_by_relation(relations: list[tuple[str, DataFrame, str, DataFrame, str]]) -> DataFrame:
+    """``key_mismatch_diagnosis`` for several (name, child, child key, parent, parent key) at once.
 
-    Prefix matching is an equi-join: parent keys are cut to each length at
-    which some unmatched child key occurs, so the parent side grows only by
-    the (small) number of distinct lengths of broken keys.
+    All relations flow through the same joins, tagged by name, so the work
+    is a fixed number of shuffles however many relations are checked.
+    Prefix matching is an equi-join: normalised parent keys are cut to each
+    length at which some unmatched child key of that relation occurs, so the
+    parent side grows only by the (small) number of such lengths.
     """
-    spark = child.sparkSession
-    parent_keys = parent.select(F.col(parent_key).alias("pk")).where(F.col("pk").isNotNull()).distinct()
-    child_keys = child.groupBy(F.col(child_key).alias("ck")).agg(F.count(F.lit(1)).alias("n"))
-    unmatched = child_keys.join(parent_keys, child_keys["ck"] == parent_keys["pk"], "left_anti")
-    trimmed = _normalise(F.col("ck"))
-    lowered = F.lower(trimmed)
-    unmatched = unmatched.withColumn("t", trimmed).withColumn("l", lowered)
-    p_trim = parent_keys.select(_normalise(F.col("pk")).alias("t")).distinct().withColumn("_ws", F.lit(True))
-    p_low = parent_keys.select(F.lower(_normalise(F.col("pk"))).alias("l")).distinct().withColumn("_case", F.lit(True))
-    lengths = [r["len"] for r in unmatched.where(F.col("ck").isNotNull())
-               .select(F.length("l").alias("len")).distinct().collect() if r["len"] is not None]
-    flagged = unmatched.join(p_trim, "t", "left").join(p_low, "l", "left")
+    spark = relations[0][1].sparkSession
+    children = reduce(DataFrame.unionByName, [
+        child.groupBy(F.col(ck).alias("ck")).agg(F.count(F.lit(1)).alias("n")).withColumn("rel", F.lit(name))
+        for name, child, ck, _, _ in relations])
+    parents = reduce(DataFrame.unionByName, [
+        parent.select(F.col(pk).alias("pk")).where(F.col("pk").isNotNull()).withColumn("rel", F.lit(name))
+        for name, _, _, parent, pk in relations])
+    parents = parents.withColumn("pt", _normalise(F.col("pk"))).withColumn("pl", F.lower(F.col("pt")))
+    unmatched = (children.join(parents, (children["rel"] == parents["rel"]) & (children["ck"] == parents["pk"]),
+                               "left_anti")
+                 .withColumn("t", _normalise(F.col("ck"))).withColumn("l", F.lower(F.col("t"))))
+    near = (unmatched.join(parents.select("rel", F.col("pl").alias("l"), "pt"), ["rel", "l"], "left")
+            .groupBy("rel", "ck", "n", "t", "l")
+            .agg(F.max(F.col("pt") == F.col("t")).alias("_ws"), F.max(F.col("pt").isNotNull()).alias("_case")))
+    lengths = (unmatched.where(F.col("ck").isNotNull()).select("rel", F.length("l").alias("len"))
+               .distinct().collect())
     if lengths:
-        cut = F.explode(F.array(*[F.lit(int(n)) for n in sorted(lengths)])).alias("len")
-        prefixes = (parent_keys.select(F.lower(_normalise(F.col("pk"))).alias("full"))
-                    .select("full", cut)
-                    .where(F.length("full") > F.col("len"))
-                    .select(F.substring("full", 1, F.col("len")).alias("l"), "len")
+        by_rel: dict[str, list[int]] = {}
+        for row in lengths:
+            by_rel.setdefault(row["rel"], []).append(int(row["len"]))
+        cuts = F.coalesce(*[F.when(F.col("rel") == name, F.array(*[F.lit(n) for n in sorted(ls)]))
+                            for name, ls in by_rel.items()], F.array().cast("array<int>"))
+        prefixes = (parents.select("rel", "pl", F.explode(cuts).alias("len"))
+                    .where(F.length("pl") > F.col("len"))
+                    .select("rel", F.substring("pl", 1, F.col("len")).alias("l"), "len")
                     .distinct().withColumn("_trunc", F.lit(True)))
-        flagged = flagged.withColumn("len", F.length("l")).join(prefixes, ["l", "len"], "left")
+        flagged = near.withColumn("len", F.length("l")).join(prefixes, ["rel", "l", "len"], "left")
     else:
-        flagged = flagged.withColumn("_trunc", F.lit(None).cast("boolean"))
+        flagged = near.withColumn("_trunc", F.lit(None).cast("boolean"))
     cause = (F.when(F.col("ck").isNull(), "null").when(F.col("_ws"), "whitespace")
              .when(F.col("_case"), "case").when(F.col("_trunc"), "truncation").otherwise("absent"))
-    counted = (flagged.groupBy(cause.alias("cause"))
+    counted = (flagged.groupBy("rel", cause.alias("cause"))
                .agg(F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys")))
-    all_causes = spark.createDataFrame([(c, i) for i, c in enumerate(CAUSES)], "cause string, _ord int")
-    return (all_causes.join(F.broadcast(counted), "cause", "left")
-            .select("cause", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                    F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_keys"), "_ord")
-            .orderBy("_ord").drop("_ord"))
+    grid = spark.createDataFrame([(name, c, i, j) for i, (name, *_rest) in enumerate(relations)
+                                  for j, c in enumerate(CAUSES)], "rel string, cause string, _i int, _j int")
+    return (grid.join(counted, ["rel", "cause"], "left")
+            .select(F.col("rel").alias("relation"), "cause",
+                    F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                    F.coalesce("n_keys", F.lit(0)).cast("long").alias("n_keys"), "_i", "_j")
+            .orderBy("_i", "_j").drop("_i", "_j"))
 
 
 def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:

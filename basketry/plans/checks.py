@@ -105,12 +105,8 @@ def lost_orders(t: OrderTables) -> DataFrame:
 def key_mismatch_diagnosis(t: OrderTables) -> DataFrame:
     """Unmatched child keys by cause (null, whitespace, case, truncation, absent) for each relation."""
     tables = by_name(t)
-    parts = []
-    for ct, ck, pt, pk in CHILD_PARENT:
-        name = f"{ct}.{ck}->{pt}.{pk}"
-        parts.append(quality.key_mismatch_diagnosis(tables[ct], ck, tables[pt], pk)
-                     .select(F.lit(name).alias("relation"), "*"))
-    return _union(parts)
+    return quality.key_mismatch_by_relation([
+        (f"{ct}.{ck}->{pt}.{pk}", tables[ct], ck, tables[pt], pk) for ct, ck, pt, pk in CHILD_PARENT])
 
 
 def duplicate_key_report(t: OrderTables) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import cents, from_cents, month_of, round_ratio, sum_cents
-from basketry.functions.quantiles import approx_percentiles, exact_percentiles
+from basketry.functions.quantiles import approx_percentiles, exact_percentiles, exact_percentiles_of
 from basketry.operators.joins import bounded_broadcast
 
 # Reasons an item is an outlier, in the order they are tested.
@@ -53,9 +53,8 @@ def item_outliers(items: DataFrame, k: float = 1.5) -> DataFrame:
     Q3 + k*IQR are exact and a value sitting on a fence is never flagged.
     """
     cents_df = items.select(cents("price").alias("p"), cents("freight_value").alias("f"))
-    price_q = exact_percentiles(cents_df, "p", [0.25, 0.75])
-    freight_q = exact_percentiles(cents_df, "f", [0.25, 0.75])
-    return _outliers(items, price_q, freight_q, k)
+    quartiles = exact_percentiles_of(cents_df, ["p", "f"], [0.25, 0.75])
+    return _outliers(items, quartiles["p"], quartiles["f"], k)
 
 
 def item_outliers_approx(items: DataFrame, k: float = 1.5, accuracy: int = 10_000) -> DataFrame:
