@@ -34,26 +34,33 @@ def _new_version() -> str:
     return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:12]}"
 
 
-def publish(df: DataFrame, root: str, name: str) -> str:
-    """Write ``df`` as a new version of table ``name`` and commit it; returns its path."""
+def publish(df: DataFrame, root: str, name: str, row_count: int | None = None) -> str:
+    """Write ``df`` as a new version of table ``name`` and commit it; returns its path.
+
+    ``row_count``, when the caller knows it, is kept in the commit record.
+    """
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/v={_new_version()}"
     df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    commit = spark.createDataFrame([(name, path.rsplit("=", 1)[1], path, rows)], _COMMIT_SCHEMA)
+    commit = spark.createDataFrame([(name, path.rsplit("=", 1)[1], path, row_count)], _COMMIT_SCHEMA)
     commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits")
     return path
 
 
-def published_path(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the latest committed version of ``name``, or None."""
+def published_paths(spark: SparkSession, root: str, names: list[str]) -> dict[str, str]:
+    """Paths of the latest committed versions of ``names`` (one read of the commit log)."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
     except AnalysisException:  # nothing committed yet
-        return None
-    row = (commits.where(F.col("table_name") == name)
-           .orderBy(F.desc("version")).select("path").first())
-    return row["path"] if row else None
+        return {}
+    latest = (commits.where(F.col("table_name").isin(names)).groupBy("table_name")
+              .agg(F.max(F.struct("version", "path")).alias("v")).select("table_name", "v.path"))
+    return {row["table_name"]: row["path"] for row in latest.collect()}
+
+
+def published_path(spark: SparkSession, root: str, name: str) -> str | None:
+    """Path of the latest committed version of ``name``, or None."""
+    return published_paths(spark, root, [name]).get(name)
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -76,13 +83,10 @@ def register_views(spark: SparkSession, root: str, names: list[str]) -> list[str
     publish (a view never silently keeps reading an older copy's types).
     Returns the names registered; tables never published are skipped.
     """
-    registered = []
-    for name in names:
-        path = published_path(spark, root, name)
-        if path is not None:
-            spark.read.parquet(path).createOrReplaceTempView(name)
-            registered.append(name)
-    return registered
+    paths = published_paths(spark, root, names)
+    for name, path in paths.items():
+        spark.read.parquet(path).createOrReplaceTempView(name)
+    return [name for name in names if name in paths]
 
 
 def withdraw_views(spark: SparkSession, names: list[str]) -> None:

@@ -2,9 +2,9 @@
 
 Every row of every table gets the first rule it breaks as its rejection
 reason (or none).  Exact repeats of an accepted row are rejected as
-``linha_repetida``; a repeat is found by grouping whole rows, which is a
-partial aggregate and never gathers one value's rows in a single task.
-Values are never rewritten: a row is either kept as it arrived or rejected.
+``linha_repetida``; repeats are found by grouping whole rows, a partial
+aggregate that never gathers one value's rows in a single task.  Values are
+never rewritten: a row is either kept as it arrived or rejected.
 """
 
 from __future__ import annotations
@@ -85,37 +85,45 @@ def _rules() -> dict[str, list[tuple[str, Column]]]:
 REPEATED = "linha_repetida"
 
 
-def classify(df: DataFrame, table: str) -> DataFrame:
-    """``df`` with ``motivo_rejeicao``: the first broken rule, ``linha_repetida`` for extra copies, or NULL."""
+def classify(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` into (accepted rows, rejected rows).
+
+    Rows are grouped whole first.  A distinct row that breaks a rule is
+    rejected once, with the first broken rule as ``motivo_rejeicao`` and its
+    number of copies as ``n_linhas``; a valid row is accepted once and its
+    extra copies are rejected as one ``linha_repetida`` record.  A row
+    repeated any number of times stays one record, so no task ever has to
+    produce a hot row's copies.
+    """
     reason = F.lit(None).cast("string")
     for name, ok in reversed(rules(table)):
         reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)).otherwise(reason)
     cols = df.columns
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    first = copies.withColumn("motivo_rejeicao", reason).drop("_copies")
-    extra = (copies.where(F.col("_copies") > 1)
-             .select(*cols, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_k"))
-             .drop("_k").withColumn("motivo_rejeicao", F.lit(REPEATED)))
-    return first.unionByName(extra)
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_reason", reason)
+    accepted = copies.where(F.col("_reason").isNull()).select(*cols)
+    broken = copies.where(F.col("_reason").isNotNull()).select(
+        *cols, F.col("_reason").alias("motivo_rejeicao"), F.col("_copies").alias("n_linhas"))
+    repeats = copies.where(F.col("_reason").isNull() & (F.col("_copies") > 1)).select(
+        *cols, F.lit(REPEATED).alias("motivo_rejeicao"), (F.col("_copies") - 1).alias("n_linhas"))
+    return accepted, broken.unionByName(repeats)
 
 
 def silver_ingest(spark: SparkSession, landing_dir: str, write_table) -> DataFrame:
     """Load every table from ``landing_dir``; ``write_table(df, name)`` stores a result.
 
     Accepted rows are stored as ``<table>`` and rejected rows, with their
-    reason, as ``<table>_rejeitadas``.  Returns one row per (table, outcome)
-    with the number of rows, where outcome is ``aceita`` or the reason.
+    reason and number of copies, as ``<table>_rejeitadas``.  Returns one row
+    per (table, outcome) with the number of input rows, where outcome is
+    ``aceita`` or the reason.
     """
     summaries = []
     for table in RAW_SCHEMAS:
-        classified = classify(read_table(spark, landing_dir, table), table)
-        accepted = classified.where(F.col("motivo_rejeicao").isNull()).drop("motivo_rejeicao")
-        rejected = classified.where(F.col("motivo_rejeicao").isNotNull())
+        accepted, rejected = classify(read_table(spark, landing_dir, table), table)
         kept = write_table(accepted, table)
         dropped = write_table(rejected, f"{table}_rejeitadas")
         summaries.append(kept.agg(F.count(F.lit(1)).alias("n_rows"))
                          .select(F.lit(table).alias("table_name"), F.lit("aceita").alias("motivo"), "n_rows"))
         summaries.append(dropped.groupBy(F.col("motivo_rejeicao").alias("motivo"))
-                         .agg(F.count(F.lit(1)).alias("n_rows"))
+                         .agg(F.sum("n_linhas").alias("n_rows"))
                          .select(F.lit(table).alias("table_name"), "motivo", "n_rows"))
     return reduce(DataFrame.unionByName, summaries)

@@ -189,7 +189,10 @@ def test_ingest_accounts_for_every_row(spark, data_dir):
 
 
 def test_rebuilt_marts_have_the_jobs_row_counts(spark, sf):
-    counts = {r.mart: r.row_count for r in jobs.run_marts_rebuild(spark, sf).collect()}
+    from test_schemas import SCHEMAS
+    report = jobs.run_marts_rebuild(spark, sf)
+    assert ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields) == SCHEMAS["marts_rebuild"]
+    counts = {r.mart: r.row_count for r in report.collect()}
     assert len(counts) == 16
     for name in ["order_fact", "item_outliers", "cart_patterns", "freight_share", "repeat_customers"]:
         assert counts[name] == getattr(jobs, f"run_{name}")(spark, sf).count()

@@ -46,3 +46,19 @@ def test_products_migration_refuses_values_that_do_not_fit(spark, scratch):
     assert not any(r.migrated or r.passed for r in report)
     assert all(r.type_after is None and r.rows_after is None for r in report)
     assert {r.rows_before for r in report} == {2}
+
+
+def test_items_migration_report(spark, data_dir, scratch):
+    from test_schemas import SCHEMAS
+
+    from basketry.sources import read_tables
+    report = checks.migrate(spark, read_tables(spark, f"{data_dir}/sf0.001"), "order_items", f"{scratch}/items")
+    assert ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in report.schema.fields) == SCHEMAS[
+        "items_type_migration"]
+    rows = {r.column_name: r for r in report.collect()}
+    assert list(rows) == ["order_item_id", "price", "freight_value"]
+    assert rows["order_item_id"].type_after == "double" and all(r.migrated and r.passed for r in rows.values())
+    copy = spark.read.parquet(f"{scratch}/items")
+    source = read_tables(spark, f"{data_dir}/sf0.001").items
+    assert copy.count() == source.count()
+    assert copy.drop("order_item_id").exceptAll(source.drop("order_item_id")).count() == 0
