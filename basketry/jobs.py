@@ -7,7 +7,7 @@ shared folder named by ``spark.checkpoint.dir`` (see ``basketry.session``),
 in ``basketry/gold``; each returns its result as a DataFrame.
 
 Run one from the command line with
-``python -m basketry.jobs NAME TABLES_DIR [--show N]``.
+``python -m basketry.jobs NAME TABLES_DIR [--show N] [--shared DIR] [--master URL]``.
 """
 
 from __future__ import annotations
@@ -463,8 +463,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", help="job name, such as order_fact or monthly_sales")
     parser.add_argument("tables_dir", help="folder holding the input tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
+    parser.add_argument("--shared", help="shared folder for outputs, when spark.checkpoint.dir is not set")
+    parser.add_argument("--master", help="Spark master, such as local[8]")
     args = parser.parse_args(argv)
-    spark = build_session()
+    extra = {"spark.checkpoint.dir": args.shared} if args.shared else {}
+    spark = build_session(master=args.master, extra_conf=extra)
     fn = globals().get(f"run_{args.job}")
     if fn is None:
         raise SystemExit(f"unknown job {args.job}")
