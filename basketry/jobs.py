@@ -222,6 +222,13 @@ def run_customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed
     return assigned
 
 
+def run_customer_segments_summary(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
+    """Persons, mean RFM values and at-risk share per K-Means segment."""
+    rfm = _rfm(spark, tables_dir).checkpoint(eager=True)
+    assigned, _, _, _ = segments.customer_segments(rfm, k, seed)
+    return segments.segment_summary(rfm, assigned)
+
+
 def run_silhouette_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.silhouette_by_k(_rfm(spark, tables_dir).checkpoint(eager=True))
 

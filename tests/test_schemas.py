@@ -5,6 +5,10 @@ import pytest
 from basketry import jobs
 
 SCHEMAS = {
+    "customer_segments_summary": (
+        "segment int, pessoas bigint, media_recencia_dias double, media_frequencia double, "
+        "media_gasto double, percentual_vip_em_risco double"
+    ),
     "order_fact": (
         "id_pedido string, id_cliente_pedido string, id_unico_cliente string, uf_cliente string, "
         "cidade_cliente string, status_pedido string, data_compra timestamp_ntz, "
