@@ -71,127 +71,155 @@ def run_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_orders_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per purchase hour and customer state over the sales fact, most frequent first."""
     return order_plans.orders_by_hour(_fact(spark, tables_dir))
 
 
 def run_delay_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders per status and delivery outcome over the sales fact."""
     return order_plans.delay_by_status(_fact(spark, tables_dir))
 
 
 def run_dashboard_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of headline figures over the exact-total sales fact."""
     return order_plans.dashboard_kpis(_fact(spark, tables_dir, totals="exact"))
 
 
 def run_state_delivery_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivery performance per customer state over the exact-total sales fact."""
     return order_plans.state_delivery_performance(_fact(spark, tables_dir, totals="exact"))
 
 
 def run_payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose amount paid differs from items plus freight, with the difference."""
     return order_plans.payment_reconciliation(_fact(spark, tables_dir, totals="exact"))
 
 
 def run_monthly_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct buyers per purchase month."""
     return order_plans.monthly_buyers_approx(_fact(spark, tables_dir, totals="exact"))
 
 
 # --- baskets, prices and categories ------------------------------------------------
 
 def run_item_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items outside the exact interquartile fences of price or freight."""
     return pricing.item_outliers(read_tables(spark, tables_dir).items)
 
 
 def run_item_outliers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items outside interquartile fences built from approximate quartiles."""
     return pricing.item_outliers_approx(read_tables(spark, tables_dir).items)
 
 
 def run_price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles and median of price and freight."""
     return pricing.price_quantiles_approx(read_tables(spark, tables_dir).items)
 
 
 def run_order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-order basket totals over items of known products, without fan-out."""
     t = read_tables(spark, tables_dir)
     return baskets.order_baskets(t.orders, t.customers, t.items, t.payments, t.products)
 
 
 def run_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Freight as a share of each order's total, highest first."""
     return baskets.freight_share(read_tables(spark, tables_dir).items)
 
 
 def run_basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of item rows per order with shares."""
     return baskets.basket_size_distribution(read_tables(spark, tables_dir).items)
 
 
 def run_basket_size_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row of basket-size statistics."""
     return baskets.basket_size_summary(read_tables(spark, tables_dir).items)
 
 
 def run_category_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per product category over delivered orders, highest first."""
     t = read_tables(spark, tables_dir)
     return pricing.category_revenue(t.items, t.products, t.orders)
 
 
 def run_category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per purchase month and category over delivered orders."""
     t = read_tables(spark, tables_dir)
     return pricing.category_monthly_revenue(t.items, t.products, t.orders)
 
 
 def run_product_price_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact distribution of per-product mean prices."""
     return pricing.product_price_distribution(read_tables(spark, tables_dir).items)
 
 
 def run_product_price_distribution_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distribution of per-product mean prices with approximate quartiles."""
     return pricing.product_price_distribution_approx(read_tables(spark, tables_dir).items)
 
 
 def run_top_sellers_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten sellers with the most product revenue over delivered orders."""
     t = read_tables(spark, tables_dir)
     return pricing.top_sellers_by_revenue(t.items, t.orders)
 
 
 def run_seller_buyers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller over delivered orders: item rows and approximate distinct buyers."""
     t = read_tables(spark, tables_dir)
     return pricing.seller_buyers_approx(t.items, t.orders, t.customers)
 
 
 def run_seller_dispatch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller: items handed to the carrier and how many missed the deadline."""
     t = read_tables(spark, tables_dir)
     return pricing.seller_dispatch_performance(t.items, t.orders)
 
 
 def run_payment_method_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment rows, orders and amounts per payment type."""
     return pricing.payment_method_mix(read_tables(spark, tables_dir).payments)
 
 
 # --- persons ----------------------------------------------------------------------
 
 def run_cart_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-person cart behaviour over orders not canceled or unavailable."""
     t = read_tables(spark, tables_dir)
     return customers.cart_patterns(t.orders, t.customers, t.items, t.payments, t.products)
 
 
 def run_customer_cart_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-person mean items and mean item value per order."""
     t = read_tables(spark, tables_dir)
     return customers.customer_cart_averages(t.orders, t.customers, t.items)
 
 
 def run_repeat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeat buyers of delivered orders per person, city and state."""
     t = read_tables(spark, tables_dir)
     return customers.repeat_customers(t.orders, t.customers, t.payments)
 
 
 def run_multi_city_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons recorded under more than one (city, state)."""
     return customers.multi_city_customers(read_tables(spark, tables_dir).customers)
 
 
 def run_purchase_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly first-purchase cohorts and their later buying months."""
     return customers.purchase_cohorts(_fact(spark, tables_dir, totals="exact"))
 
 
 def run_customer_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person: last purchase and whole days since it."""
     return segments.customer_recency(_fact(spark, tables_dir, totals="exact"))
 
 
 def run_revenue_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the amount paid from the top 20% of buyers and from the rest."""
     return segments.revenue_concentration(_fact(spark, tables_dir, totals="exact"))
 
 
@@ -200,14 +228,17 @@ def _rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_rfm_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM features and 1-5 quintile scores per person over delivered orders."""
     return _rfm(spark, tables_dir)
 
 
 def run_vip_at_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High spenders whose recency score shows they may be leaving."""
     return segments.vip_at_risk(_rfm(spark, tables_dir))
 
 
 def run_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person: RFM scores, cart pattern and cart averages combined."""
     t = read_tables(spark, tables_dir)
     return customers.customer_profile(
         _rfm(spark, tables_dir),
@@ -216,6 +247,7 @@ def run_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
+    """K-Means segments per person; publishes the scaling and centers for scoring."""
     rfm = _rfm(spark, tables_dir).checkpoint(eager=True)
     assigned, scale, centers, model = segments.customer_segments(rfm, k, seed)
     _save_segment_model(spark, tables_dir, scale, centers, model)
@@ -230,6 +262,7 @@ def run_customer_segments_summary(spark: SparkSession, tables_dir: str, k: int =
 
 
 def run_silhouette_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette of the segmentation for k = 2..6."""
     return segments.silhouette_by_k(_rfm(spark, tables_dir).checkpoint(eager=True))
 
 
@@ -286,6 +319,7 @@ def run_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_review_delay_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review scores by delivery outcome over current reviews."""
     t = read_tables(spark, tables_dir)
     return reviews.review_delay_impact(t.reviews, _fact(spark, tables_dir))
 
@@ -293,30 +327,37 @@ def run_review_delay_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- quality and migration --------------------------------------------------------
 
 def run_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of both sides and of the inner join for every join the marts use."""
     return checks.join_coverage(read_tables(spark, tables_dir))
 
 
 def run_sales_join_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row explaining the orders the sales fact loses."""
     return checks.sales_join_loss(read_tables(spark, tables_dir))
 
 
 def run_lost_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order the sales fact drops, with what it lacks."""
     return checks.lost_orders(read_tables(spark, tables_dir))
 
 
 def run_key_mismatch_diagnosis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmatched child keys by cause for every child-parent relation."""
     return checks.key_mismatch_diagnosis(read_tables(spark, tables_dir))
 
 
 def run_duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated rows and natural keys per table."""
     return checks.duplicate_key_report(read_tables(spark, tables_dir))
 
 
 def run_cast_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values that would fail or change under the planned type migration."""
     return checks.cast_audit(read_tables(spark, tables_dir))
 
 
 def run_column_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count, sum, mean and NULL count of every numeric column."""
     return checks.column_snapshot(read_tables(spark, tables_dir))
 
 
@@ -340,10 +381,12 @@ def run_items_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_payments_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified retype of the payment counters to int, into a new copy."""
     return _migrate(spark, tables_dir, "order_payments")
 
 
 def run_products_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verified retype of the product measures to int; refused if a value does not fit."""
     return _migrate(spark, tables_dir, "product_catalog")
 
 
@@ -395,6 +438,7 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None =
 
 
 def run_marts_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recompute and publish every mart; one row per mart with its row count."""
     return rebuild_marts(spark, tables_dir)
 
 
@@ -436,12 +480,14 @@ def run_review_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_payments_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land each distinct payment row once from a stream; returns the landed table."""
     root = _stream_root(spark, tables_dir, "payments_dedup_stream")
     _run_to_end(stream_jobs.payments_dedup_stream(spark, stream_source(tables_dir, "order_payments"), root))
     return stream_jobs.landed_payments(spark, root)
 
 
 def run_daily_orders_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and delivered orders per purchase day from a stream of order rows."""
     root = _stream_root(spark, tables_dir, "daily_orders_stream")
     _run_to_end(stream_jobs.daily_orders_stream(spark, stream_source(tables_dir, "order_headers"), root))
     return stream_jobs.daily_orders(spark, root)
@@ -453,12 +499,14 @@ def _fact_sources(tables_dir: str) -> dict[str, str]:
 
 
 def run_order_fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact sales fact maintained from four streams; returns the current fact."""
     root = _stream_root(spark, tables_dir, "order_fact_stream")
     _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="exact"))
     return stream_jobs.current_fact(spark, root)
 
 
 def run_monthly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report maintained from four streams; returns the current report."""
     root = _stream_root(spark, tables_dir, "monthly_sales_stream")
     _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="fan_out",
                                               with_monthly=True))
