@@ -14,17 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_changes(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write the changed rows of micro-batch ``batch_id`` (replaces an earlier attempt)."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={int(batch_id):012d}")
+def batch_path(root: str, batch_id: int) -> str:
+    """Folder of the changes written by micro-batch ``batch_id``."""
+    return f"{root.rstrip('/')}/batch_id={int(batch_id):012d}"
 
 
-def read_latest(spark: SparkSession, root: str, key: list[str], columns: list[str] | None = None) -> DataFrame | None:
-    """Latest row per key over all batches, or None if nothing was written yet."""
+def write_changes(df: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write the changed rows of micro-batch ``batch_id`` (replaces an earlier attempt); returns them."""
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    return df.sparkSession.read.parquet(batch_path(root, batch_id))
+
+
+def read_latest(spark: SparkSession, root: str, key: list[str], columns: list[str] | None = None,
+                restrict: DataFrame | None = None) -> DataFrame | None:
+    """Latest row per key over all batches, or None if nothing was written yet.
+
+    ``restrict`` (a small frame whose columns also exist in the log) keeps
+    only matching log rows before the de-duplication, so only those keys
+    are shuffled; a key's rows must all match or all not match.
+    """
     try:
         log = spark.read.parquet(root)
     except AnalysisException:
         return None
+    if restrict is not None:
+        cond = None
+        for c in restrict.columns:
+            eq = log[c].eqNullSafe(restrict[c])
+            cond = eq if cond is None else cond & eq
+        log = log.join(F.broadcast(restrict), cond, "left_semi")
     columns = columns or [c for c in log.columns if c != "batch_id"]
     values = [c for c in columns if c not in key]
     latest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("_v")

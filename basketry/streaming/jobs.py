@@ -168,15 +168,14 @@ def order_fact_stream(spark: SparkSession, sources: dict[str, str], root: str, t
         payments = _landed(spark, root, "order_payments").join(touched, "order_id", "left_semi")
         customers = _landed(spark, root, "order_customers").join(
             headers.select("customer_id"), "customer_id", "left_semi")
-        fact = order_fact(headers, customers, items, payments, totals=totals)
-        write_changes(fact, f"{root}/fact_changes", batch_id)
+        fact = (order_fact(headers, customers, items, payments, totals=totals)
+                .withColumn("_month", F.date_format("data_compra", "yyyy-MM")))
+        written = write_changes(fact, f"{root}/fact_changes", batch_id)
         if with_monthly:
-            months = fact.select(F.date_format("data_compra", "yyyy-MM").alias("ano_mes")).distinct()
-            current = current_fact(spark, root)
-            month_rows = (monthly_sales(current.withColumn("_m", F.date_format("data_compra", "yyyy-MM"))
-                                        .join(months, F.col("_m").eqNullSafe(months["ano_mes"]), "left_semi")
-                                        .drop("_m")))
-            write_changes(month_rows, f"{root}/monthly_changes", batch_id)
+            months = written.select("_month").distinct()
+            current = read_latest(spark, f"{root}/fact_changes", ["id_pedido"], FACT_COLUMNS + ["_month"],
+                                  restrict=months)
+            write_changes(monthly_sales(current.drop("_month")), f"{root}/monthly_changes", batch_id)
 
     writer = union.writeStream.foreachBatch(process)
     return _start(writer, f"{root}/_checkpoint", available_now, interval)
@@ -187,7 +186,7 @@ def current_fact(spark: SparkSession, root: str) -> DataFrame:
     latest = read_latest(spark, f"{root}/fact_changes", ["id_pedido"], FACT_COLUMNS)
     if latest is None:
         raise FileNotFoundError(f"no fact rows under {root}")
-    return latest
+    return latest.select(*FACT_COLUMNS)
 
 
 def current_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
