@@ -15,6 +15,6 @@ WITH kept AS (
   FROM kept
 )
 SELECT pedidos, clientes, CAST(r AS DOUBLE) AS faturamento_produtos, CAST(p AS DOUBLE) AS valor_pago,
-       CAST(p AS DOUBLE) / pedidos AS ticket_medio, entregues,
+       CAST(round(p * 100) AS BIGINT) / (pedidos * 100.0) AS ticket_medio, entregues,
        CASE WHEN entregues > 0 THEN 100.0 * late / entregues END AS percentual_atraso
 FROM k, revenue, paid
