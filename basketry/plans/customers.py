@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import from_cents, month_of, round_ratio, sum_cents, whole_days
+from basketry.functions import round_ratio, sum_cents, whole_days
 from basketry.operators.joins import bounded_broadcast
 
 UNIT_CART = "1. Carrinho Unitário (1 Item)"

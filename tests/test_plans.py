@@ -6,7 +6,6 @@ import re
 
 import pytest
 
-from basketry import jobs
 from basketry.plans import baskets, customers, pricing
 from basketry.plans import orders as order_plans
 from basketry.sources import read_tables
