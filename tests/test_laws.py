@@ -82,6 +82,14 @@ def test_exact_percentiles_match_a_brute_force(spark):
     assert exact_percentiles(df.where("v > 100"), "v", [0.5]) == [None]
 
 
+def test_exact_percentiles_of_several_columns_share_passes(spark):
+    from basketry.functions.quantiles import exact_percentiles_of
+    df = spark.createDataFrame([(1.0, None, 5), (2.0, None, 5), (4.0, None, 7), (None, None, 9)],
+                               "a double, b double, c int")
+    got = exact_percentiles_of(df, ["a", "b", "c"], [0.0, 0.5, 0.75])
+    assert got == {"a": [1.0, 2.0, 3.0], "b": [None, None, None], "c": [5.0, 6.0, 7.5]}
+
+
 def test_exact_percentiles_across_many_ranges(spark, monkeypatch):
     from basketry.functions import quantiles
     monkeypatch.setattr(quantiles, "_VALUES_PER_RANGE", 50)
