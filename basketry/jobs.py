@@ -18,6 +18,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators.rollups import item_rollup, payment_rollup
 from basketry.operators.publish import publish, publish_and_read, published_path, read_published, register_views
 from basketry.plans import baskets, checks, customers, pricing, reviews, segments
 from basketry.plans import orders as order_plans
@@ -401,8 +402,10 @@ MARTS = ["order_fact", "order_fact_exact", "order_fact_left", "item_outliers", "
 def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None = None) -> DataFrame:
     """Recompute and publish every mart; one row per mart with its published row count.
 
-    The fan-out fact is published first and the three reports over it read
-    the published copy, so the joins run once.  Each mart is a new committed
+    Items and payments are rolled up per order once (checkpointed to the
+    shared folder) and feed the three fact variants, freight share, basket
+    sizes, cart averages and repeat customers.  The fan-out fact is published
+    first and the three reports over it read the published copy.  Each mart is a new committed
     version: a failed run leaves the previous versions readable.
     """
     t = read_tables(spark, tables_dir)
@@ -416,22 +419,25 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None =
         out[name] = publish_and_read(df, gold, name)
         return out[name]
 
-    fact = put("order_fact", order_plans.order_fact(t.orders, t.customers, t.items, t.payments))
-    put("order_fact_exact", order_plans.order_fact(t.orders, t.customers, t.items, t.payments, totals="exact"))
-    put("order_fact_left", order_plans.order_fact(t.orders, t.customers, t.items, t.payments, how="left"))
+    # One pass over the item and payment tables feeds every mart built on per-order totals.
+    item_roll = item_rollup(t.items).checkpoint(eager=True)
+    payment_roll = payment_rollup(t.payments).checkpoint(eager=True)
+    fact = put("order_fact", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll))
+    put("order_fact_exact", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll, totals="exact"))
+    put("order_fact_left", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll, how="left"))
     put("item_outliers", pricing.item_outliers(t.items))
     put("cart_patterns", customers.cart_patterns(t.orders, t.customers, t.items, t.payments, t.products))
-    put("customer_cart_averages", customers.customer_cart_averages(t.orders, t.customers, t.items))
+    put("customer_cart_averages", customers.customer_cart_averages_of(t.orders, t.customers, item_roll))
     put("order_baskets", baskets.order_baskets(t.orders, t.customers, t.items, t.payments, t.products))
-    put("freight_share", baskets.freight_share(t.items))
+    put("freight_share", baskets.freight_share_of(item_roll))
     put("category_revenue", pricing.category_revenue(t.items, t.products, t.orders))
     put("product_price_distribution", pricing.product_price_distribution(t.items))
     put("orders_by_hour", order_plans.orders_by_hour(fact))
     put("delay_by_status", order_plans.delay_by_status(fact))
     put("monthly_sales", order_plans.monthly_sales(fact))
-    put("repeat_customers", customers.repeat_customers(t.orders, t.customers, t.payments))
-    put("basket_size_distribution", baskets.basket_size_distribution(t.items))
-    put("basket_size_summary", baskets.basket_size_summary(t.items))
+    put("repeat_customers", customers.repeat_customers_of(t.orders, t.customers, payment_roll))
+    put("basket_size_distribution", baskets.basket_size_distribution_of(item_roll))
+    put("basket_size_summary", baskets.basket_size_summary_of(item_roll))
     rows = [(name, out[name].count()) for name in MARTS]
     register_views(spark, gold, MARTS)
     return spark.createDataFrame(rows, "mart string, row_count bigint")

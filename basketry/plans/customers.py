@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions import round_ratio, sum_cents, whole_days
 from basketry.operators.joins import bounded_broadcast
+from basketry.operators.rollups import item_rollup, payment_rollup
 
 UNIT_CART = "1. Carrinho Unitário (1 Item)"
 MULTI_CART = "2. Carrinho Múltiplo (2 a 3 Itens)"
@@ -59,8 +60,12 @@ def cart_patterns(orders: DataFrame, customers: DataFrame, items: DataFrame, pay
 
 def customer_cart_averages(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Per person over all statuses: orders, item rows, mean items and mean item value per order."""
-    per_order = items.groupBy("order_id").agg(
-        F.count("order_item_id").alias("_items"), sum_cents("price").alias("_price"))
+    return customer_cart_averages_of(orders, customers, item_rollup(items))
+
+
+def customer_cart_averages_of(orders: DataFrame, customers: DataFrame, item_roll: DataFrame) -> DataFrame:
+    """``customer_cart_averages`` from the per-order item rollup."""
+    per_order = item_roll.select("order_id", F.col("item_ids").alias("_items"), F.col("price_cents").alias("_price"))
     person = (orders.select("order_id", "customer_id").join(per_order, "order_id")
               .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
               .groupBy("customer_unique_id")
@@ -78,8 +83,12 @@ def repeat_customers(orders: DataFrame, customers: DataFrame, payments: DataFram
     The mean ticket is per payment row, not per order.  Someone recorded in
     two cities is split into two groups and each must have two orders.
     """
-    per_order = payments.groupBy("order_id").agg(
-        sum_cents("payment_value").alias("_paid"), F.count("payment_value").alias("_n"))
+    return repeat_customers_of(orders, customers, payment_rollup(payments))
+
+
+def repeat_customers_of(orders: DataFrame, customers: DataFrame, payment_roll: DataFrame) -> DataFrame:
+    """``repeat_customers`` from the per-order payment rollup."""
+    per_order = payment_roll.select("order_id", F.col("paid_cents").alias("_paid"), F.col("paid_count").alias("_n"))
     delivered = orders.where(F.col("status_pedido") == "delivered").select("order_id", "customer_id", "data_compra")
     groups = (delivered.join(per_order, "order_id")
               .join(customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state"),

@@ -39,6 +39,13 @@ def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame, paymen
     (no items: 0 items and NULL item totals; a missing side multiplies by 1).
     Keys compare exactly; NULL keys match nothing.
     """
+    return order_fact_of(orders, customers, item_rollup(items), payment_rollup(payments), totals, how)
+
+
+def order_fact_of(orders: DataFrame, customers: DataFrame, item_roll: DataFrame, payment_roll: DataFrame,
+                  totals: str = "fan_out", how: str = "inner") -> DataFrame:
+    """``order_fact`` from per-order rollups (``item_rollup`` / ``payment_rollup``), so several
+    variants can share one pass over the item and payment tables."""
     if totals not in ("fan_out", "exact"):
         raise ValueError("totals must be 'fan_out' or 'exact'")
     if how not in ("inner", "left"):
@@ -48,8 +55,8 @@ def order_fact(orders: DataFrame, customers: DataFrame, items: DataFrame, paymen
                    "data_entrega_cliente", "prazo_estimado_entrega"]
     customer_cols = ["customer_id", "customer_unique_id", "customer_state", "customer_city"]
     joined = (orders.select(*header_cols)
-              .join(item_rollup(items), "order_id", how)
-              .join(payment_rollup(payments), "order_id", how)
+              .join(item_roll, "order_id", how)
+              .join(payment_roll, "order_id", how)
               .join(customers.select(*customer_cols), "customer_id", how))
     if totals == "fan_out":
         p_mult = F.coalesce(F.col("payment_rows"), F.lit(1))
