@@ -18,7 +18,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.rollups import item_rollup, payment_rollup
+from basketry.operators.rollups import item_rollup, known_item_rollup, payment_rollup
 from basketry.operators.publish import publish, publish_and_read, published_path, read_published, register_views
 from basketry.plans import baskets, checks, customers, pricing, reviews, segments
 from basketry.plans import orders as order_plans
@@ -404,7 +404,8 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None =
 
     Items and payments are rolled up per order once (checkpointed to the
     shared folder) and feed the three fact variants, freight share, basket
-    sizes, cart averages and repeat customers.  The fan-out fact is published
+    sizes, cart averages and repeat customers; a rollup of items of catalogued
+    products feeds cart patterns and order baskets.  The fan-out fact is published
     first and the three reports over it read the published copy.  Each mart is a new committed
     version: a failed run leaves the previous versions readable.
     """
@@ -426,9 +427,10 @@ def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None =
     put("order_fact_exact", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll, totals="exact"))
     put("order_fact_left", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll, how="left"))
     put("item_outliers", pricing.item_outliers(t.items))
-    put("cart_patterns", customers.cart_patterns(t.orders, t.customers, t.items, t.payments, t.products))
+    known_roll = known_item_rollup(t.items, t.products).checkpoint(eager=True)
+    put("cart_patterns", customers.cart_patterns_of(t.orders, t.customers, known_roll, payment_roll))
     put("customer_cart_averages", customers.customer_cart_averages_of(t.orders, t.customers, item_roll))
-    put("order_baskets", baskets.order_baskets(t.orders, t.customers, t.items, t.payments, t.products))
+    put("order_baskets", baskets.order_baskets_of(t.orders, t.customers, known_roll, payment_roll))
     put("freight_share", baskets.freight_share_of(item_roll))
     put("category_revenue", pricing.category_revenue(t.items, t.products, t.orders))
     put("product_price_distribution", pricing.product_price_distribution(t.items))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import cents, joined_distinct, sum_cents
+from basketry.operators.joins import bounded_broadcast
 
 
 def item_rollup(items: DataFrame) -> DataFrame:
@@ -48,3 +49,21 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
         joined_distinct("payment_type").alias("payment_types"),
         F.max("payment_installments").alias("max_installments"),
     )
+
+
+def known_item_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per ``order_id`` over items whose product is in the catalog.
+
+    ``item_ids`` non-NULL ``order_item_id``s, ``unique_products`` distinct
+    products, ``categories`` distinct non-NULL categories (spellings
+    distinct), ``price_cents`` / ``freight_cents`` exact sums.  The catalog
+    is broadcast only when its size is checked to be small.
+    """
+    catalog = bounded_broadcast(products.select("product_id", "product_category_name"))
+    return items.join(catalog, "product_id").groupBy("order_id").agg(
+        F.count("order_item_id").alias("item_ids"),
+        F.count_distinct("product_id").alias("unique_products"),
+        F.count_distinct("product_category_name").alias("categories"),
+        sum_cents("price").alias("price_cents"),
+        sum_cents("freight_value").alias("freight_cents"),
+    )

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.functions import round_ratio, sum_cents, whole_days
-from basketry.operators.joins import bounded_broadcast
-from basketry.operators.rollups import item_rollup, payment_rollup
+from basketry.functions import round_ratio, whole_days
+from basketry.operators.rollups import item_rollup, known_item_rollup, payment_rollup
 
 UNIT_CART = "1. Carrinho Unitário (1 Item)"
 MULTI_CART = "2. Carrinho Múltiplo (2 a 3 Itens)"
@@ -34,11 +33,15 @@ def cart_patterns(orders: DataFrame, customers: DataFrame, items: DataFrame, pay
     counts twice.  The ticket (payments per order) rounds ties to even; the
     mean cart size rounds ties away from zero; the class uses the unrounded mean.
     """
-    catalog = bounded_broadcast(products.select("product_id", "product_category_name"))
-    per_order_items = (items.join(catalog, "product_id").groupBy("order_id")
-                       .agg(F.count("order_item_id").alias("_items"),
-                            F.count_distinct("product_category_name").alias("_cats")))
-    per_order_paid = payments.groupBy("order_id").agg(sum_cents("payment_value").alias("_paid"))
+    return cart_patterns_of(orders, customers, known_item_rollup(items, products), payment_rollup(payments))
+
+
+def cart_patterns_of(orders: DataFrame, customers: DataFrame, known_roll: DataFrame,
+                     payment_roll: DataFrame) -> DataFrame:
+    """``cart_patterns`` from the known-product item rollup and the payment rollup."""
+    per_order_items = known_roll.select("order_id", F.col("item_ids").alias("_items"),
+                                        F.col("categories").alias("_cats"))
+    per_order_paid = payment_roll.select("order_id", F.col("paid_cents").alias("_paid"))
     valid = orders.where(F.col("status_pedido").isNotNull()
                          & ~F.col("status_pedido").isin(EXCLUDED_STATUSES)).select("order_id", "customer_id")
     person = (valid.join(per_order_items, "order_id").join(per_order_paid, "order_id")
