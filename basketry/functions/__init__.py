@@ -6,9 +6,11 @@ from basketry.functions.expressions import (
     idiv,
     joined_distinct,
     month_of,
+    ntz_literal,
     round_ratio,
     sum_cents,
     whole_days,
 )
 
-__all__ = ["cents", "from_cents", "idiv", "joined_distinct", "month_of", "round_ratio", "sum_cents", "whole_days"]
+__all__ = ["cents", "from_cents", "idiv", "joined_distinct", "month_of", "ntz_literal", "round_ratio", "sum_cents",
+           "whole_days"]

@@ -66,8 +66,26 @@ def round_ratio(num: Column | str, den: Column | str, places: int = 2,
 
 
 def whole_days(start: Column | str, end: Column | str) -> Column:
-    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero (int)."""
-    return F.timestamp_diff("DAY", _col(start), _col(end)).cast("int")
+    """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero (int).
+
+    The day field of the interval ``end - start``.  Subtracting two
+    ``timestamp_ntz`` values involves no time zone, whereas a calendar-day
+    count (or ``timestamp_diff``) follows the session zone's daylight-saving
+    changes.
+    """
+    return F.extract(F.lit("DAY"), _col(end) - _col(start)).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal from a naive datetime or its text, keeping its wall-clock time.
+
+    Going through the text avoids any time-zone conversion between the
+    Python process and the session.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
 
 
 def month_of(ts: Column | str) -> Column:

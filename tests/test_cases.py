@@ -263,3 +263,17 @@ def test_reviews_keep_the_newest_version(spark):
             dict(base, order_id=None, review_score=2, updated_at=None)]
     got = {(r.review_id, r.order_id): r.review_score for r in latest_versions(table(spark, "order_reviews", rows)).collect()}
     assert got == {("r1", "o1"): 1, ("r1", None): 2}
+
+
+def test_whole_days_ignore_the_session_time_zone(spark):
+    from basketry.functions import whole_days
+    df = spark.createDataFrame([(ts("2018-11-04 00:00:00"), ts("2018-11-05 00:07:08")),
+                                (ts("2018-02-17 23:30:00"), ts("2018-02-18 23:10:00"))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # A zone whose clocks skipped midnight on 2018-11-04 and repeated an hour on 2018-02-17.
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        assert [r[0] for r in df.select(whole_days("a", "b")).collect()] == [1, 0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
