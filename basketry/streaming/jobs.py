@@ -135,6 +135,7 @@ def _tagged(stream: DataFrame, table: str) -> DataFrame:
 
 
 def _landed(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Every landed row of ``table``; the log is partitioned by source, so only its files are read."""
     log = spark.read.parquet(f"{root}/landed")
     return log.where(F.col("src") == table).select(*[f.name for f in RAW_SCHEMAS[table].fields])
 
@@ -156,7 +157,7 @@ def order_fact_stream(spark: SparkSession, sources: dict[str, str], root: str, t
     union = reduce(DataFrame.unionByName, streams)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
+        batch.write.mode("overwrite").partitionBy("src").parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
         arrived = spark.read.parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
         direct = arrived.where(F.col("order_id").isNotNull() & (F.col("src") != "order_customers")).select("order_id")
         via_customer = (_landed(spark, root, "order_headers").select("order_id", "customer_id")
