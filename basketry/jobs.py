@@ -325,6 +325,12 @@ def run_review_delay_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews.review_delay_impact(t.reviews, _fact(spark, tables_dir))
 
 
+def run_review_text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current reviews with a written message, and its mean length, per delivery outcome."""
+    t = read_tables(spark, tables_dir)
+    return reviews.review_text_quality(t.reviews, _fact(spark, tables_dir))
+
+
 # --- quality and migration --------------------------------------------------------
 
 def run_join_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,3 +41,24 @@ def review_delay_impact(reviews: DataFrame, fact: DataFrame) -> DataFrame:
     return agg.select("situacao_logistica", "avaliacoes",
                       (F.col("_s").cast("double") / F.col("avaliacoes")).alias("nota_media"),
                       round_ratio(F.col("_low") * 100, F.col("avaliacoes")).alias("percentual_nota_baixa"))
+
+
+def review_text_quality(reviews: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per delivery outcome: current reviews, share with a written message and its mean length.
+
+    A message counts when it has a character other than white space after
+    trimming; its length is the number of characters after trimming.
+    Current reviews are joined to the sales fact's orders, as in
+    ``review_delay_impact``.
+    """
+    current = latest_versions(reviews).select(
+        "order_id", F.regexp_replace("review_comment_message", r"^\s+|\s+$", "").alias("_text"))
+    outcome = delivery_outcome(fact).select(F.col("id_pedido").alias("order_id"), "situacao_logistica")
+    written = F.col("_text").isNotNull() & (F.length("_text") > 0)
+    agg = current.join(outcome, "order_id").groupBy("situacao_logistica").agg(
+        F.count(F.lit(1)).alias("avaliacoes"),
+        F.count_if(written).alias("com_mensagem"),
+        F.sum(F.when(written, F.length("_text"))).alias("_chars"))
+    return agg.select("situacao_logistica", "avaliacoes", "com_mensagem",
+                      round_ratio(F.col("com_mensagem") * 100, F.col("avaliacoes")).alias("percentual_com_mensagem"),
+                      F.try_divide(F.col("_chars").cast("double"), F.col("com_mensagem")).alias("media_caracteres"))

@@ -5,6 +5,10 @@ import pytest
 from basketry import jobs
 
 SCHEMAS = {
+    "review_text_quality": (
+        "situacao_logistica string, avaliacoes bigint, com_mensagem bigint, percentual_com_mensagem double, "
+        "media_caracteres double"
+    ),
     "customer_segments_summary": (
         "segment int, pessoas bigint, media_recencia_dias double, media_frequencia double, "
         "media_gasto double, percentual_vip_em_risco double"
