@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.llm.bpe import encode_documents
 from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.language_id import fit_language_model, predict_language
+from basketry.llm.near_dedup import near_duplicates
 from basketry.llm.packing import pack
 from basketry.llm.sampling import remainder
 from basketry.llm.token_counts import count_tokens
@@ -34,6 +35,11 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85% of their three-word shingles."""
+    return near_duplicates(documents(spark, tables_dir), words=3, percent=85)
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 4096 tokens, similar documents side by side."""
     return pack(documents(spark, tables_dir), vocabulary(), with_ids=False)
