@@ -5,7 +5,7 @@ into one bin, and a bin keeps the smallest shingle of the first round that
 reached it; after as many rounds as bins, the last rounds fill one bin each with
 certainty.  Long texts are done after a few rounds, and all coordinates behave
 as independent samples of the set.  Documents that agree in a whole band of
-coordinates are compared on their full shingle sets.
+coordinates, and in most of the rest, are compared on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from basketry.llm.hashing import as_text, mix, slices, word_hashes
 from basketry.llm.staging import staged
 
 BINS = 252
+_TRAITS = [f"trait_{i}" for i in range(8)]
 _EMPTY = np.uint64(2**64 - 1)
 _MISSED = 1e-5  # chance that a pair just at the threshold shares no band
 
@@ -73,6 +74,18 @@ def band_rows(similarity: float, bins: int = BINS) -> int:
     return max(fitting, default=1)
 
 
+def traits(sketch: np.ndarray) -> np.ndarray:
+    """Two bits of every coordinate, as eight signed integers a row; equal coordinates have equal bits."""
+    bits = [np.packbits(sketch >> np.uint64(at) & np.uint64(1) == 1, axis=1) for at in (20, 21)]
+    return np.concatenate([np.pad(b, ((0, 0), (0, 32 - b.shape[1]))) for b in bits], axis=1).view(np.int64)
+
+
+def most_different(similarity: float, bins: int = BINS) -> int:
+    """Differing bits of ``traits`` that a pair at the threshold exceeds once in 300,000 times."""
+    differing = bins * (1 - similarity)
+    return int(np.ceil(differing + 4.5 * np.sqrt(differing / 2 + differing * similarity)))
+
+
 def _signed(words: int, rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,7 +103,8 @@ def _signed(words: int, rows: int):
                 lists = pa.ListArray.from_arrays(np.arange(b - a + 1, dtype=np.int32) * bands.shape[1], bands.ravel())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(a, b - a).cast(pa.int64()), pa.array(sizes), pa.array(sums[0]),
-                     pa.array(sums[1]), lists], names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                     pa.array(sums[1]), lists, *map(pa.array, traits(sketch).T.copy())],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", *_TRAITS])
     return run
 
 
@@ -119,22 +133,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     smallest doc_id reachable over links, and that document is kept.  Texts
     that are null or have no word are linked with nothing.  Documents with
     the same set are one node.  Within a band, each is compared first with
-    one other; what those links leave apart is then compared across.  Rows
+    one other, twice; what those links leave apart is then compared across.  Rows
     that repeat a doc_id repeat in the result.
     """
     rows = band_rows(percent / 100)
     signed = staged(docs.select("doc_id", "text").mapInArrow(
-        _signed(words, rows), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+        _signed(words, rows), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
+                                + ", ".join(f"{t} long" for t in _TRAITS)), "sketches")
     same = ["n_shingles", "set_a", "set_b"]
     nodes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-             .agg(F.min(F.struct("doc_id", "bands")).alias("first")).select(*same, "first.*"))
+             .agg(F.min(F.struct("doc_id", "bands", *_TRAITS)).alias("first")).select(*same, "first.*"))
     nodes = staged(nodes.withColumnRenamed("doc_id", "node"), "nodes")
-    banded = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    banded = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"), *_TRAITS)
     shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
     met = staged(banded.join(shared, "band"), "bands")
     texts = staged(docs.select(F.col("doc_id").alias("node"), "text").join(met.select("node").distinct(), "node")
                    .dropDuplicates(["node"]), "texts")
-    close = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
+    differing = sum((F.bit_count(F.col(t).bitwiseXOR(F.col(f"{t}_b"))) for t in _TRAITS), F.lit(0))
+    close = (F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent) & (differing <= most_different(percent / 100))
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
@@ -142,19 +158,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         return staged(with_texts.mapInArrow(_linked(words, percent), "a long, b long"), "links")
 
-    # Any member may lead a band; another one does in each band, so one odd leader doesn't matter.
-    leader = met.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "node"), F.col("node").alias("node_b"),
-                                                    F.col("n").alias("n_b"))).alias("l")).select("band", "l.node_b", "l.n_b")
-    links = verified(met.join(leader, "band").where(close & (F.col("node") != F.col("node_b"))))
-    labels = components(links)
-    placed = staged(met.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "placed")
-    split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
-    apart = placed.join(split, "band")
-    other = apart.select("band", F.col("node").alias("node_b"), F.col("n").alias("n_b"), F.col("part").alias("part_b"))
-    rest = verified(apart.join(other, "band").where(close & (F.col("part") < F.col("part_b"))))
-    if not rest.isEmpty():
-        labels = components(links.union(rest))
+    placed, links = met.withColumn("part", F.col("node")), None
+    for turn in range(3):
+        if turn < 2:  # compare with one member of each band
+            # First in one of three random orders, so that a large group has few leaders; then in each band's own.
+            order = F.xxhash64(F.pmod("band", F.lit(3)) if turn == 0 else "band", "node")
+            other = placed.groupBy("band").agg(F.min(F.struct(order, "node", "n", "part", *_TRAITS)).alias("l")).select("band", "l.*")
+        else:  # what is still apart: all members of a band's other parts
+            split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
+            placed = placed.join(split, "band")
+            other = placed
+        other = other.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "part", *_TRAITS)))
+        differ = F.col("part") < F.col("part_b") if turn == 2 else F.col("part") != F.col("part_b")
+        found = verified(placed.join(other, "band").where(close & differ))
+        links = links.union(found) if links else found
+        if turn < 2 or not found.isEmpty():
+            labels = components(links)
+        if turn < 2:
+            placed = staged(met.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "placed")
     groups = nodes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
-    return (signed.drop("bands").join(groups, same, "left")
+    return (signed.select("doc_id", *same).join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.equal_null("doc_id", "component_id")))
