@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from basketry.llm.bpe import encode_documents
 from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.language_id import fit_language_model, predict_language
+from basketry.llm.language_model import score_documents
 from basketry.llm.near_dedup import near_duplicates
+from basketry.llm.neighbours import nearest_neighbours
 from basketry.llm.packing import pack
 from basketry.llm.sampling import remainder
 from basketry.llm.token_counts import count_tokens
@@ -75,3 +77,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = remainder("doc_id", 5) == 0
     model = fit_toxicity_model(docs, labels, ~held_out)
     return score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document's text is; every tenth document is held out from learning."""
+    docs = documents(spark, tables_dir)
+    return score_documents(docs.select("doc_id", "text", (remainder("doc_id", 10) == 0).alias("held_out")))
