@@ -40,7 +40,7 @@ class WordBpe:
     ``remembered`` bounds how many distinct words are kept between calls.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 600_000):
+    def __init__(self, vocabulary: str, remembered: int = 300_000):
         spec = json.loads(vocabulary)
         model = spec["model"]
         suffix = model["end_of_word_suffix"]
@@ -237,7 +237,7 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], bpe: WordBpe) -> Iterator
     """Parts of record batches with a ``text`` column, each with its ids and their offsets by row."""
     for batch in batches:
         texts = as_text(batch.column("text"))
-        for a, b in slices(texts, 16_000_000):
+        for a, b in slices(texts, 6_000_000):
             yield batch.slice(a, b - a), *bpe.encode(texts.slice(a, b - a))
 
 

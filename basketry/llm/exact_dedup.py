@@ -48,7 +48,7 @@ def _combine(firsts: np.ndarray, depth: int):
     """Within each batch, one row per distinct text with the ids that have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b in slices(batch.column("text"), 16_000_000):
+            for a, b in slices(batch.column("text"), 8_000_000):
                 part = batch.slice(a, b - a)
                 texts, keys, ids = (part.column(c).to_pylist() for c in ("text", "key", "doc_id"))
                 members: dict[str, list] = {}

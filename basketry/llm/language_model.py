@@ -25,7 +25,7 @@ from basketry.llm.staging import staged
 
 CLASSES, HIDDEN, WINDOW = 64, 24, 32
 _END_HASH = np.uint64(0)
-_BLOCK_BYTES = 16_000_000
+_BLOCK_BYTES = 10_000_000
 
 
 def word_classes(endings: np.ndarray) -> np.ndarray:

@@ -89,14 +89,16 @@ def _features(batches: Iterator[pa.RecordBatch], automaton: ahocorasick.Automato
 
 
 def _regression(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Logistic regression by Newton's method with a small ridge penalty."""
-    x = np.column_stack([np.ones(len(x)), x])
+    """Logistic regression by Newton's method; a ridge penalty and short steps keep it finite where classes part cleanly."""
+    middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    x = np.column_stack([np.ones(len(x)), (x - middle) / spread])
     b = np.zeros(x.shape[1])
-    for _ in range(30):
+    for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
-        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(b))
-        b += np.linalg.solve(curve, x.T @ (weight * (y - p)) - 0.1 * b)
-    return b
+        curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.eye(len(b))
+        step = np.linalg.solve(curve, x.T @ (weight * (y - p)) - b)
+        b += step / max(1.0, abs(step).max())
+    return np.array([b[0] - (b[1:] * middle / spread).sum(), *(b[1:] / spread)])
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, most_rows: int = 5000,
@@ -141,8 +143,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, mos
 
     seen = np.array(sample.mapInArrow(measured, "toxic int, a double, b double, c double").collect(), float)
     if len(set(seen[:, 0])) == 2:
-        share = good / max(1, int((seen[:, 0] == 0).sum()))  # both classes were sampled in full below the bound
-        model.coefficients = _regression(seen[:, 1:], seen[:, 0], np.where(seen[:, 0] == 0, share, 1.0))
+        model.coefficients = _regression(seen[:, 1:], seen[:, 0], np.ones(len(seen)))
     return model
 
 

@@ -18,9 +18,14 @@ from basketry.llm.staging import staged
 from basketry.llm.toxicity import fit_toxicity_model, score_toxicity
 
 
-def _whole_rows(docs: DataFrame) -> DataFrame:
-    """The text beside the whole row, so that no column of the documents can clash with a new one."""
-    return docs.select(F.struct("*").alias("row"), "text")
+def _apart(docs: DataFrame) -> DataFrame:
+    """The text, and all other columns in one, so that none of them can clash with a new one."""
+    return docs.select("text", F.struct(F.lit(0).alias("_"), *(docs[c] for c in docs.columns if c != "text")).alias("rest"))
+
+
+def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The documents as they were before ``_apart``."""
+    return rows.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns))
 
 
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -32,14 +37,14 @@ def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without text or letters, and those that fit no language well."""
     model = fit_language_model(docs, F.lit(True))
-    found = predict_language(_whole_rows(docs), model)
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select("row.*")
+    found = predict_language(_apart(docs), model)
+    return _together(found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)), docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = fit_toxicity_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"), F.lit(True))
-    return score_toxicity(_whole_rows(docs), model).where("predicted = 0").select("row.*")
+    return _together(score_toxicity(_apart(docs), model).where("predicted = 0"), docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
