@@ -46,7 +46,7 @@ class ToxicityModel:
 
     weights: dict[str, float]
     exceptions: frozenset[str] = frozenset()
-    coefficients: np.ndarray = field(default_factory=lambda: np.array([-3.0, 1.0, 1.0, 0.0]))
+    coefficients: np.ndarray = field(default_factory=lambda: np.array([-3.0, 1.0, 1.0]))
 
     def automaton(self) -> ahocorasick.Automaton:
         """All entries and exceptions in one automaton."""
@@ -60,8 +60,8 @@ class ToxicityModel:
         return found
 
 
-def measure(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float, float]:
-    """What the regression sees of a text: weight of its words, the same against length, and length."""
+def measure(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float]:
+    """What the regression sees of a text: weight of its words, and the same against its length."""
     folded = fold(text)
     words: dict[int, float] = {}
     harmless = []
@@ -72,8 +72,7 @@ def measure(text: str, automaton: ahocorasick.Automaton) -> tuple[float, float,
             else:
                 words[end - size + 1] = max(weight, words.get(end - size + 1, 0.0))
     total = sum(w for at, w in words.items() if not any(a <= at < b for a, b in harmless))
-    length = folded.count(" ")
-    return float(np.log1p(total)), total / np.sqrt(length), float(np.log(length))
+    return float(np.log1p(total)), total / np.sqrt(folded.count(" "))
 
 
 def _entries(text: str) -> set[str]:
@@ -85,7 +84,7 @@ def _features(batches: Iterator[pa.RecordBatch], automaton: ahocorasick.Automato
     for batch in batches:
         texts = as_text(batch.column("text"))
         for a, b in slices(texts):
-            yield batch.slice(a, b - a), np.array([measure(t, automaton) for t in texts.slice(a, b - a).to_pylist()]).reshape(-1, 3)
+            yield batch.slice(a, b - a), np.array([measure(t, automaton) for t in texts.slice(a, b - a).to_pylist()]).reshape(-1, 2)
 
 
 def _regression(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -139,9 +138,9 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, mos
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, x in _features(batches, model.automaton()):
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), *(pa.array(c) for c in x.T)], names=["toxic", "a", "b", "c"])
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), *(pa.array(c) for c in x.T)], names=["toxic", "a", "b"])
 
-    seen = np.array(sample.mapInArrow(measured, "toxic int, a double, b double, c double").collect(), float)
+    seen = np.array(sample.mapInArrow(measured, "toxic int, a double, b double").collect(), float)
     if len(set(seen[:, 0])) == 2:
         model.coefficients = _regression(seen[:, 1:], seen[:, 0], np.ones(len(seen)))
     return model
