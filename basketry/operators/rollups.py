@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import cents, joined_distinct, sum_cents
-from basketry.operators.joins import bounded_broadcast
 
 
 def item_rollup(items: DataFrame) -> DataFrame:
@@ -56,14 +55,19 @@ def known_item_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
 
     ``item_ids`` non-NULL ``order_item_id``s, ``unique_products`` distinct
     products, ``categories`` distinct non-NULL categories (spellings
-    distinct), ``price_cents`` / ``freight_cents`` exact sums.  The catalog
-    is broadcast only when its size is checked to be small.
+    distinct), ``price_cents`` / ``freight_cents`` exact sums.  Items are
+    first reduced to one row per order and product, so that only categories
+    need a distinct count.
     """
-    catalog = bounded_broadcast(products.select("product_id", "product_category_name"))
-    return items.join(catalog, "product_id").groupBy("order_id").agg(
+    per_product = items.where(F.col("product_id").isNotNull()).groupBy("order_id", "product_id").agg(
         F.count("order_item_id").alias("item_ids"),
-        F.count_distinct("product_id").alias("unique_products"),
-        F.count_distinct("product_category_name").alias("categories"),
         sum_cents("price").alias("price_cents"),
         sum_cents("freight_value").alias("freight_cents"),
     )
+    return per_product.join(products.select("product_id", "product_category_name"), "product_id").groupBy("order_id").agg(
+        F.sum("item_ids").alias("item_ids"),
+        F.count(F.lit(1)).alias("unique_products"),
+        F.count_distinct("product_category_name").alias("categories"),
+        F.sum("price_cents").alias("price_cents"),
+        F.sum("freight_cents").alias("freight_cents"),
+    )

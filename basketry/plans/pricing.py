@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from basketry.functions import cents, from_cents, month_of, round_ratio, sum_cents
 from basketry.functions.quantiles import approx_percentiles, exact_percentiles, exact_percentiles_of
-from basketry.operators.joins import bounded_broadcast
 
 # Reasons an item is an outlier, in the order they are tested.
 PRICE_HIGH = "Preço Acima do Limite"
@@ -88,7 +87,7 @@ def _delivered_item_groups(items: DataFrame, orders: DataFrame, products: DataFr
         F.count(F.lit(1)).alias("_rows"), sum_cents("price").alias("_price"), F.count("price").alias("_n"))
     header_cols = ["order_id"] + (["data_compra"] if with_month else [])
     delivered = orders.where(F.col("status_pedido") == "delivered").select(*header_cols)
-    catalog = bounded_broadcast(products.select("product_id", "product_category_name"))
+    catalog = products.select("product_id", "product_category_name")
     return groups.join(catalog, "product_id").join(delivered, "order_id")
 
 
@@ -174,15 +173,17 @@ def top_sellers_by_revenue(items: DataFrame, orders: DataFrame, n: int = 10) ->
             .orderBy("posicao"))
 
 
-def seller_buyers_approx(items: DataFrame, orders: DataFrame, customers: DataFrame,
-                         rsd: float = 0.01) -> DataFrame:
-    """Per seller over delivered orders: exact item rows and approximate distinct buyers."""
+def seller_buyers_approx(items: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per seller over delivered orders: exact item rows and approximate distinct buyers.
+
+    The sketches stay small for sellers with few buyers; their standard error is below 2%.
+    """
     delivered = orders.where(F.col("status_pedido") == "delivered").select("order_id", "customer_id")
     rows = (_seller_order_groups(items).join(delivered, "order_id")
             .join(customers.select("customer_id", "customer_unique_id"), "customer_id"))
     return rows.groupBy("seller_id").agg(
         F.sum("_rows").alias("itens"),
-        F.approx_count_distinct("customer_unique_id", rsd).alias("clientes_aprox"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_unique_id", 12)).alias("clientes_aprox"))
 
 
 def seller_dispatch_performance(items: DataFrame, orders: DataFrame) -> DataFrame:

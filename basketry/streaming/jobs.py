@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry.plans.orders import FACT_COLUMNS, monthly_sales, order_fact
@@ -126,6 +127,11 @@ def _wide_fields():
     return fields
 
 
+def _landed_schema() -> T.StructType:
+    """Declared, because a batch without rows leaves no file to read it from."""
+    return T.StructType([*(T.StructField(n, t) for n, t in _wide_fields().items()), T.StructField("src", T.StringType())])
+
+
 def _tagged(stream: DataFrame, table: str) -> DataFrame:
     """Rows of one table in the shared wide shape, tagged with their source table."""
     cols = [F.lit(table).alias("src")]
@@ -136,7 +142,7 @@ def _tagged(stream: DataFrame, table: str) -> DataFrame:
 
 def _landed(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Every landed row of ``table``; the log is partitioned by source, so only its files are read."""
-    log = spark.read.parquet(f"{root}/landed")
+    log = spark.read.schema(_landed_schema()).parquet(f"{root}/landed")
     return log.where(F.col("src") == table).select(*[f.name for f in RAW_SCHEMAS[table].fields])
 
 
@@ -158,7 +164,7 @@ def order_fact_stream(spark: SparkSession, sources: dict[str, str], root: str, t
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("src").parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
-        arrived = spark.read.parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
+        arrived = spark.read.schema(_landed_schema()).parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
         direct = arrived.where(F.col("order_id").isNotNull() & (F.col("src") != "order_customers")).select("order_id")
         via_customer = (_landed(spark, root, "order_headers").select("order_id", "customer_id")
                         .join(arrived.where(F.col("src") == "order_customers").select("customer_id"),

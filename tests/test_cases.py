@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from basketry.functions import round_ratio
 from basketry.operators import quality
 from basketry.operators.migration import cast_audit, retype_columns
-from basketry.plans import baskets, checks, customers, pricing
+from basketry.plans import segments, baskets, checks, customers, pricing
 from basketry.plans import orders as order_plans
 from basketry.sources.tables import OrderTables
 
@@ -277,3 +277,8 @@ def test_whole_days_ignore_the_session_time_zone(spark):
         assert [r[0] for r in df.select(whole_days("a", "b")).collect()] == [1, 0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_revenue_shares_of_nobody_are_zero(spark):
+    fact = spark.createDataFrame([], "id_unico_cliente string, valor_efetivamente_pago double")
+    assert [r.percentual_receita for r in segments.revenue_concentration(fact).collect()] == [0.0, 0.0]

@@ -57,3 +57,9 @@ def test_status_filter_reaches_the_scan(spark, t):
 def test_rollups_aggregate_before_the_shuffle(spark, t):
     plan = plan_of(order_plans.order_fact(t.orders, t.customers, t.items, t.payments))
     assert "partial_count" in plan or "partial_sum" in plan
+
+
+def test_item_rows_are_not_multiplied_for_distinct_counts(spark, t):
+    for df in (customers.cart_patterns(t.orders, t.customers, t.items, t.payments, t.products),
+               baskets.order_baskets(t.orders, t.customers, t.items, t.payments, t.products)):
+        assert "Expand" not in plan_of(df)

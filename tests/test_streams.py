@@ -85,3 +85,17 @@ def test_incremental_fact_and_months_match_batch(spark, scratch):
     months = [tuple(r) for r in streams.current_monthly_sales(spark, root).collect()]
     assert months == [tuple(r) for r in order_plans.monthly_sales(batch_fact).collect()]
     assert months == [("2018-01", 1, 30.0), ("2018-02", 1, 6.0)]
+
+
+def test_file_without_rows_neither_stops_the_fact_nor_its_restart(spark, scratch):
+    root = f"{scratch}/state"
+    src = {t: f"{scratch}/{t}" for t in ["order_headers", "order_customers", "order_items", "order_payments"]}
+    for folder in src.values():
+        os.makedirs(folder)
+    _land(table(spark, "order_items", []), src["order_items"], 0)
+    streams.order_fact_stream(spark, src, root).awaitTermination()
+    for t, rows in {"order_headers": [order("o1")], "order_customers": [customer("c-o1", "u1")],
+                    "order_items": [item("o1", 1, 10.0)], "order_payments": [payment("o1", 11.0)]}.items():
+        _land(table(spark, t, rows), src[t], 1)
+    streams.order_fact_stream(spark, src, root).awaitTermination()
+    assert [r.id_pedido for r in streams.current_fact(spark, root).collect()] == ["o1"]
