@@ -145,7 +145,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
              .agg(F.min(F.struct("doc_id", "bands", *_TRAITS)).alias("first")).select(*same, "first.*"))
     nodes = staged(nodes.withColumnRenamed("doc_id", "node"), "nodes")
     banded = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"), *_TRAITS)
-    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1").select("band")
+    shared = banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
     met = staged(banded.join(shared, "band"), "bands")
     texts = staged(docs.select(F.col("doc_id").alias("node"), "text").join(met.select("node").distinct(), "node")
                    .dropDuplicates(["node"]), "texts")
@@ -158,11 +158,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
                       .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         return staged(with_texts.mapInArrow(_linked(words, percent), "a long, b long"), "links")
 
-    placed, links = met.withColumn("part", F.col("node")), None
+    reach = met.groupBy("node").agg(F.sum("members").alias("reach"))  # an original shares more bands than its copies do
+    placed, links = met.join(reach, "node").withColumn("part", F.col("node")), None
     for turn in range(3):
         if turn < 2:  # compare with one member of each band
-            # First in one of three random orders, so that a large group has few leaders; then in each band's own.
-            order = F.xxhash64(F.pmod("band", F.lit(3)) if turn == 0 else "band", "node")
+            # First with the one that shares bands most widely, so that a large group has few leaders; then with any.
+            order = F.struct(-F.col("reach"), F.xxhash64("node")) if turn == 0 else F.xxhash64("band", "node")
             other = placed.groupBy("band").agg(F.min(F.struct(order, "node", "n", "part", *_TRAITS)).alias("l")).select("band", "l.*")
         else:  # what is still apart: all members of a band's other parts
             split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
