@@ -250,15 +250,15 @@ def run_customer_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_customer_segments(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     """K-Means segments per person; publishes the scaling and centers for scoring."""
     rfm = _rfm(spark, tables_dir).checkpoint(eager=True)
-    assigned, scale, centers, model = segments.customer_segments(rfm, k, seed)
-    _save_segment_model(spark, tables_dir, scale, centers, model)
+    assigned, scale, centers = segments.customer_segments(rfm, k, seed)
+    _save_segment_model(spark, tables_dir, scale, centers)
     return assigned
 
 
 def run_customer_segments_summary(spark: SparkSession, tables_dir: str, k: int = 4, seed: int = 1) -> DataFrame:
     """Persons, mean RFM values and at-risk share per K-Means segment."""
     rfm = _rfm(spark, tables_dir).checkpoint(eager=True)
-    assigned, _, _, _ = segments.customer_segments(rfm, k, seed)
+    assigned, _, _ = segments.customer_segments(rfm, k, seed)
     return segments.segment_summary(rfm, assigned)
 
 
@@ -272,17 +272,16 @@ _MODEL_SCHEMA = ("segment int, c_recency double, c_frequency double, c_monetary
                  "mean_monetary double, std_monetary double")
 
 
-def _save_segment_model(spark: SparkSession, tables_dir: str, scale, centers, model) -> None:
-    """Publish the scaling and centers as table ``segment_model``; keep the MLlib fit beside it."""
+def _save_segment_model(spark: SparkSession, tables_dir: str, scale, centers) -> None:
+    """Publish the scaling and centers as table ``segment_model``."""
     rows = [(j, *map(float, c), *[float(v) for f in segments.FEATURES for v in scale[f]])
             for j, c in enumerate(centers)]
-    path = publish(spark.createDataFrame(rows, _MODEL_SCHEMA), gold_root(spark, tables_dir), "segment_model")
-    model.write().overwrite().save(path.replace("/segment_model/", "/segment_model_mllib/"))
+    publish(spark.createDataFrame(rows, _MODEL_SCHEMA), gold_root(spark, tables_dir), "segment_model")
 
 
 def _load_segment_model(spark: SparkSession, tables_dir: str):
     rows = read_published(spark, gold_root(spark, tables_dir), "segment_model").orderBy("segment").collect()
-    scale = {f: (rows[0][f"mean_{f.split('_')[0]}"], rows[0][f"std_{f.split('_')[0]}"])
+    scale = {f: (0.0, 0.0) if not rows else (rows[0][f"mean_{f.split('_')[0]}"], rows[0][f"std_{f.split('_')[0]}"])
              for f in segments.FEATURES}
     centers = [[r["c_recency"], r["c_frequency"], r["c_monetary"]] for r in rows]
     return scale, centers
@@ -293,8 +292,8 @@ def run_churn_segmentation(spark: SparkSession, tables_dir: str, k: int = 4, see
     gold = gold_root(spark, tables_dir)
     fact = publish_and_read(_fact(spark, tables_dir, totals="exact"), gold, "order_fact_exact")
     rfm = publish_and_read(segments.rfm_features(fact), gold, "rfm_features")
-    assigned, scale, centers, model = segments.customer_segments(rfm, k, seed)
-    _save_segment_model(spark, tables_dir, scale, centers, model)
+    assigned, scale, centers = segments.customer_segments(rfm, k, seed)
+    _save_segment_model(spark, tables_dir, scale, centers)
     seg = publish_and_read(assigned, gold, "customer_segments")
     risk = publish_and_read(segments.vip_at_risk(rfm, seg), gold, "churn_at_risk")
     return risk.orderBy(F.desc("monetary"), F.asc("customer_unique_id"))

@@ -168,7 +168,7 @@ def _planted(spark, k=3, per=60):
 
 def test_segments_recover_planted_clusters_and_are_a_fixed_point(spark):
     rfm = _planted(spark)
-    seg, _, centers, _ = segments.customer_segments(rfm, k=3, seed=3)
+    seg, _, centers = segments.customer_segments(rfm, k=3, seed=3)
     rows = seg.join(rfm.select("customer_unique_id", "planted", "monetary"), "customer_unique_id").collect()
     assert {(r.planted, r.segment) for r in rows} == {(0, 0), (1, 1), (2, 2)}
     z = ["z_recency", "z_frequency", "z_monetary"]
@@ -181,6 +181,34 @@ def test_segments_recover_planted_clusters_and_are_a_fixed_point(spark):
         assert d[r.segment] <= min(d.values()) * (1 + 1e-9) + 1e-12
 
 
+def test_segments_do_not_depend_on_the_layout_of_rows(spark, sf):
+    rfm = jobs.run_rfm_features(spark, sf).checkpoint()
+    names = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")
+    before = {name: spark.conf.get(name) for name in names}
+    found = []
+    try:
+        for partitions, adaptive in ((4, "true"), (16, "false")):
+            for name, value in zip(names, (partitions, adaptive)):
+                spark.conf.set(name, str(value))
+            seg, scale, centers = segments.customer_segments(rfm.repartition(partitions, "monetary"))
+            found.append(({r.customer_unique_id: r.segment for r in seg.collect()}, scale, centers))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found[0] == found[1]
+    assert set(found[0][0].values()) == {0, 1, 2, 3}
+
+
+def test_segments_of_nobody_and_of_equal_persons(spark):
+    rfm = _planted(spark)
+    seg, scale, centers = segments.customer_segments(rfm.where("false"))
+    assert seg.count() == 0 and centers == []
+    assert segments.score_segments(rfm, scale, centers).where("segment is not null").count() == 0
+    same = rfm.withColumns({"recency_days": F.lit(3), "frequency": F.lit(1), "monetary": F.lit(9.0)})
+    seg, _, centers = segments.customer_segments(same)
+    assert len(centers) == 1 and seg.where("segment = 0").count() == rfm.count()
+
+
 def test_silhouette_peaks_at_the_planted_k(spark):
     scores = {r.k: r.silhouette for r in segments.silhouette_by_k(_planted(spark), ks=(2, 3, 4, 5)).collect()}
     assert max(scores, key=scores.get) == 3
