@@ -125,6 +125,63 @@ def _linked(words: int, percent: int):
     return run
 
 
+def _differences(words: int, percent: int):
+    """What each text's shingles and its leader's do not share, and how many of the rarest must be looked up.
+
+    Two texts that are linked, but not both with their leader, differ from it
+    in the same way: of the differences D of either, over
+    (D - c * (own size - leader's size)) / 2 are common to both, c being
+    (1 - similarity) / (1 + similarity).  So one lies in the first ``known`` of
+    that text's differences, in any fixed order, and in the first ``asked`` of
+    the other's, which is not linked with the leader.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, leader = as_text(batch.column("text")), as_text(batch.column("leader_text"))
+            for i in range(0, len(own), 200):
+                part = batch.slice(i, 200)
+                sets = [shingle_sets(t.slice(i, 200), words) for t in (own, leader)]
+                found, known, asked = [], [], []
+                for j in range(part.num_rows):
+                    x, y = (s[o[j]:o[j + 1]] for s, o in sets)
+                    apart = np.setxor1d(x, y, assume_unique=True)
+                    n, total = len(apart), len(x) + len(y)
+                    found.append(apart.view(np.int64))
+                    known.append(n - (n * (100 + percent) - (100 - percent) * (len(x) - len(y))) // (2 * (100 + percent)))
+                    linked = 100 * (total - n) >= percent * (total + n)
+                    asked.append(0 if linked else min(n, (100 - percent) * len(x) // percent + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.select(["node", "part", "leader"]).columns, pa.array(found, pa.list_(pa.int64())),
+                     pa.array(known, pa.int64()), pa.array(asked, pa.int64())],
+                    names=["node", "part", "leader", "apart", "known", "asked"])
+    return run
+
+
+def _same_differences(family: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs of different parts that may be linked, though not both with their common leader.
+
+    ``family`` has columns node, part and leader.
+    """
+    with_texts = (family.join(texts, "node")
+                  .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader"))
+    differences = staged(with_texts.mapInArrow(
+        _differences(words, percent),
+        "node long, part long, leader long, apart array<long>, known long, asked long"), "differences")
+    single = differences.select("node", "part", "leader", "known", "asked", F.size("apart").alias("n"),
+                                F.explode("apart").alias("item"))
+    uses = single.groupBy("leader", "item").agg(F.count("*").alias("uses")).where("uses > 1")
+    # Rarest first; those that only one text has come before all others and find no partner.
+    ranked = (single.join(uses, ["leader", "item"]).groupBy("node", "part", "leader", "known", "asked", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("uses", "item"))).alias("items"))
+              .select("node", "part", "leader", "known", "asked", (F.col("n") - F.size("items")).alias("alone"),
+                      F.posexplode("items").alias("at", "found"))
+              .select("node", "part", "leader", "known", "asked", (F.col("alone") + F.col("at")).alias("at"), "found.item"))
+    ranked = staged(ranked.where("at < greatest(known, asked)"), "ranked")
+    others = ranked.where("at < known").select("leader", "item", F.col("node").alias("node_b"), F.col("part").alias("part_b"))
+    return (ranked.where("at < asked").join(others, ["leader", "item"])
+            .where("part != part_b").select("node", "node_b"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id, kept.
 
@@ -133,8 +190,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     smallest doc_id reachable over links, and that document is kept.  Texts
     that are null or have no word are linked with nothing.  Documents with
     the same set are one node.  Within a band, each is compared first with
-    one other, twice; what those links leave apart is then compared across.  Rows
-    that repeat a doc_id repeat in the result.
+    its leader and with one other; of what those links leave apart, texts that
+    differ from the leader in the same way are compared.  Rows that repeat a
+    doc_id repeat in the result.
     """
     rows = band_rows(percent / 100)
     signed = staged(docs.select("doc_id", "text").mapInArrow(
@@ -159,24 +217,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         return staged(with_texts.mapInArrow(_linked(words, percent), "a long, b long"), "links")
 
     reach = met.groupBy("node").agg(F.sum("members").alias("reach"))  # an original shares more bands than its copies do
-    placed, links = met.join(reach, "node").withColumn("part", F.col("node")), None
-    for turn in range(3):
-        if turn < 2:  # compare with one member of each band
-            # First with the one that shares bands most widely, so that a large group has few leaders; then with any.
-            order = F.struct(-F.col("reach"), F.xxhash64("node")) if turn == 0 else F.xxhash64("band", "node")
-            other = placed.groupBy("band").agg(F.min(F.struct(order, "node", "n", "part", *_TRAITS)).alias("l")).select("band", "l.*")
-        else:  # what is still apart: all members of a band's other parts
-            split = placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("band")
-            placed = placed.join(split, "band")
-            other = placed
-        other = other.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "part", *_TRAITS)))
-        differ = F.col("part") < F.col("part_b") if turn == 2 else F.col("part") != F.col("part_b")
-        found = verified(placed.join(other, "band").where(close & differ))
-        links = links.union(found) if links else found
-        if turn < 2 or not found.isEmpty():
-            labels = components(links)
-        if turn < 2:
-            placed = staged(met.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "placed")
+    widest = F.struct(-F.col("reach"), F.xxhash64("node"))
+    leaders = staged(met.join(reach, "node").groupBy("band").agg(F.min(F.struct(widest, "node", "n", *_TRAITS)).alias("l"))
+                     .select("band", "l.node", "l.n", *(f"l.{t}" for t in _TRAITS)), "leaders")
+
+    def against(placed: DataFrame, one: DataFrame) -> DataFrame:
+        """Links between the members of each band and one of them, where these are still apart."""
+        one = one.select("band", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "part", *_TRAITS)))
+        return verified(placed.join(one, "band").where(close & (F.col("part") != F.col("part_b"))))
+
+    def parts(labels: DataFrame) -> DataFrame:
+        return staged(met.join(labels, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component"), "placed")
+
+    links = against(met.withColumn("part", F.col("node")), leaders.withColumn("part", F.col("node")))
+    placed = parts(components(links))
+    any_member = (placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("band", "node"), "node", "n", "part", *_TRAITS)).alias("l"))
+                  .select("band", "l.*"))
+    links = links.union(against(placed, any_member))
+    placed = parts(components(links))
+    split = (placed.groupBy("band").agg(F.min("part").alias("x"), F.max("part").alias("y"))
+             .where("x < y").select("band").join(leaders.select("band", F.col("node").alias("leader")), "band"))
+    family = placed.where("members > 2").join(split, "band").where("node != leader").select("node", "part", "leader").distinct()
+    labels = components(links.union(verified(_same_differences(family, texts, words, percent))))
     groups = nodes.join(labels, "node", "left").select(*same, F.coalesce("component", "node").alias("component"))
     return (signed.select("doc_id", *same).join(groups, same, "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
