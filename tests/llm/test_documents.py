@@ -96,6 +96,33 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
 
 
+def _linked_groups(texts, n, percent):
+    """Smallest id reachable over links, by comparing every pair."""
+    sets = {i: {tuple(t.split()[j:j + n]) for j in range(len(t.split()) - n + 1)} for i, t in texts.items()}
+    label = {i: i for i in sets}
+    for i in sets:
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = {k: low if v == high else v for k, v in label.items()}
+    return sets, label
+
+
+def test_near_copies_that_differ_alike_from_a_common_original(spark):
+    rng = np.random.default_rng(8)
+    base = [f"w{x}" for x in range(60)]
+    texts = {0: " ".join(base)}
+    for i in range(1, 220):  # up to three changes, of which some are shared, and some words more or less at the end
+        words = list(base)
+        for at in rng.integers(0, 60, rng.integers(1, 4)):
+            words[at] = f"n{at}-{rng.integers(0, 3)}"
+        texts[i] = " ".join(words[:60 - rng.integers(0, 3)] + ["more"] * rng.integers(0, 2))
+    _, label = _linked_groups(texts, 3, 85)
+    rows = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 3, 85).collect()
+    assert len(set(label.values())) > 5
+    assert {r.doc_id: r.component_id for r in rows} == label
+
+
 def test_near_copies_equal_brute_force(spark, odd):
     rng = np.random.default_rng(3)
     base = [[f"w{x}" for x in rng.integers(0, 500, 120)] for _ in range(6)]
@@ -106,13 +133,7 @@ def test_near_copies_equal_brute_force(spark, odd):
             words[at] = f"n{rng.integers(0, 10**6)}"
         texts[i] = " ".join(words)
     rows = {r.doc_id: r for r in near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(116)} for i, t in texts.items()}
-    label = {i: i for i in sets}
-    for i in sets:
-        for j in range(i):
-            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
-                low, high = sorted((label[i], label[j]))
-                label = {k: low if v == high else v for k, v in label.items()}
+    sets, label = _linked_groups(texts, 5, 80)
     assert {i: r.component_id for i, r in rows.items()} == label
     assert all(r.n_shingles == len(sets[i]) and r.kept == (label[i] == i) for i, r in rows.items())
     few = {r.doc_id: r for r in near_duplicates(odd).where("doc_id is not null").collect()}
