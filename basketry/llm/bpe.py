@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -25,6 +26,7 @@ from basketry.llm.hashing import as_text, ragged, slices
 
 _END = "Ā"  # stands for the end-of-word mark; vocabulary bytes are the characters 0-255
 _GAP = "\x00"
+_LEARNED_AT_ONCE = 20_000  # new words; bounds what a task holds while it encodes them
 
 
 def _byte_characters() -> dict[str, str]:
@@ -40,7 +42,7 @@ class WordBpe:
     ``remembered`` bounds how many distinct words are kept between calls.
     """
 
-    def __init__(self, vocabulary: str, remembered: int = 300_000):
+    def __init__(self, vocabulary: str, remembered: int = 100_000):
         spec = json.loads(vocabulary)
         model = spec["model"]
         suffix = model["end_of_word_suffix"]
@@ -219,8 +221,9 @@ class WordBpe:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > self.remembered:
             self._forget()
-        if new := [c for c in distinct if c not in self.known]:
-            self._learn(new)
+        new = [c for c in distinct if c not in self.known]
+        for i in range(0, len(new), _LEARNED_AT_ONCE):
+            self._learn(new[i:i + _LEARNED_AT_ONCE])
         slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         order = slots[np.asarray(coded.indices)] if len(distinct) else np.empty(0, np.int64)
         counts = self.counts[order]
@@ -233,11 +236,17 @@ class WordBpe:
         return b" ".join(map(self.written.__getitem__, ids.tolist())).decode()
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(vocabulary: str) -> WordBpe:
+    """The encoder of a tokenizer file's content, built once for all tasks of a worker process."""
+    return WordBpe(vocabulary)
+
+
 def encoded_batches(batches: Iterator[pa.RecordBatch], bpe: WordBpe) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Parts of record batches with a ``text`` column, each with its ids and their offsets by row."""
     for batch in batches:
         texts = as_text(batch.column("text"))
-        for a, b in slices(texts, 6_000_000):
+        for a, b in slices(texts, 2_000_000):
             yield batch.slice(a, b - a), *bpe.encode(texts.slice(a, b - a))
 
 
@@ -255,7 +264,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = True) ->
         fields += [("ids", T.ArrayType(T.IntegerType())), ("decoded", T.StringType())]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(vocabulary)
+        bpe = shared_encoder(vocabulary)
         for part, ids, offsets in encoded_batches(batches, bpe):
             little = ids.astype("<u4")
             rows = [little[a:b] for a, b in zip(offsets[:-1], offsets[1:])]

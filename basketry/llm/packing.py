@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.bpe import WordBpe, encoded_batches
+from basketry.llm.bpe import encoded_batches, shared_encoder
 from basketry.llm.hashing import mix
 from basketry.llm.staging import staged
 
@@ -60,7 +60,7 @@ def curve_keys(ids: np.ndarray, offsets: np.ndarray, dimensions: int = DIMENSION
 
 def _encode(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = WordBpe(vocabulary)
+        bpe = shared_encoder(vocabulary)
         kind = np.dtype("<u2" if max(len(bpe.tokens), end_id) < 2**16 else "<u4")
         for part, ids, offsets in encoded_batches(batches, bpe):
             small = ids.astype(kind)
