@@ -34,12 +34,12 @@ def _powers(base: int, n: int) -> np.ndarray:
         steps = np.full(max(n, 1 << 20), base, np.uint64)
         steps[0] = 1
         have = np.cumprod(steps, dtype=np.uint64)
-        if len(have) <= 1 << 24:
+        if len(have) <= 1 << 21:
             _POWERS[base] = have
     return have
 
 
-def slices(column: pa.Array, limit: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def slices(column: pa.Array, limit: int = 2_000_000) -> Iterator[tuple[int, int]]:
     """Row ranges of a text column that hold about ``limit`` bytes each; one longer text is a range of its own."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(column), 0), np.int64)
     ends = np.cumsum(sizes)
