@@ -124,6 +124,11 @@ def run_order_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.order_baskets(t.orders, t.customers, t.items, t.payments, t.products)
 
 
+def run_product_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products bought together in one order, with the strength of each pair."""
+    return baskets.product_affinity(read_tables(spark, tables_dir).items)
+
+
 def run_freight_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Freight as a share of each order's total, highest first."""
     return baskets.freight_share(read_tables(spark, tables_dir).items)
@@ -299,6 +304,17 @@ def run_churn_segmentation(spark: SparkSession, tables_dir: str, k: int = 4, see
     return risk.orderBy(F.desc("monetary"), F.asc("customer_unique_id"))
 
 
+def run_churn_backtest(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Share of persons who bought again, by the score they had ``days`` earlier."""
+    return segments.churn_backtest(_fact(spark, tables_dir, totals="exact"), days)
+
+
+def run_customer_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each person lived over time, city spellings unified."""
+    t = read_tables(spark, tables_dir)
+    return customers.customer_location_history(t.orders, t.customers)
+
+
 def run_segment_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segments of current persons from the saved model (fitted once if none is saved yet)."""
     if published_path(spark, gold_root(spark, tables_dir), "segment_model") is None:

@@ -7,7 +7,7 @@ number of orders from piling rows into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions import round_ratio, whole_days
@@ -161,3 +161,32 @@ def customer_profile(rfm: DataFrame, carts: DataFrame, averages: DataFrame) -> D
     return abc.select(F.coalesce("_k12", "_k3").alias(key), "recency_days", "frequency", "monetary",
                       "r_score", "f_score", "m_score", "padrao_comportamental_carrinho",
                       "ticket_medio_cliente", "total_itens", "ticket_medio")
+
+
+def _stays(rows: DataFrame, within: list[str]) -> DataFrame:
+    """Join consecutive rows of one place, in order of purchase, inside each group of ``within``."""
+    in_order = Window.partitionBy(*within).orderBy("first.data_compra", "first.order_id", "cidade", "uf")
+    place = F.struct("cidade", "uf")
+    moved = F.coalesce((F.lag(place).over(in_order) != place).cast("int"), F.lit(1))
+    return (rows.withColumn("_moved", moved).withColumn("ordem", F.sum("_moved").over(in_order).cast("int"))
+            .groupBy(*within, "ordem", "cidade", "uf").agg(F.min("first").alias("first"), F.sum("pedidos").alias("pedidos")))
+
+
+def customer_location_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Where each person lived over time: one row per stay, with its orders.
+
+    Case, spacing and accents of a city never make a move; a return to an
+    earlier place is a new stay.  Orders are joined into stays per day first,
+    so a person with very many orders doesn't bring them all to one task.
+    """
+    city = F.trim(F.regexp_replace(F.lower("customer_city"), r"\s+", " "))
+    placed = (orders.join(customers, "customer_id")
+              .select("customer_unique_id", F.to_date("data_compra").alias("_day"),
+                      F.struct("data_compra", "order_id").alias("first"),
+                      F.translate(city, "áàâãéêíóôõúüç", "aaaaeeiooouuc").alias("cidade"),
+                      F.upper(F.regexp_replace("customer_state", r"^\s+|\s+$", "")).alias("uf"), F.lit(1).alias("pedidos"))
+              .where("customer_unique_id IS NOT NULL AND first.data_compra IS NOT NULL AND cidade IS NOT NULL AND uf IS NOT NULL"))
+    stays = _stays(_stays(placed, ["customer_unique_id", "_day"]), ["customer_unique_id"])
+    following = Window.partitionBy("customer_unique_id").orderBy("ordem")
+    return stays.select("customer_unique_id", "ordem", "cidade", "uf", F.col("first.data_compra").alias("desde"),
+                        F.lead("first.data_compra").over(following).alias("ate"), "pedidos")

@@ -282,3 +282,43 @@ def test_whole_days_ignore_the_session_time_zone(spark):
 def test_revenue_shares_of_nobody_are_zero(spark):
     fact = spark.createDataFrame([], "id_unico_cliente string, valor_efetivamente_pago double")
     assert [r.percentual_receita for r in segments.revenue_concentration(fact).collect()] == [0.0, 0.0]
+
+
+def test_products_bought_together(spark):
+    rows = [item("o1", 1, 5.0, product="p1"), item("o1", 2, 5.0, product="p1"), item("o1", 3, 5.0, product="p2"),
+            item("o2", 1, 5.0, product="p1"), item("o3", 1, 5.0, product="p2"), item("o3", 2, 5.0, product="p1"),
+            item("o4", 1, 5.0, product=None), item(None, 1, 5.0, product="p3")]
+    expected = [("p1", "p2", 2, 3, 2, 2 * 3 / (3 * 2))]
+    assert [tuple(r) for r in baskets.product_affinity(table(spark, "order_items", rows)).collect()] == expected
+    assert [tuple(r) for r in baskets.product_affinity(table(spark, "order_items", rows * 2)).collect()] == expected
+    assert baskets.product_affinity(table(spark, "order_items", [])).collect() == []
+
+
+def test_location_history_joins_spellings_and_keeps_returns(spark):
+    bought = ["2018-01-01 08:00:00", "2018-01-01 09:00:00", "2018-01-03 08:00:00", "2018-01-04 08:00:00",
+              "2018-01-04 08:00:00", "2018-01-05 08:00:00"]
+    places = [("São  Paulo", "SP"), (" sao paulo ", "sp "), ("SAO PAULO", "SP"), ("recife", "PE"), ("recife", "PE"),
+              ("são paulo", "SP")]
+    t = frames(spark, [order(f"o{i}", bought=b) for i, b in enumerate(bought)] + [order("o9"), order("o8", bought=None)],
+               [customer(f"c-o{i}", "u1", *p) for i, p in enumerate(places)]
+               + [customer("c-o9", "u1", None, "SP"), customer("c-o8", "u1")])
+    rows = customers.customer_location_history(t.orders, t.customers).orderBy("ordem").collect()
+    assert [tuple(r) for r in rows] == [
+        ("u1", 1, "sao paulo", "SP", ts(bought[0]), ts(bought[3]), 3),
+        ("u1", 2, "recife", "PE", ts(bought[3]), ts(bought[5]), 2),
+        ("u1", 3, "sao paulo", "SP", ts(bought[5]), None, 1)]
+
+
+def test_backtest_scores_persons_without_looking_ahead(spark):
+    buys = [("a", "2018-01-01 00:00:00", 10.0), ("b", "2018-01-05 00:00:00", 20.0), ("a", "2018-02-01 00:00:00", 7.5),
+            ("a", "2018-02-10 00:00:00", 2.5), ("new", "2018-02-11 00:00:00", 99.0), ("b", "2018-01-12 00:00:00", 1.0)]
+    t = frames(spark, [order(f"o{i}", bought=b) for i, (_, b, _) in enumerate(buys)],
+               [customer(f"c-o{i}", p) for i, (p, _, _) in enumerate(buys)],
+               [item(f"o{i}", 1, 1.0) for i in range(len(buys))], [payment(f"o{i}", v) for i, (_, _, v) in enumerate(buys)])
+    everything = fact(t, totals="exact")
+    rows = segments.churn_backtest(everything, days=30).collect()  # the cutoff is b's last purchase
+    scores = {r.customer_unique_id: (r.r_score, r.m_score) for r in segments.rfm_features(
+        everything.where("data_compra <= timestamp_ntz'2018-01-12 00:00:00'")).collect()}
+    assert set(scores) == {"a", "b"}
+    assert {tuple(r) for r in rows} == {(*scores["a"], False, 1, 1, 100.0, 10.0), (*scores["b"], False, 1, 0, 0.0, 0.0)}
+    assert segments.churn_backtest(everything.limit(0)).collect() == []

@@ -5,6 +5,17 @@ import pytest
 from basketry import jobs
 
 SCHEMAS = {
+    "product_affinity": (
+        "produto_a string, produto_b string, pedidos_juntos bigint, pedidos_a bigint, pedidos_b bigint, lift double"
+    ),
+    "customer_location_history": (
+        "customer_unique_id string, ordem int, cidade string, uf string, desde timestamp_ntz, "
+        "ate timestamp_ntz, pedidos bigint"
+    ),
+    "churn_backtest": (
+        "r_score int, m_score int, em_risco boolean, clientes bigint, retornaram bigint, "
+        "percentual_retorno double, valor_posterior double"
+    ),
     "review_text_quality": (
         "situacao_logistica string, avaliacoes bigint, com_mensagem bigint, percentual_com_mensagem double, "
         "media_caracteres double"
