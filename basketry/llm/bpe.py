@@ -152,7 +152,9 @@ class WordBpe:
         wrong[owner[ends - self.lengths[ids] < (stops - sizes)[owner]]] = True
         near = np.flatnonzero((owner[1:] == owner[:-1]) & ~wrong[owner[1:]])
         wrong[owner[near[~self._fit(ids[near], ids[near + 1])]]] = True
-        merged = [self.merge(names[w].encode().decode("latin-1")) for w in np.flatnonzero(wrong).tolist()]
+        failed = [names[w] for w in np.flatnonzero(wrong).tolist()]
+        shown = _GAP.join(failed).encode().decode("latin-1").translate(self.shown).split(self.shown[0]) if failed else []
+        merged = [[t.id for t in self.model.tokenize(word)] for word in shown]
         kept = ~wrong[owner]
         counts = np.bincount(owner[kept], minlength=len(words))
         counts[wrong] = [len(x) for x in merged]
