@@ -89,7 +89,8 @@ def _features(batches: Iterator[pa.RecordBatch], automaton: ahocorasick.Automato
 
 def _regression(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton's method; a ridge penalty and short steps keep it finite where classes part cleanly."""
-    middle, spread = x.mean(axis=0), x.std(axis=0) + 1e-9
+    middle = np.average(x, axis=0, weights=weight)
+    spread = np.sqrt(np.average((x - middle) ** 2, axis=0, weights=weight)) + 1e-9
     x = np.column_stack([np.ones(len(x)), (x - middle) / spread])
     b = np.zeros(x.shape[1])
     for _ in range(100):
@@ -106,12 +107,14 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, mos
 
     About ``most_rows`` labelled documents of each class take part, and the
     ``most_entries`` heaviest entries are kept.  An entry's weight is the
-    logarithm of how much more often toxic documents have it.
+    logarithm of how much more often toxic documents have it.  In the regression
+    each document counts for all that it stands for, so that the classes keep
+    their true shares.
     """
     labelled = labels.where(training & F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     chosen = per_class(labelled, "toxic", "doc_id", most_rows)
     # At most about 2 * most_rows ids and labels, whatever the size of the tables.
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "weight", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,11 +141,12 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, mos
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, x in _features(batches, model.automaton()):
-            yield pa.RecordBatch.from_arrays([part.column("toxic"), *(pa.array(c) for c in x.T)], names=["toxic", "a", "b"])
+            yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("weight"), *(pa.array(c) for c in x.T)],
+                                             names=["toxic", "weight", "a", "b"])
 
-    seen = np.array(sample.mapInArrow(measured, "toxic int, a double, b double").collect(), float)
+    seen = np.array(sample.mapInArrow(measured, "toxic int, weight double, a double, b double").collect(), float)
     if len(set(seen[:, 0])) == 2:
-        model.coefficients = _regression(seen[:, 1:], seen[:, 0], np.ones(len(seen)))
+        model.coefficients = _regression(seen[:, 2:], seen[:, 0], seen[:, 1])
     return model
 
 

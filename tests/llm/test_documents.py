@@ -194,6 +194,17 @@ def test_toxicity_of_held_out_texts(labelled, odd):
     assert all(r.predicted == 0 and r.score < 0.5 for r in score_toxicity(odd, model).collect())
 
 
+def test_toxicity_sample_keeps_the_share_of_toxic_texts(spark):
+    # Made-up texts: a tenth is toxic, and an invented insult stands in most of those and in a few clean ones.
+    rng = np.random.default_rng(2)
+    rows = [(i, t + (" blorkhead" if rng.random() < (0.7 if i % 10 == 0 else 0.05) else ""), int(i % 10 == 0))
+            for i, t in enumerate(_invented(["toka", "mika", "kato", "takimo"], 6000, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole, part = ({r.doc_id: r.score for r in score_toxicity(docs, fit_toxicity_model(docs, docs.select("doc_id", "toxic"), F.lit(True), n)).collect()}
+                   for n in (6000, 300))
+    assert max(abs(whole[i] - part[i]) for i in whole) < 0.1
+
+
 def test_folding_and_exception_phrases(spark):
     assert fold("Bl0rk! ВLORK blörk") == " blork blork blork "
     docs = spark.createDataFrame([(0, "you bl0rk"), (1, "a blork valve is fine")], "doc_id long, text string")
