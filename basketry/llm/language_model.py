@@ -6,13 +6,14 @@ has in the corpus, so the vocabulary is unbounded.  Words never seen in training
 get the share of words seen once.  The state is carried from window to window,
 so a text is scored to its end.
 
-Word counts cover all training texts.  The network's few thousand weights are
-fitted on a bounded sample of them.
+Word counts and the network's few thousand weights come from all training texts.
+Tasks learn side by side, each from its own texts, and their weights are averaged
+after every pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +25,7 @@ from basketry.llm.hashing import as_text, mix, slices, words
 from basketry.llm.staging import staged
 
 CLASSES, HIDDEN, WINDOW = 64, 24, 32
+PARALLEL, PASSES = 256, 2
 _END_HASH = np.uint64(0)
 _BLOCK_BYTES = 10_000_000
 
@@ -74,33 +76,40 @@ class Network:
         scores -= scores.max(axis=1, keepdims=True)
         return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
 
-    def learn(self, streams: np.ndarray, epochs: int = 2, rate: float = 0.01) -> None:
-        """Backpropagation truncated to windows; ``streams`` has one row of classes for each parallel text."""
-        weights = [self.inputs, self.state, self.output, self.bias]
+    def weights(self) -> list[np.ndarray]:
+        """All arrays that learning changes."""
+        return [self.inputs, self.state, self.output, self.bias]
+
+    def learn(self, lines: Iterable[np.ndarray], rate: float = 0.01) -> None:
+        """Backpropagation truncated to windows; each of ``lines`` has one row of classes for each parallel text, filled up with -1."""
+        weights = self.weights()
         means, squares, turn = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-        for _ in range(epochs):
+        for streams in lines:
             h, previous = np.zeros((len(streams), HIDDEN), np.float32), np.zeros(len(streams), np.int64)
             for start in range(0, streams.shape[1], WINDOW):
-                steps, grads = [], [np.zeros_like(w) for w in weights]
-                for target in streams[:, start:start + WINDOW].T:
+                targets, steps = streams[:, start:start + WINDOW].T, []
+                for target in targets:
                     h = h * (previous > 0)[:, None]  # a new text starts afresh
                     after, *kept = self.step(h, previous)
-                    steps.append((h, after, previous, target, *kept))
+                    steps.append((h, after, previous, *kept))
                     h, previous = after, target
-                back = np.zeros_like(h)
-                for before, after, seen, target, r, z, n, u in reversed(steps):
-                    error = np.exp(self.log_probabilities(after))
-                    error[np.arange(len(target)), target] -= 1
-                    error /= len(target) * len(steps)
-                    grads[2] += after.T @ error
-                    grads[3] += error.sum(axis=0)
-                    back = back + error @ self.output.T
+                before, after, seen = (np.concatenate([s[i] for s in steps]) for i in range(3))
+                target = targets.ravel()
+                error = np.exp(self.log_probabilities(after))
+                error[np.arange(len(target)), target] -= 1
+                error *= (target >= 0)[:, None] / np.float32((target >= 0).sum())
+                ahead = (error @ self.output.T).reshape(len(steps), -1, HIDDEN)
+                back, gates, inner = np.zeros_like(h), [], []
+                for (state, _, last, r, z, n, u), own in zip(reversed(steps), ahead[::-1]):
+                    back = back + own
                     dn = back * (1 - z) * (1 - n * n)
-                    dz, dr = back * (before - n) * z * (1 - z), dn * u * r * (1 - r)
-                    inner = np.concatenate([dr, dz, dn * r], axis=1)
-                    np.add.at(grads[0], seen, np.concatenate([dr, dz, dn], axis=1))
-                    grads[1] += before.T @ inner
-                    back = (back * z + inner @ self.state.T) * (seen > 0)[:, None]
+                    dz, dr = back * (state - n) * z * (1 - z), dn * u * r * (1 - r)
+                    gates.append(np.concatenate([dr, dz, dn], axis=1))
+                    inner.append(np.concatenate([dr, dz, dn * r], axis=1))
+                    back = (back * z + inner[-1] @ self.state.T) * (last > 0)[:, None]
+                chosen = np.zeros((len(seen), CLASSES), np.float32)
+                chosen[np.arange(len(seen)), seen] = 1
+                grads = [chosen.T @ np.concatenate(gates[::-1]), before.T @ np.concatenate(inner[::-1]), after.T @ error, error.sum(axis=0)]
                 turn += 1
                 for w, g, m, v in zip(weights, grads, means, squares):
                     m += 0.1 * (g - m)
@@ -123,29 +132,6 @@ class Network:
         return out
 
 
-def _fit(docs: DataFrame, most_texts: int, most_tokens: int) -> Network:
-    """Fit the network on about ``most_texts`` training texts, or the first ``most_tokens`` tokens of those."""
-    rows = docs.where("not held_out").select("doc_id", "text")
-    share = min(1.0, most_texts / max(1, rows.count()))
-
-    def classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, found, offsets = tokens(as_text(batch.column("text")))
-            small = found.astype(np.uint8)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([small[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
-                names=["doc_id", "classes"])
-
-    sample = (rows.where(F.pmod(F.xxhash64("doc_id", F.lit(29)), F.lit(2**30)) < share * 2**30)
-              .mapInArrow(classes, "doc_id long, classes binary").orderBy("doc_id", "classes").collect())
-    line = np.frombuffer(b"".join(r["classes"] for r in sample), np.uint8)[:most_tokens].astype(np.int64)
-    network = Network.new()
-    parallel = min(64, max(1, len(line) // (4 * WINDOW)))
-    if len(line) >= parallel:
-        network.learn(line[:len(line) // parallel * parallel].reshape(parallel, -1), epochs=min(20, 2 + 1_000_000 // len(line)))
-    return network
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in blocks, each with its own list of distinct words and their counts in training texts."""
     for batch in batches:
@@ -164,6 +150,65 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_ids", "held_out", "sizes", "places", "hashes", "classes", "counts"])
 
 
+def _sequence(block: dict) -> tuple[np.ndarray, np.ndarray]:
+    """Sizes of a block's texts, and the place of each of their tokens in its list of distinct words."""
+    sizes = np.frombuffer(block["sizes"], "<i8")
+    return sizes, np.frombuffer(pa.decompress(block["places"], 4 * int(sizes.sum()), "zstd"), "<i4")
+
+
+def _streams(block: dict) -> np.ndarray:
+    """Classes of all tokens of a block's training texts, in parallel rows of equal length."""
+    sizes, places = _sequence(block)
+    line = np.frombuffer(block["classes"], "u1")[places[np.repeat(~np.array(block["held_out"], bool), sizes)]].astype(np.int64)
+    rows = min(PARALLEL, max(1, len(line) // (4 * WINDOW)))
+    # Rows differ by one token at most, so only their last column can hold a filler.
+    parts = np.array_split(line, rows)
+    return np.stack([np.append(p, [-1] * (len(parts[0]) - len(p))) for p in parts]).astype(np.int64)
+
+
+def _fit(blocks: DataFrame) -> Network:
+    """Fit the network on every token of the training texts in ``blocks``."""
+    network = Network.new()
+    rows = blocks.select("held_out", "sizes", "places", "classes")
+    repeats = 1  # within a pass; small tables need more than one
+
+    def learn(batches: Iterator[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
+        own, seen = Network(*(w.copy() for w in network.weights())), 0
+
+        def lines() -> Iterator[np.ndarray]:
+            nonlocal seen
+            for batch in batches:
+                for i in range(len(batch)):
+                    streams = _streams(batch.slice(i, 1).to_pylist()[0])
+                    seen += int((streams >= 0).sum())
+                    for _ in range(repeats if streams.size else 0):
+                        yield streams
+
+        own.learn(lines(), rate)
+        if seen:
+            flat = np.concatenate([w.ravel() for w in own.weights()]).astype(float)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * seen),
+                                              pa.array(np.full(len(flat), seen))], names=["place", "total", "n"])
+
+    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([int(np.frombuffer(s, "<i8").sum()) for s in batch.column("sizes").to_pylist()],
+                                                       pa.int64())], names=["n"])
+
+    tokens_in_all = blocks.select("sizes").mapInArrow(size, "n long").agg(F.sum("n")).first()[0] or 0
+    repeats = min(10, 1 + 500_000 // max(1, tokens_in_all))
+    for turn in range(PASSES):
+        rate = 0.01 / (1 + turn)
+        found = (rows.mapInArrow(lambda batches, rate=rate: learn(batches, rate), "place int, total double, n long")
+                 .groupBy("place").agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("place").collect())
+        if found:
+            flat, at = np.array([r["mean"] for r in found], np.float32), 0
+            for w in network.weights():
+                w[...] = flat[at:at + w.size].reshape(w.shape)
+                at += w.size
+    return network
+
+
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each block as rows."""
     for batch in batches:
@@ -175,7 +220,7 @@ def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["block", "place", "hash", "class", "n"])
 
 
-def score_documents(docs: DataFrame, most_texts: int = 4000, most_tokens: int = 2_000_000) -> DataFrame:
+def score_documents(docs: DataFrame) -> DataFrame:
     """Length and likelihood of every whole text, learning from rows whose ``held_out`` is false.
 
     Takes doc_id, text (null counts as empty) and held_out (null counts as
@@ -185,10 +230,10 @@ def score_documents(docs: DataFrame, most_texts: int = 4000, most_tokens: int =
     by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
-    network = _fit(docs, most_texts, most_tokens)
     blocks = staged(docs.mapInArrow(_blocks, "doc_ids array<long>, held_out array<boolean>, sizes binary, places binary, "
                                              "hashes binary, classes binary, counts binary")
                     .withColumn("block", F.monotonically_increasing_id()), "blocks")
+    network = _fit(blocks)
     listed = (blocks.select("block", "hashes", "classes", "counts")
               .mapInArrow(_listed, "block long, place int, hash long, class int, n int"))
     vocabulary = staged(listed.where("n > 0").groupBy("hash").agg(F.sum("n").alias("c"), F.first("class").alias("class")), "vocabulary")
@@ -206,8 +251,7 @@ def score_documents(docs: DataFrame, most_texts: int = 4000, most_tokens: int =
         within = np.where(c > 0, np.log10(np.maximum(c, 1) / np.maximum(shares[0][of], 1) * (1 - np.minimum(unseen[of], 0.99))),
                           np.log10(np.minimum(unseen[of], 0.99)))
         base = np.log10((c + 0.1) / (n + 0.1 * (v + 1)))
-        sizes = np.frombuffer(row["sizes"], "<i8")
-        places = np.frombuffer(pa.decompress(row["places"], 4 * int(sizes.sum()), "zstd"), "<i4")
+        sizes, places = _sequence(row)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
         sums = [np.add.reduceat(x[places], offsets[:-1]) for x in (c > 0, base, within)] if len(sizes) else [np.empty(0)] * 3
         return pa.table({

@@ -221,6 +221,14 @@ def test_likelihood_beats_word_counts_on_held_out_texts(labelled, odd, empty):
     assert score_documents(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_network_learns_from_texts_after_long_ones(spark):
+    # Made-up texts: two million words of one kind come first, then short texts in which two others alternate.
+    docs = spark.range(0, 242, 1, 1).select(F.col("id").alias("doc_id"), F.lit(False).alias("held_out"), F.when(
+        F.col("id") < 42, F.repeat(F.lit("toka "), F.lit(50_000))).otherwise(F.repeat(F.lit("lurch schren "), F.lit(150))).alias("text"))
+    late = score_documents(docs).where("doc_id >= 42").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert late > -0.3  # better than two words with even chances
+
+
 def test_neighbours_against_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(400, 16)).round(3)
