@@ -1,10 +1,12 @@
 """Nearest neighbours by inner product through multiprobe p-stable hashing.
 
 Vectors get one more component that makes them equally long, so that the largest
-inner product is the smallest distance.  Each hash table cuts a few random
-projections into cells.  A query visits its own cell and then those next to it,
-nearest borders first, in every table; what it meets there is ranked by the
-exact inner product.
+inner product is the smallest distance.  Vectors of similar length share their
+hash tables, so that a few long ones don't push all others together.  Each table
+cuts a few random projections into cells.  A query visits its own cell and then
+those next to it, nearest borders first, in every table, and goes on to farther
+ones until it has met enough vectors or all.  These are ranked by the exact inner
+product.
 """
 
 from __future__ import annotations
@@ -35,8 +37,29 @@ def _keys(cells: np.ndarray) -> np.ndarray:
     return (cells.astype(np.int64) + 64) @ (128 ** np.arange(PROJECTIONS, dtype=np.int64))
 
 
-def search(queries: np.ndarray, vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Which vectors (columns) each query (row) meets in the hash tables."""
+def _farther(place: np.ndarray, cells: np.ndarray, members: np.ndarray, met: np.ndarray, k: int) -> None:
+    """Mark in ``met`` the vectors of ever farther cells, ``PROBES`` cells at a time, until there are ``k`` or all."""
+    gap = np.maximum(0, np.maximum(cells - place, place - cells - 1))  # to the nearest border of each cell
+    turn = np.empty(len(cells), np.int64)
+    turn[np.argsort((gap**2).sum(axis=1), kind="stable")] = np.arange(len(cells)) // PROBES
+    turn = turn[members]
+    new = np.sort(turn[~met])
+    short = k - int(met.sum())
+    met |= turn <= (new[short - 1] if short <= len(new) else len(cells))
+
+
+def search(queries: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors (columns) each query (row) meets in the hash tables: at least ``k`` of each range of lengths, or all of it."""
+    met = np.zeros((len(queries), len(vectors)), bool)
+    norms = np.linalg.norm(vectors, axis=1)
+    ranges = np.frexp(norms)[1]  # each range ends at twice the length at which it begins
+    for own in np.unique(ranges):
+        at = np.flatnonzero(ranges == own)
+        met[:, at] = True if len(at) <= k else _search_range(queries, vectors[at], norms[at].max() or 1.0, k)
+    return met
+
+
+def _search_range(queries: np.ndarray, vectors: np.ndarray, longest: float, k: int) -> np.ndarray:
     rng = np.random.default_rng(0)
     x = vectors / longest
     x = np.column_stack([x, np.sqrt(np.maximum(0, 1 - (x**2).sum(1)))])
@@ -44,7 +67,8 @@ def search(queries: np.ndarray, vectors: np.ndarray, longest: float) -> np.ndarr
     met = np.zeros((len(q), len(x)), bool)
     for _ in range(TABLES):
         axes, shift = rng.normal(size=(x.shape[1], PROJECTIONS)), rng.uniform(0, 1, PROJECTIONS)
-        keys = _keys(np.floor(x @ axes / WIDTH + shift))
+        cells = np.floor(x @ axes / WIDTH + shift)
+        keys = _keys(cells)
         order = np.argsort(keys, kind="stable")
         place = q @ axes / WIDTH + shift
         cell = np.floor(place)
@@ -52,6 +76,11 @@ def search(queries: np.ndarray, vectors: np.ndarray, longest: float) -> np.ndarr
         first, last = (np.searchsorted(keys[order], wanted, side) for side in ("left", "right"))
         sizes = (last - first).ravel()
         met[np.repeat(np.arange(len(q)), (last - first).sum(1)), order[ragged(first.ravel(), sizes)]] = True
+    few = np.flatnonzero(met.sum(axis=1) < k)
+    if len(few):
+        _, one, members = np.unique(keys, return_index=True, return_inverse=True)
+        for i in few:
+            _farther(place[i], cells[one], members, met[i], k)
     return met
 
 
@@ -65,7 +94,8 @@ def _nearest(k: int, longest: float):
                 (np.asarray(t["vec_id"]), np.asarray(t["vector"].combine_chunks().flatten()).reshape(-1, width)) for t in (left, right))
             for i in range(0, len(q_ids), 200):
                 part = queries[i:i + 200]
-                scores = np.where(search(part, vectors, longest), part @ vectors.T, -np.inf)
+                # One vector more than k, as a query may meet itself.
+                scores = np.where(search(part, vectors, k + 1), part @ vectors.T, -np.inf)
                 scores[q_ids[i:i + 200, None] == ids] = -np.inf
                 for q_id, query, row in zip(q_ids[i:i + 200], part, scores):
                     least = np.partition(row, -k)[-k] if len(row) > k else -np.inf

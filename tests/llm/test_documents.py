@@ -247,6 +247,26 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 100
 
 
+def test_neighbours_of_unequal_lengths_and_in_small_tables(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.normal(size=(600, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[::2] *= 3
+    vectors[5] *= 1000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, 600, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(found[q] & set(np.argsort(-scores)[:10]))
+    assert len(found) == 30 and all(len(f) == 10 for f in found.values()) and hits >= 0.9 * 300
+    few = table.where("vec_id < 15")
+    assert nearest_neighbours(few, few).count() == 15 * 14
+
+
 def test_audit_finds_damaged_records_only(spark):
     pages = spark.createDataFrame([(i, f"http://example.org/{i}", f"<p>{i}</p>\r\n\r\n" * (i % 50)) for i in range(300)]
                                   + [(300, None, None)], "page_id long, url string, html string").repartition(2, "page_id")
