@@ -16,14 +16,17 @@ from basketry.llm.bpe import encode_documents
 from basketry.llm.exact_dedup import exact_duplicates
 from basketry.llm.language_id import fit_language_model, predict_language
 from basketry.llm.language_model import score_documents
+from basketry.llm.lexical_search import search
 from basketry.llm.near_dedup import near_duplicates
 from basketry.llm.neighbours import nearest_neighbours
 from basketry.llm.packing import pack
 from basketry.llm.sampling import remainder
 from basketry.llm.token_counts import count_tokens
 from basketry.llm.toxicity import fit_toxicity_model, score_toxicity
+from basketry.llm.url_filter import judge_urls
 
 VOCABULARY = "word_bpe_49k.json"
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def vocabulary(name: str = VOCABULARY, folder: str | None = None) -> str:
@@ -89,3 +92,14 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document's text is; every tenth document is held out from learning."""
     docs = documents(spark, tables_dir)
     return score_documents(docs.select("doc_id", "text", (remainder("doc_id", 10) == 0).alias("held_out")))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages may be used, by their address."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return judge_urls(pages, spark.createDataFrame(URL_RULES, "rule string, verdict string"))
+
+
+def benchmark_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents closest in wording to each benchmark item, to find leaked passages."""
+    return search(documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
