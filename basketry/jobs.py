@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from basketry.operators.rollups import item_rollup, known_item_rollup, payment_rollup
 from basketry.operators.publish import publish, publish_and_read, published_path, read_published, register_views
-from basketry.plans import baskets, checks, customers, pricing, reviews, segments
+from basketry.plans import baskets, checks, customers, pricing, repairs, reviews, segments
 from basketry.plans import orders as order_plans
 from basketry.session import build_session, shared_dir
 from basketry.sources import ingest, read_tables
+from basketry.sources.tables import with_tables
 from basketry.streaming import jobs as stream_jobs
 
 
@@ -43,6 +44,11 @@ def work_root(spark: SparkSession, tables_dir: str) -> str:
     return f"{shared_dir(spark)}/basketry/work/{dataset_tag(tables_dir)}"
 
 
+def repaired_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the copies of the tables in ``tables_dir`` with repaired keys."""
+    return f"{shared_dir(spark)}/basketry/repaired/{dataset_tag(tables_dir)}"
+
+
 def _fact(spark: SparkSession, tables_dir: str, totals: str = "fan_out", how: str = "inner") -> DataFrame:
     t = read_tables(spark, tables_dir)
     return order_plans.order_fact(t.orders, t.customers, t.items, t.payments, totals=totals, how=how)
@@ -368,6 +374,23 @@ def run_key_mismatch_diagnosis(spark: SparkSession, tables_dir: str) -> DataFram
     return checks.key_mismatch_diagnosis(read_tables(spark, tables_dir))
 
 
+def run_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repair damaged join keys in copies of the tables, and rebuild the exact sales fact from them.
+
+    Below ``repaired_root`` are published: ``key_repairs`` (the result), a copy
+    of each child table with every row, and ``key_quarantine``, the rows whose
+    key stays without a parent.
+    """
+    t, root = read_tables(spark, tables_dir), repaired_root(spark, tables_dir)
+    found = publish_and_read(repairs.find_repairs(t), root, "key_repairs")
+    publish(repairs.quarantine(t, found), root, "key_quarantine")
+    fixed, names = repairs.repaired_tables(t, found)
+    fixed = with_tables(fixed, {name: publish_and_read(checks.by_name(fixed)[name], root, name) for name in names})
+    fact = order_plans.order_fact(fixed.orders, fixed.customers, fixed.items, fixed.payments, totals="exact")
+    publish(fact, gold_root(spark, tables_dir), "order_fact_exact")
+    return found
+
+
 def run_duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated rows and natural keys per table."""
     return checks.duplicate_key_report(read_tables(spark, tables_dir))

@@ -10,7 +10,7 @@ product measures int).  Every column is nullable: no constraint is declared.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -108,6 +108,15 @@ class OrderTables:
     reviews: DataFrame
 
 
+_FIELDS = {"order_headers": "orders", "order_customers": "customers", "order_items": "items",
+           "order_payments": "payments", "product_catalog": "products", "order_reviews": "reviews"}
+
+
+def with_tables(t: OrderTables, tables: dict[str, DataFrame]) -> OrderTables:
+    """``t`` with some tables, given by name, in place of its own."""
+    return replace(t, **{_FIELDS[name]: df for name, df in tables.items()})
+
+
 def read_tables(spark: SparkSession, tables_dir: str,
                 schemas: dict[str, T.StructType] | None = None) -> OrderTables:
     """Read all six tables lazily; only the columns a job uses are scanned."""

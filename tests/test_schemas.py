@@ -5,6 +5,7 @@ import pytest
 from basketry import jobs
 
 SCHEMAS = {
+    "key_repair": "relation string, child_key string, parent_key string, cause string, n_rows bigint",
     "product_affinity": (
         "produto_a string, produto_b string, pedidos_juntos bigint, pedidos_a bigint, pedidos_b bigint, lift double"
     ),
