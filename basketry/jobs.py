@@ -18,13 +18,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators.rollups import item_rollup, known_item_rollup, payment_rollup
-from basketry.operators.publish import publish, publish_and_read, published_path, read_published, register_views
-from basketry.plans import baskets, checks, customers, pricing, repairs, reviews, segments
+from basketry.operators import type_policy
+from basketry.operators.publish import (commit, publish, publish_and_read, published_path, published_paths, read_published,
+                                        register_views, withdraw)
+from basketry.plans import baskets, checks, customers, marts, pricing, repairs, reviews, segments
 from basketry.plans import orders as order_plans
 from basketry.session import build_session, shared_dir
 from basketry.sources import ingest, read_tables
-from basketry.sources.tables import with_tables
+from basketry.sources.tables import TYPE_POLICY, OrderTables, with_tables
 from basketry.streaming import jobs as stream_jobs
 
 
@@ -412,8 +413,7 @@ def migrated_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _migrate(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    target = f"{migrated_root(spark, tables_dir)}/{table}.parquet"
-    report = checks.migrate(spark, read_tables(spark, tables_dir), table, target)
+    report = checks.migrate(spark, read_tables(spark, tables_dir), table, migrated_root(spark, tables_dir))
     return spark.createDataFrame(report.collect(), report.schema)
 
 
@@ -421,7 +421,9 @@ def run_items_type_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Retype order_item_id to double into a verified copy, then rebuild the marts that read items."""
     report = _migrate(spark, tables_dir, "order_items")
     if report.first()["migrated"]:
-        rebuild_marts(spark, tables_dir, items_path=f"{migrated_root(spark, tables_dir)}/order_items.parquet")
+        items = read_published(spark, migrated_root(spark, tables_dir), "order_items")
+        t = with_tables(read_tables(spark, tables_dir), {"order_items": items})
+        rebuild_marts(spark, tables_dir, t, marts.readers({"order_items": items.columns}))
     return report
 
 
@@ -435,58 +437,56 @@ def run_products_type_migration(spark: SparkSession, tables_dir: str) -> DataFra
     return _migrate(spark, tables_dir, "product_catalog")
 
 
+def typed_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the copies of the tables in ``tables_dir`` whose types follow the policy."""
+    return f"{shared_dir(spark)}/basketry/typed/{dataset_tag(tables_dir)}"
+
+
+def run_type_policy_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring every table to the type policy, in verified copies; one row per column."""
+    return migrate_to_policy(spark, tables_dir, read_tables(spark, tables_dir))
+
+
+def migrate_to_policy(spark: SparkSession, tables_dir: str, t: OrderTables) -> DataFrame:
+    """Audit all tables, withdraw the marts that read a column whose type changes, write the copies, publish those marts again.
+
+    A table with a value that doesn't fit gets no copy; marts read its source.
+    Should a step fail, marts not yet rebuilt return as they were.
+    """
+    gold, root = gold_root(spark, tables_dir), typed_root(spark, tables_dir)
+    audits = {name: type_policy.audit(df, TYPE_POLICY) for name, df in checks.by_name(t).items()}
+    withdrawn = withdraw(spark, gold, marts.readers({name: a.changed for name, a in audits.items()}))
+    try:
+        copies, rows = {}, []
+        for name, audited in audits.items():
+            copy, figures, good = type_policy.write_copy(audited, root, name)
+            rows += type_policy.report_rows(name, audited, TYPE_POLICY, copy, figures, good)
+            if good:
+                copies[name] = copy
+        rebuild_marts(spark, tables_dir, with_tables(t, copies), list(withdrawn))
+    finally:
+        again = published_paths(spark, gold, list(withdrawn))
+        if left := {name: path for name, path in withdrawn.items() if name not in again}:
+            commit(spark, gold, left)
+            register_views(spark, gold, list(left))
+    return spark.createDataFrame(rows, type_policy.POLICY_REPORT)
+
+
 # --- publishing every mart --------------------------------------------------------
 
-MARTS = ["order_fact", "order_fact_exact", "order_fact_left", "item_outliers", "cart_patterns",
-         "customer_cart_averages", "order_baskets", "freight_share", "category_revenue",
-         "product_price_distribution", "orders_by_hour", "delay_by_status", "monthly_sales",
-         "repeat_customers", "basket_size_distribution", "basket_size_summary"]
+MARTS = list(marts.READS)
 
 
-def rebuild_marts(spark: SparkSession, tables_dir: str, items_path: str | None = None) -> DataFrame:
-    """Recompute and publish every mart; one row per mart with its published row count.
+def rebuild_marts(spark: SparkSession, tables_dir: str, t: OrderTables | None = None, names: list[str] = MARTS) -> DataFrame:
+    """Recompute and publish marts; one row per mart with its published row count.
 
-    Items and payments are rolled up per order once (checkpointed to the
-    shared folder) and feed the three fact variants, freight share, basket
-    sizes, cart averages and repeat customers; a rollup of items of catalogued
-    products feeds cart patterns and order baskets.  The fan-out fact is published
-    first and the three reports over it read the published copy.  Each mart is a new committed
-    version: a failed run leaves the previous versions readable.
+    ``t`` may hold other copies of the tables in ``tables_dir``.  Each mart is
+    a new committed version: a failed run leaves the previous versions readable.
     """
-    t = read_tables(spark, tables_dir)
-    if items_path:
-        t = type(t)(orders=t.orders, customers=t.customers, items=spark.read.parquet(items_path),
-                    payments=t.payments, products=t.products, reviews=t.reviews)
     gold = gold_root(spark, tables_dir)
-    out: dict[str, DataFrame] = {}
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        out[name] = publish_and_read(df, gold, name)
-        return out[name]
-
-    # One pass over the item and payment tables feeds every mart built on per-order totals.
-    item_roll = item_rollup(t.items).checkpoint(eager=True)
-    payment_roll = payment_rollup(t.payments).checkpoint(eager=True)
-    fact = put("order_fact", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll))
-    put("order_fact_exact", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll, totals="exact"))
-    put("order_fact_left", order_plans.order_fact_of(t.orders, t.customers, item_roll, payment_roll, how="left"))
-    put("item_outliers", pricing.item_outliers(t.items))
-    known_roll = known_item_rollup(t.items, t.products).checkpoint(eager=True)
-    put("cart_patterns", customers.cart_patterns_of(t.orders, t.customers, known_roll, payment_roll))
-    put("customer_cart_averages", customers.customer_cart_averages_of(t.orders, t.customers, item_roll))
-    put("order_baskets", baskets.order_baskets_of(t.orders, t.customers, known_roll, payment_roll))
-    put("freight_share", baskets.freight_share_of(item_roll))
-    put("category_revenue", pricing.category_revenue(t.items, t.products, t.orders))
-    put("product_price_distribution", pricing.product_price_distribution(t.items))
-    put("orders_by_hour", order_plans.orders_by_hour(fact))
-    put("delay_by_status", order_plans.delay_by_status(fact))
-    put("monthly_sales", order_plans.monthly_sales(fact))
-    put("repeat_customers", customers.repeat_customers_of(t.orders, t.customers, payment_roll))
-    put("basket_size_distribution", baskets.basket_size_distribution_of(item_roll))
-    put("basket_size_summary", baskets.basket_size_summary_of(item_roll))
-    rows = [(name, out[name].count()) for name in MARTS]
-    register_views(spark, gold, MARTS)
-    return spark.createDataFrame(rows, "mart string, row_count bigint")
+    made = marts.build(t or read_tables(spark, tables_dir), lambda name, df: publish_and_read(df, gold, name), names)
+    register_views(spark, gold, list(made))
+    return spark.createDataFrame([(name, df.count()) for name, df in made.items()], "mart string, row_count bigint")
 
 
 def run_marts_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Column-type migration: audit, snapshot, retype, write a copy, read it back and compare.
 
-A table is never altered in place.  The retyped copy goes to a new
-location, is read back, and its before/after snapshots are compared; only a
-copy whose audit found no value that cannot be represented is written.
-Writing overwrites the target folder, so a rerun after a stop replaces any
-partial copy.
+A table is never altered in place.  The retyped copy goes to a new version, is
+read back, and its before/after snapshots and a fingerprint of all rows are
+compared; only a copy whose audit found no value that cannot be represented is
+written, and only one that equals the source becomes current.  A run that
+stops half way, or whose copy differs, leaves the last good copy in place.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from basketry.operators.publish import commit, write_version
+
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 DOUBLE_EXACT = 2 ** 53  # integers of larger magnitude may have no exact double
 
@@ -34,7 +36,7 @@ def cast_audit(df: DataFrame, targets: dict[str, str], table_name: str = "") ->
     for i, (col, target) in enumerate(targets.items()):
         c = F.col(col)
         current = df.schema[col].dataType
-        fail, lossy = _fail_and_lossy(c, current, target)
+        fail, lossy = fail_and_lossy(c, current, target)
         aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_if(fail).alias(f"f{i}"),
                  F.count_if(lossy).alias(f"l{i}")]
         rows.append(F.struct(F.lit(table_name).alias("table_name"), F.lit(col).alias("column_name"),
@@ -46,7 +48,8 @@ def cast_audit(df: DataFrame, targets: dict[str, str], table_name: str = "") ->
     return _stack(counts, rows)
 
 
-def _fail_and_lossy(c: F.Column, current: T.DataType, target: str) -> tuple[F.Column, F.Column]:
+def fail_and_lossy(c: F.Column, current: T.DataType, target: str) -> tuple[F.Column, F.Column]:
+    """Whether a value lies outside the target type, and whether it would change in it."""
     integral = isinstance(current, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     if target == "int":
         if integral:
@@ -77,20 +80,29 @@ def _fail_and_lossy(c: F.Column, current: T.DataType, target: str) -> tuple[F.Co
     return fail & c.isNotNull(), lossy & c.isNotNull()
 
 
+def retyped(df: DataFrame, column: str, target: str, safely: bool = False) -> F.Column:
+    """A column in its target type; fractions round to the nearest integer first.
+
+    Overflow raises (ANSI casts) instead of wrapping, so an unaudited value can
+    never be silently corrupted; ``safely`` gives NULL instead.
+    """
+    c = F.col(column)
+    if target in ("int", "bigint", "long", "smallint") and isinstance(df.schema[column].dataType, T.FractionalType):
+        c = F.rint(c)
+    return c.try_cast(target) if safely else c.cast(target)
+
+
 def retype_columns(df: DataFrame, targets: dict[str, str]) -> DataFrame:
-    """Cast columns to their target types; doubles round to the nearest integer first.
+    """Cast columns to their target types."""
+    return df.withColumns({column: retyped(df, column, target) for column, target in targets.items()})
 
-    Overflow raises (ANSI casts) instead of wrapping, so an unaudited value
-    can never be silently corrupted.
+
+def row_fingerprint(columns: list[F.Column]) -> F.Column:
+    """Aggregate over whole rows that doesn't depend on their order: the sum of a hash of each.
+
+    Unlike sums and counts of columns, it changes when two rows swap a value.
     """
-    out = {}
-    for col, target in targets.items():
-        c = F.col(col)
-        if target in ("int", "bigint", "long", "smallint") and isinstance(
-                df.schema[col].dataType, (T.DoubleType, T.FloatType, T.DecimalType)):
-            c = F.rint(c)
-        out[col] = c.cast(target)
-    return df.withColumns(out)
+    return F.sum(F.xxhash64(*(x for c in columns for x in (c, c.isNull()))).cast("decimal(38,0)"))
 
 
 def column_snapshot(df: DataFrame, columns: list[str], table_name: str = "") -> DataFrame:
@@ -150,25 +162,34 @@ def snapshot_diff(before: DataFrame, after: DataFrame | None, rel_tolerance: flo
     return joined.withColumn("passed", passed)
 
 
-def migrate_table(spark: SparkSession, df: DataFrame, target_path: str, targets: dict[str, str],
-                  snapshot_columns: list[str], table_name: str = "", rel_tolerance: float = 1e-9) -> DataFrame:
-    """Audit, snapshot, write a retyped copy to ``target_path``, read it back and compare.
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether both hold the same rows, as often, in any order (by fingerprint)."""
+    one, other = (df.agg(F.count("*"), row_fingerprint([F.col(c) for c in a.columns])).first() for df in (a, b))
+    return one == other
+
+
+def migrate_table(spark: SparkSession, df: DataFrame, root: str, targets: dict[str, str],
+                  snapshot_columns: list[str], table_name: str, rel_tolerance: float = 1e-9) -> DataFrame:
+    """Audit, snapshot, write a retyped copy below ``root``, read it back, compare and publish it.
 
     Returns one row per snapshot column: types before and after, the
-    before/after figures, ``passed`` per column and ``migrated`` (copy written
-    and every column passed).  Nothing is written when the audit finds a
-    failing value; the source is never changed.
+    before/after figures, ``passed`` per column and ``migrated`` (copy written,
+    every column passed and all rows equal).  Nothing is written when the audit
+    finds a failing value; the source is never changed.
     """
     audit = cast_audit(df, targets, table_name)
     failing = audit.agg(F.sum("n_fail").alias("f")).first()["f"] or 0
     before = column_snapshot(df, snapshot_columns, table_name)
     before_rows = spark.createDataFrame(before.collect(), before.schema)
     type_before = {c: df.schema[c].dataType.simpleString() for c in snapshot_columns}
+    path, equal = None, False
     if failing:
         after_rows, type_after = None, {c: None for c in snapshot_columns}
     else:
-        retype_columns(df, targets).write.mode("overwrite").parquet(target_path)
-        copy = spark.read.parquet(target_path)
+        wanted = retype_columns(df, targets)
+        path = write_version(wanted, root, table_name)
+        copy = spark.read.parquet(path)
+        equal = same_rows(wanted, copy)
         after = column_snapshot(copy, snapshot_columns, table_name)
         after_rows = spark.createDataFrame(after.collect(), after.schema)
         type_after = {c: copy.schema[c].dataType.simpleString() for c in snapshot_columns}
@@ -177,7 +198,9 @@ def migrate_table(spark: SparkSession, df: DataFrame, target_path: str, targets:
                                   "column_name string, type_before string, type_after string")
     report = types.join(diff, "column_name")
     all_passed = report.agg(F.min(F.col("passed").cast("int")).alias("p")).first()["p"]
-    migrated = bool(not failing and all_passed == 1)
+    migrated = bool(equal and all_passed == 1)
+    if migrated:
+        commit(spark, root, {table_name: path})
     order = {c: i for i, c in enumerate(snapshot_columns)}
     ordering = reduce(lambda acc, kv: acc.when(F.col("column_name") == kv[0], kv[1]),
                       list(order.items())[1:], F.when(F.col("column_name") == snapshot_columns[0], 0))

@@ -3,13 +3,14 @@
 A published table is a folder of immutable versions plus a commit log:
 
     <root>/<name>/v=<version>/   one complete Parquet copy per run
-    <root>/_commits/              one small Parquet file per successful publish
+    <root>/_commits/              one small Parquet file per publish or withdrawal
 
 A version becomes visible only after its data is fully written, by appending
 its commit record.  A run that fails half way leaves an uncommitted folder
 that readers never see, so the previous version stays readable; a rerun
-writes a fresh version and replaces the table whole.  No file is ever
-rewritten in place, which keeps this safe on object stores.
+writes a fresh version and replaces the table whole.  A withdrawn table has a
+last record without a path: nobody finds it until it is published again.  No
+file is ever rewritten in place, which keeps this safe on object stores.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import types as T
 _COMMIT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType(), False),
     T.StructField("version", T.StringType(), False),
-    T.StructField("path", T.StringType(), False),
+    T.StructField("path", T.StringType(), True),
     T.StructField("row_count", T.LongType(), True),
 ])
 
@@ -34,28 +35,39 @@ def _new_version() -> str:
     return f"{time.time_ns() // 1000:017d}-{uuid.uuid4().hex[:12]}"
 
 
+def write_version(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as a new version of table ``name`` that nobody sees yet; returns its path."""
+    path = f"{root.rstrip('/')}/{name}/v={_new_version()}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def commit(spark: SparkSession, root: str, paths: dict[str, str | None], row_count: int | None = None) -> None:
+    """Make written versions the current ones of their tables, all at once; a path of None withdraws the table."""
+    version = _new_version()
+    records = spark.createDataFrame([(name, version, path, row_count) for name, path in paths.items()], _COMMIT_SCHEMA)
+    records.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits")
+
+
 def publish(df: DataFrame, root: str, name: str, row_count: int | None = None) -> str:
     """Write ``df`` as a new version of table ``name`` and commit it; returns its path.
 
     ``row_count``, when the caller knows it, is kept in the commit record.
     """
-    spark = df.sparkSession
-    path = f"{root.rstrip('/')}/{name}/v={_new_version()}"
-    df.write.mode("errorifexists").parquet(path)
-    commit = spark.createDataFrame([(name, path.rsplit("=", 1)[1], path, row_count)], _COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits")
+    path = write_version(df, root, name)
+    commit(df.sparkSession, root, {name: path}, row_count)
     return path
 
 
 def published_paths(spark: SparkSession, root: str, names: list[str]) -> dict[str, str]:
-    """Paths of the latest committed versions of ``names`` (one read of the commit log)."""
+    """Paths of the current versions of ``names`` (one read of the commit log); withdrawn tables have none."""
     try:
         commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
     except AnalysisException:  # nothing committed yet
         return {}
     latest = (commits.where(F.col("table_name").isin(names)).groupBy("table_name")
               .agg(F.max(F.struct("version", "path")).alias("v")).select("table_name", "v.path"))
-    return {row["table_name"]: row["path"] for row in latest.collect()}
+    return {row["table_name"]: row["path"] for row in latest.collect() if row["path"] is not None}
 
 
 def published_path(spark: SparkSession, root: str, name: str) -> str | None:
@@ -89,7 +101,14 @@ def register_views(spark: SparkSession, root: str, names: list[str]) -> list[str
     return [name for name in names if name in paths]
 
 
-def withdraw_views(spark: SparkSession, names: list[str]) -> None:
-    """Drop the temporary views ``names`` (missing ones are ignored)."""
+def withdraw(spark: SparkSession, root: str, names: list[str]) -> dict[str, str]:
+    """Take published tables and their views back; returns the paths of those that were published.
+
+    The files stay, so ``commit`` with these paths undoes it.
+    """
+    paths = published_paths(spark, root, names)
+    if paths:
+        commit(spark, root, dict.fromkeys(paths))
     for name in names:
         spark.catalog.dropTempView(name)
+    return paths

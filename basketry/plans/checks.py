@@ -131,7 +131,7 @@ def column_snapshot(t: OrderTables) -> DataFrame:
     return _union([snapshot_columns(tables[name], cols, name) for name, cols in SNAPSHOT_COLUMNS.items()])
 
 
-def migrate(spark: SparkSession, t: OrderTables, table: str, target_path: str) -> DataFrame:
-    """Verified type migration of one table (items, payments or products) into ``target_path``."""
-    return migrate_table(spark, by_name(t)[table], target_path, MIGRATION_TARGETS[table],
+def migrate(spark: SparkSession, t: OrderTables, table: str, root: str) -> DataFrame:
+    """Verified type migration of one table (items, payments or products), published below ``root``."""
+    return migrate_table(spark, by_name(t)[table], root, MIGRATION_TARGETS[table],
                          SNAPSHOT_COLUMNS[table], table)

@@ -15,6 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from basketry.operators.type_policy import TypePolicy
+
 _S = T.StringType()
 _TS = T.TimestampNTZType()
 _L = T.LongType()
@@ -64,6 +66,13 @@ MIGRATION_TARGETS: dict[str, dict[str, str]] = {
         "product_height_cm": "int", "product_width_cm": "int"},
 }
 
+# The project's rule for the types of all tables: what is measured is a double, what is counted an integer.
+TYPE_POLICY = TypePolicy(
+    measures=["price", "freight_value", "payment_value", "order_item_id", "product_weight_g",
+              "product_length_cm", "product_height_cm", "product_width_cm"],
+    counts=["payment_sequential", "payment_installments", "product_name_length", "product_description_length"],
+    categories=["status_pedido", "payment_type", "product_category_name", "customer_city", "customer_state",
+                "customer_zip_code_prefix"])
 
 TYPE_BY_NAME: dict[str, T.DataType] = {
     "string": _S, "bigint": _L, "int": _I, "smallint": T.ShortType(), "double": _D,

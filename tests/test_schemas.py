@@ -5,6 +5,10 @@ import pytest
 from basketry import jobs
 
 SCHEMAS = {
+    "type_policy_migration": (
+        "table_name string, column_name string, role string, type_before string, type_after string, n_fail bigint, "
+        "rows_before bigint, rows_after bigint, nulls_before bigint, nulls_after bigint, migrated boolean"
+    ),
     "key_repair": "relation string, child_key string, parent_key string, cause string, n_rows bigint",
     "product_affinity": (
         "produto_a string, produto_b string, pedidos_juntos bigint, pedidos_a bigint, pedidos_b bigint, lift double"
