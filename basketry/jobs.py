@@ -334,11 +334,9 @@ def run_segment_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_review_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the review rows into the current-review table (latest version per review and order)."""
-    gold = gold_root(spark, tables_dir)
-    incoming = read_tables(spark, tables_dir).reviews
-    current_path = published_path(spark, gold, "current_reviews")
-    merged = incoming if current_path is None else incoming.unionByName(spark.read.parquet(current_path))
-    return publish_and_read(reviews.latest_versions(merged), gold, "current_reviews")
+    table = reviews.reviews_table(spark, f"{gold_root(spark, tables_dir)}/current")
+    table.merge(read_tables(spark, tables_dir).reviews, reviews.latest_versions, table.next_version())
+    return table.read()
 
 
 def run_review_delay_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -553,16 +551,15 @@ def _fact_sources(tables_dir: str) -> dict[str, str]:
 def run_order_fact_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact sales fact maintained from four streams; returns the current fact."""
     root = _stream_root(spark, tables_dir, "order_fact_stream")
-    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="exact"))
+    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root))
     return stream_jobs.current_fact(spark, root)
 
 
 def run_monthly_sales_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly report maintained from four streams; returns the current report."""
-    root = _stream_root(spark, tables_dir, "monthly_sales_stream")
-    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, totals="fan_out",
-                                              with_monthly=True))
-    return stream_jobs.current_monthly_sales(spark, root)
+    """Monthly report maintained from four streams and published with each batch; returns the current report."""
+    root, gold = _stream_root(spark, tables_dir, "monthly_sales_stream"), gold_root(spark, tables_dir)
+    _run_to_end(stream_jobs.order_fact_stream(spark, _fact_sources(tables_dir), root, publish_to=gold))
+    return stream_jobs.current_monthly_sales(spark, gold)
 
 
 def main(argv: list[str] | None = None) -> None:

@@ -28,6 +28,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("version", T.StringType(), False),
     T.StructField("path", T.StringType(), True),
     T.StructField("row_count", T.LongType(), True),
+    T.StructField("origin", T.StringType(), True),
 ])
 
 
@@ -42,10 +43,11 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     return path
 
 
-def commit(spark: SparkSession, root: str, paths: dict[str, str | None], row_count: int | None = None) -> None:
+def commit(spark: SparkSession, root: str, paths: dict[str, str | None], row_count: int | None = None,
+           origin: str | None = None) -> None:
     """Make written versions the current ones of their tables, all at once; a path of None withdraws the table."""
     version = _new_version()
-    records = spark.createDataFrame([(name, version, path, row_count) for name, path in paths.items()], _COMMIT_SCHEMA)
+    records = spark.createDataFrame([(name, version, path, row_count, origin) for name, path in paths.items()], _COMMIT_SCHEMA)
     records.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_commits")
 
 
@@ -59,11 +61,29 @@ def publish(df: DataFrame, root: str, name: str, row_count: int | None = None) -
     return path
 
 
+def publish_once(df: DataFrame, root: str, name: str, origin: str) -> str:
+    """``publish`` unless the work named ``origin`` (a stream's batch, say) has already published the table."""
+    spark = df.sparkSession
+    done = _commits(spark, root)
+    if done is not None and (found := done.where((F.col("table_name") == name) & (F.col("origin") == origin)).first()):
+        return found["path"]
+    path = write_version(df, root, name)
+    commit(spark, root, {name: path}, origin=origin)
+    return path
+
+
+def _commits(spark: SparkSession, root: str) -> DataFrame | None:
+    """The commit log, or None before the first commit."""
+    try:
+        return spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
+    except AnalysisException:
+        return None
+
+
 def published_paths(spark: SparkSession, root: str, names: list[str]) -> dict[str, str]:
     """Paths of the current versions of ``names`` (one read of the commit log); withdrawn tables have none."""
-    try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).parquet(f"{root.rstrip('/')}/_commits")
-    except AnalysisException:  # nothing committed yet
+    commits = _commits(spark, root)
+    if commits is None:
         return {}
     latest = (commits.where(F.col("table_name").isin(names)).groupBy("table_name")
               .agg(F.max(F.struct("version", "path")).alias("v")).select("table_name", "v.path"))

@@ -10,7 +10,7 @@ reuse that partitioning instead of shuffling again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions import cents, joined_distinct, sum_cents
@@ -34,12 +34,12 @@ def item_rollup(items: DataFrame) -> DataFrame:
     )
 
 
-def payment_rollup(payments: DataFrame) -> DataFrame:
+def payment_rollup(payments: DataFrame, *more: Column) -> DataFrame:
     """One row per ``order_id`` of the payments.
 
     ``payment_rows`` all rows, ``paid_cents`` exact sum of ``payment_value``,
     ``paid_count`` its non-NULL values, ``payment_types`` sorted distinct
-    types joined by ', ' (NULL if none), ``max_installments``.
+    types joined by ', ' (NULL if none), ``max_installments``, and any ``more``.
     """
     return payments.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("payment_rows"),
@@ -47,6 +47,7 @@ def payment_rollup(payments: DataFrame) -> DataFrame:
         F.count("payment_value").alias("paid_count"),
         joined_distinct("payment_type").alias("payment_types"),
         F.max("payment_installments").alias("max_installments"),
+        *more,
     )
 
 

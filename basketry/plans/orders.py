@@ -58,6 +58,11 @@ def order_fact_of(orders: DataFrame, customers: DataFrame, item_roll: DataFrame,
               .join(item_roll, "order_id", how)
               .join(payment_roll, "order_id", how)
               .join(customers.select(*customer_cols), "customer_id", how))
+    return fact_columns(joined, totals)
+
+
+def fact_columns(joined: DataFrame, totals: str) -> DataFrame:
+    """The fact's columns from one row per order with its header, customer and rollups."""
     if totals == "fan_out":
         p_mult = F.coalesce(F.col("payment_rows"), F.lit(1))
         n_mult = F.coalesce(F.col("item_rows"), F.lit(1))
@@ -94,14 +99,14 @@ def delivery_outcome(fact: DataFrame) -> DataFrame:
         .otherwise(NO_DELIVERY))
 
 
-def monthly_sales(fact: DataFrame) -> DataFrame:
-    """Orders and estimated product revenue per purchase month, in month order.
+def monthly_sales(fact: DataFrame, *by: str) -> DataFrame:
+    """Orders and estimated product revenue per purchase month (within each ``by``), in month order.
 
     Revenue sums the fact's ``faturamento_produtos``, so it keeps whatever
     multiplier the fact carries.  The fact has one row per order, so counting
     its rows counts distinct orders.
     """
-    return (fact.groupBy(month_of("data_compra").alias("ano_mes"))
+    return (fact.groupBy(*by, month_of("data_compra").alias("ano_mes"))
             .agg(F.count("id_pedido").cast("int").alias("total_pedidos"),
                  from_cents(sum_cents("faturamento_produtos")).alias("faturamento_estimado"))
             .orderBy(F.asc_nulls_last("ano_mes")))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions import round_ratio
+from basketry.operators.keyed_table import KeyedTable
 from basketry.plans.orders import delivery_outcome
+from basketry.sources.tables import RAW_SCHEMAS
 
 REVIEW_KEY = ["review_id", "order_id"]
 REVIEW_VALUES = ["review_score", "review_comment_title", "review_comment_message",
@@ -29,6 +31,11 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
             .select(*REVIEW_KEY, *[F.col(f"_v.{c}").alias(c) for c in REVIEW_VALUES]))
 
 
+def reviews_table(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
+    """The current-review table below ``root``; merge rows into it with ``latest_versions``."""
+    return KeyedTable(spark, f"{root}/reviews", REVIEW_KEY, RAW_SCHEMAS["order_reviews"], buckets)
+
+
 def review_delay_impact(reviews: DataFrame, fact: DataFrame) -> DataFrame:
     """Review count, mean score and share of 1-2 scores per delivery outcome."""
     current = latest_versions(reviews).where(F.col("review_score").isNotNull()).select("order_id", "review_score")

@@ -3,8 +3,9 @@
 Each micro-batch writes only the rows it changed, into its own folder
 ``batch_id=<n>`` (overwritten if the batch is replayed).  Readers take, per
 key, the row from the highest batch.  Writing costs only the changed rows and
-reading is one partial aggregate, so neither grows with how often a key
-changes; ``compact`` folds the log into one batch when it gets long.
+reading is one partial aggregate over the log.  This suits tables with few
+keys, such as one row per day; larger ones are kept in buckets
+(``basketry.operators.keyed_table``).
 """
 
 from __future__ import annotations

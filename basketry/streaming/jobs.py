@@ -10,15 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.plans.orders import FACT_COLUMNS, monthly_sales, order_fact
-from basketry.plans.reviews import latest_versions
+from basketry.operators.publish import read_published
+from basketry.plans.reviews import latest_versions, reviews_table
 from basketry.sources.tables import RAW_SCHEMAS
+from basketry.streaming import sales
 from basketry.streaming.changelog import read_latest, write_changes
 
 
@@ -41,27 +40,23 @@ def _start(writer, checkpoint: str, available_now: bool, interval: str) -> Strea
 # --- current-state reviews --------------------------------------------------------
 
 def review_upsert_stream(spark: SparkSession, source: str, root: str, available_now: bool = True,
-                         interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
+                         interval: str = "1 minute", max_files: int | None = None, buckets: int = 64) -> StreamingQuery:
     """Keep the current-review table under ``root`` up to date from a stream of review rows.
 
-    Each micro-batch is reduced to its newest version per (review_id,
-    order_id) and logged; the table keeps the newest version over all
-    batches, so an older version arriving later never wins.
+    Each micro-batch is merged into the buckets of reviews that it touches;
+    the newest version of a review stays, so an older one arriving later never
+    wins.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        write_changes(latest_versions(batch), f"{root}/changes", batch_id)
+        reviews_table(batch.sparkSession, root, buckets).merge(batch, latest_versions, batch_id)
 
     stream = read_stream(spark, source, "order_reviews", max_files)
-    return _start(stream.writeStream.foreachBatch(merge), f"{root}/_checkpoint", available_now, interval)
+    return _start(stream.writeStream.foreachBatch(merge), f"{root}/_progress", available_now, interval)
 
 
 def current_reviews(spark: SparkSession, root: str) -> DataFrame:
     """The current-review table maintained by ``review_upsert_stream``."""
-    try:
-        log = spark.read.parquet(f"{root}/changes")
-    except AnalysisException:
-        return spark.createDataFrame([], RAW_SCHEMAS["order_reviews"])
-    return latest_versions(log.drop("batch_id"))
+    return reviews_table(spark, root).read()
 
 
 # --- landed payments without exact repeats ----------------------------------------
@@ -115,91 +110,41 @@ def daily_orders(spark: SparkSession, root: str) -> DataFrame:
 
 # --- incremental sales fact and monthly report ------------------------------------
 
-_TABLES = ["order_headers", "order_customers", "order_items", "order_payments"]
-
-
-def _wide_fields():
-    """All columns of the four tables once each (shared keys have the same type everywhere)."""
-    fields = {}
-    for t in _TABLES:
-        for f in RAW_SCHEMAS[t].fields:
-            fields.setdefault(f.name, f.dataType)
-    return fields
-
-
-def _landed_schema() -> T.StructType:
-    """Declared, because a batch without rows leaves no file to read it from."""
-    return T.StructType([*(T.StructField(n, t) for n, t in _wide_fields().items()), T.StructField("src", T.StringType())])
-
-
 def _tagged(stream: DataFrame, table: str) -> DataFrame:
-    """Rows of one table in the shared wide shape, tagged with their source table."""
-    cols = [F.lit(table).alias("src")]
-    for name, dtype in _wide_fields().items():
-        cols.append(F.col(name) if name in stream.columns else F.lit(None).cast(dtype).alias(name))
-    return stream.select(*cols)
+    """Rows of one table as one column of its own, so that four tables fit one stream."""
+    return stream.select(F.lit(table).alias("src"), F.struct(*stream.columns).alias(table))
 
 
-def _landed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Every landed row of ``table``; the log is partitioned by source, so only its files are read."""
-    log = spark.read.schema(_landed_schema()).parquet(f"{root}/landed")
-    return log.where(F.col("src") == table).select(*[f.name for f in RAW_SCHEMAS[table].fields])
-
-
-def order_fact_stream(spark: SparkSession, sources: dict[str, str], root: str, totals: str = "exact",
-                      available_now: bool = True, interval: str = "1 minute",
-                      max_files: int | None = None, with_monthly: bool = False) -> StreamingQuery:
+def order_fact_stream(spark: SparkSession, sources: dict[str, str], root: str, available_now: bool = True,
+                      interval: str = "1 minute", max_files: int | None = None, buckets: int = 64,
+                      publish_to: str | None = None) -> StreamingQuery:
     """Maintain the order-level sales fact under ``root`` as the four tables arrive as streams.
 
-    Each micro-batch (1) lands its rows, (2) finds the orders it touches
-    (directly by ``order_id``, or through ``customer_id`` for customer
-    rows), (3) recomputes the fact for just those orders from everything
-    landed so far, and (4) logs the recomputed rows.  Recomputing from the
-    landed rows makes the result independent of arrival order and batching;
-    a replayed batch overwrites its own landing and change folders.  With
-    ``with_monthly``, the months of the touched orders are re-aggregated too.
+    Each micro-batch is merged into the orders that it touches (see
+    ``basketry.streaming.sales``), so the result doesn't depend on arrival
+    order or batching, and a replayed batch changes nothing.  ``buckets`` (fixed
+    at the first batch) should keep a bucket near 128 MB.  With ``publish_to``,
+    the monthly report is published there after each batch.
     """
-    streams = [_tagged(read_stream(spark, sources[t], t, max_files), t) for t in _TABLES]
-    union = reduce(DataFrame.unionByName, streams)
+    streams = [_tagged(read_stream(spark, sources[t], t, max_files), t) for t in sales.TABLES]
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("src").parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
-        arrived = spark.read.schema(_landed_schema()).parquet(f"{root}/landed/batch_id={int(batch_id):012d}")
-        direct = arrived.where(F.col("order_id").isNotNull() & (F.col("src") != "order_customers")).select("order_id")
-        via_customer = (_landed(spark, root, "order_headers").select("order_id", "customer_id")
-                        .join(arrived.where(F.col("src") == "order_customers").select("customer_id"),
-                              "customer_id", "left_semi").select("order_id"))
-        touched = direct.unionByName(via_customer).distinct()
-        headers = _landed(spark, root, "order_headers").join(touched, "order_id", "left_semi")
-        items = _landed(spark, root, "order_items").join(touched, "order_id", "left_semi")
-        payments = _landed(spark, root, "order_payments").join(touched, "order_id", "left_semi")
-        customers = _landed(spark, root, "order_customers").join(
-            headers.select("customer_id"), "customer_id", "left_semi")
-        fact = (order_fact(headers, customers, items, payments, totals=totals)
-                .withColumn("_month", F.date_format("data_compra", "yyyy-MM")))
-        written = write_changes(fact, f"{root}/fact_changes", batch_id)
-        if with_monthly:
-            months = written.select("_month").distinct()
-            current = read_latest(spark, f"{root}/fact_changes", ["id_pedido"], FACT_COLUMNS + ["_month"],
-                                  restrict=months)
-            write_changes(monthly_sales(current.drop("_month")), f"{root}/monthly_changes", batch_id)
-
-    writer = union.writeStream.foreachBatch(process)
-    return _start(writer, f"{root}/_checkpoint", available_now, interval)
+        batch = batch.persist()
+        try:
+            arrived = {t: batch.where(F.col("src") == t).select(f"{t}.*") for t in sales.TABLES}
+            sales.merge_arrivals(batch.sparkSession, root, arrived, batch_id, buckets, publish_to)
+        finally:
+            batch.unpersist()
 
+    return _start(union.writeStream.foreachBatch(process), f"{root}/_progress", available_now, interval)
 
-def current_fact(spark: SparkSession, root: str) -> DataFrame:
-    """The sales fact maintained by ``order_fact_stream``: latest row per order."""
-    latest = read_latest(spark, f"{root}/fact_changes", ["id_pedido"], FACT_COLUMNS)
-    if latest is None:
-        raise FileNotFoundError(f"no fact rows under {root}")
-    return latest.select(*FACT_COLUMNS)
 
+def current_fact(spark: SparkSession, root: str, totals: str = "exact") -> DataFrame:
+    """The sales fact maintained by ``order_fact_stream``."""
+    return sales.current_fact(spark, root, totals)
 
-def current_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly report maintained by ``order_fact_stream(..., with_monthly=True)``."""
-    latest = read_latest(spark, f"{root}/monthly_changes", ["ano_mes"],
-                         ["ano_mes", "total_pedidos", "faturamento_estimado"])
-    if latest is None:
-        raise FileNotFoundError(f"no monthly rows under {root}")
-    return latest.orderBy(F.asc_nulls_last("ano_mes"))
+
+def current_monthly_sales(spark: SparkSession, published: str) -> DataFrame:
+    """The monthly report last published below ``published``, in month order."""
+    return read_published(spark, published, "monthly_sales").orderBy(F.asc_nulls_last("ano_mes"))

@@ -4,9 +4,12 @@ import os
 
 from builders import customer, item, order, payment, table, ts
 
+from basketry.operators.keyed_table import KeyedTable
+from basketry.operators.publish import published_path, read_published
 from basketry.plans import orders as order_plans
 from basketry.plans.reviews import latest_versions
 from basketry.streaming import jobs as streams
+from basketry.streaming import sales
 
 
 def _land(df, folder, part):
@@ -72,17 +75,20 @@ def test_incremental_fact_and_months_match_batch(spark, scratch):
         {"order_items": [item("o1", 2, 5.0), item("o2", 1, 3.0), item("o2", 1, 3.0)],
          "order_payments": [payment("o1", 6.0, seq=2)]},
     ]
+    gold, reports = f"{scratch}/gold", []
     everything = {t: [] for t in src}
     for i, batch in enumerate(arrivals):
         for t, rows in batch.items():
             everything[t] += rows
             _land(table(spark, t, rows), src[t], i)
-        streams.order_fact_stream(spark, src, root, totals="fan_out", with_monthly=True).awaitTermination()
+        streams.order_fact_stream(spark, src, root, publish_to=gold).awaitTermination()
+        reports.append(published_path(spark, gold, "monthly_sales"))
     full = {t: table(spark, t, rows) for t, rows in everything.items()}
     batch_fact = order_plans.order_fact(full["order_headers"], full["order_customers"], full["order_items"],
                                         full["order_payments"], totals="fan_out")
-    assert _same(streams.current_fact(spark, root), batch_fact)
-    months = [tuple(r) for r in streams.current_monthly_sales(spark, root).collect()]
+    assert _same(streams.current_fact(spark, root, totals="fan_out"), batch_fact)
+    assert len(set(reports)) == len(arrivals)  # published anew with each batch
+    months = [tuple(r) for r in streams.current_monthly_sales(spark, gold).collect()]
     assert months == [tuple(r) for r in order_plans.monthly_sales(batch_fact).collect()]
     assert months == [("2018-01", 1, 30.0), ("2018-02", 1, 6.0)]
 
@@ -99,3 +105,35 @@ def test_file_without_rows_neither_stops_the_fact_nor_its_restart(spark, scratch
         _land(table(spark, t, rows), src[t], 1)
     streams.order_fact_stream(spark, src, root).awaitTermination()
     assert [r.id_pedido for r in streams.current_fact(spark, root).collect()] == ["o1"]
+
+
+def test_replayed_batch_counts_and_publishes_once(spark, scratch):
+    def batch(**tables):
+        return {t: table(spark, t, tables.get(t, [])) for t in sales.TABLES}
+
+    first = batch(order_headers=[order("o1")], order_customers=[customer("c-o1", "u1")], order_items=[item("o1", 1, 10.0)])
+    second = batch(order_items=[item("o1", 2, 5.0)], order_payments=[payment("o1", 4.0), payment("o1", 12.0, "boleto", seq=2)])
+    for n, rows in [(0, first), (1, second), (1, second)]:
+        sales.merge_arrivals(spark, scratch, rows, n, publish_to=scratch)
+        path = published_path(spark, scratch, "monthly_sales")
+        if n == 1:
+            assert (fact := sales.current_fact(spark, scratch).collect())[0].total_itens_comprados == 2 and len(fact) == 1
+            assert (fact[0].valor_efetivamente_pago, fact[0].formas_pagamento) == (16.0, "boleto, credit_card")
+            assert [tuple(r) for r in read_published(spark, scratch, "monthly_sales").collect()] == [("2018-01", 1, 30.0)]
+    sales.merge_arrivals(spark, scratch, second, 1, publish_to=scratch)
+    assert published_path(spark, scratch, "monthly_sales") == path
+
+
+def test_merge_reads_and_rewrites_only_touched_buckets(spark, scratch):
+    def greatest(rows):
+        return rows.groupBy("k").agg({"v": "max"}).toDF("k", "v")
+
+    KeyedTable(spark, scratch, ["k"], "k int, v int", 16).merge(spark.range(200).selectExpr("int(id) k", "1 v"), greatest, 0)
+    t = KeyedTable(spark, scratch, ["k"], "k int, v int", 3)  # the first count of buckets stays
+    assert t.buckets == 16 and t.next_version() == 1
+    before = {f.split("/rows/")[1] for f in t.read().inputFiles()}
+    _, touched = t.merge(spark.createDataFrame([(7, 5), (None, 2)], "k int, v int"), greatest, 1)
+    after = {f.split("/rows/")[1] for f in t.read().inputFiles()}
+    assert len(touched) <= 2 and len(before - after) <= 2
+    assert {f.split("bucket=")[1].split("/")[0] for f in t.read(touched, before=1).inputFiles()} <= {str(b) for b in touched}
+    assert t.read().count() == 201 and t.read().where("k = 7").first().v == 5 and t.read(before=1).where("v > 1").count() == 0
