@@ -7,10 +7,10 @@ distinct values, in one task:
 
 1. count rows per distinct value (a partial aggregate, so a value repeated a
    billion times is one row after the map side);
-2. split the distinct values into ranges at approximate quantiles;
-3. count rows per range (a few thousand numbers reach the driver);
-4. locate the ranges holding the wanted ranks and rank only inside them with
-   a running sum partitioned by range.
+2. while a range that holds a wanted rank has too many distinct values for one
+   task, split it at approximate quantiles, count rows per part (a few hundred
+   numbers reach the driver) and go on with the part that holds the rank;
+3. rank only inside the ranges found, with a running sum partitioned by range.
 
 The returned numbers are plain Python values that later steps embed in their
 plans as literals, so a retried task sees exactly the same fences.
@@ -19,14 +19,31 @@ plans as literals, so a retried task sees exactly the same fences.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct values one range should hold at most; one task sorts one range.
-_VALUES_PER_RANGE = 200_000
-_MAX_RANGES = 4096
+_VALUES_PER_RANGE = 200_000  # distinct values that one task sorts
+_PARTS = 512  # of a range that is split
+
+
+@dataclass(frozen=True)
+class _Range:
+    """Values of column ``m`` from ``low`` to below ``high``, with the ranks wanted in it.  NaN is the greatest value."""
+
+    m: int
+    low: float
+    high: float
+    start: int  # rank of its first row
+    values: int
+    ranks: tuple[int, ...]
+
+    def holds(self) -> Column:
+        v = F.col("v")
+        return (F.col("m") == self.m) & (v >= self.low) & (v < self.high if math.isfinite(self.high) else v <= self.high)
 
 
 def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -37,60 +54,45 @@ def _value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return stacked.groupBy("m", "v").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _ranged(counts: DataFrame, stats: dict[int, tuple[int, int]]) -> tuple[DataFrame, dict[int, list[tuple[int, int]]]]:
-    """Assign each distinct value a range ``r`` within its column; returns rows per range too."""
-    small = [m for m, (_, d) in stats.items() if d <= _VALUES_PER_RANGE]
-    large = [m for m in stats if m not in small]
-    parts = [counts.where(F.col("m").isin(small)).withColumn("r", F.lit(0))] if small else []
-    sizes: dict[int, list[tuple[int, int]]] = {m: [(0, stats[m][0])] for m in small}
-    for m in large:
-        ranges = min(_MAX_RANGES, math.ceil(stats[m][1] / _VALUES_PER_RANGE))
-        probs = [i / ranges for i in range(1, ranges)]
-        column = counts.where(F.col("m") == m)
-        cuts = column.agg(F.percentile_approx("v", probs, 10_000).alias("c")).first()["c"]
-        splits = [-math.inf] + sorted(set(float(x) for x in cuts)) + [math.inf]
-        part = (Bucketizer(splits=splits, inputCol="v", outputCol="r").transform(column)
-                .withColumn("r", F.col("r").cast("int")))
-        parts.append(part)
-        sizes[m] = sorted((row["r"], row["rows"]) for row in
-                          part.groupBy("r").agg(F.sum("n").alias("rows")).collect())
-    ranged = parts[0]
-    for part in parts[1:]:
-        ranged = ranged.unionByName(part)
-    return ranged, sizes
+def _split(counts: DataFrame, whole: _Range) -> list[_Range]:
+    """The parts of a range that hold its wanted ranks."""
+    inside = counts.where(whole.holds())
+    n = min(_PARTS, max(3, math.ceil(whole.values / _VALUES_PER_RANGE)))  # three always leave a smaller part
+    cuts = inside.agg(F.percentile_approx("v", [i / n for i in range(1, n)], 10_000).alias("c")).first()["c"]
+    cuts = sorted({float(c) for c in cuts if math.isfinite(c)})
+    parts = (Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="v", outputCol="part", handleInvalid="keep").transform(inside)
+             .groupBy("part").agg(F.sum("n").alias("rows"), F.count("*").alias("values")).orderBy("part").collect())
+    edges = [whole.low, *cuts, whole.high if math.isfinite(whole.high) else math.inf]
+    found, start = [], whole.start
+    for p in parts:
+        ranks = tuple(r for r in whole.ranks if start <= r < start + p["rows"])
+        if ranks:
+            i = int(p["part"])
+            low, high = (edges[i], edges[i + 1]) if i < len(edges) - 1 else (math.nan, math.nan)
+            found.append(_Range(whole.m, low, high, start, p["values"], ranks))
+        start += p["rows"]
+    return found
+
+
+def _pick(counts: DataFrame, ranges: list[_Range]) -> dict[tuple[int, int], float]:
+    """Values at the wanted ranks of ranges that one task each can sort."""
+    label = F.coalesce(*(F.when(r.holds(), i) for i, r in enumerate(ranges)))
+    running = Window.partitionBy("r").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (counts.withColumn("r", label).where(F.col("r").isNotNull()).withColumn("upto", F.sum("n").over(running))
+              .withColumn("from", F.col("upto") - F.col("n")))
+    wanted = [(i, r.m, rank, rank - r.start) for i, r in enumerate(ranges) for rank in r.ranks]
+    hit = reduce(lambda a, b: a | b, [(F.col("r") == i) & (F.col("from") <= at) & (F.col("upto") > at) for i, _, _, at in wanted])
+    rows = ranked.where(hit).select("r", "from", "upto", "v").collect()
+    return {(m, rank): row["v"] for i, m, rank, at in wanted for row in rows if row["r"] == i and row["from"] <= at < row["upto"]}
 
 
 def _order_statistics(counts: DataFrame, stats: dict[int, tuple[int, int]],
                       ranks: dict[int, list[int]]) -> dict[tuple[int, int], float]:
     """Values at the wanted 0-based ranks of each column: {(column index, rank): value}."""
-    ranged, sizes = _ranged(counts, stats)
-    wanted: dict[tuple[int, int], tuple[int, int]] = {}
-    for m, rank_list in ranks.items():
-        start = 0
-        for r, rows in sizes[m]:
-            for rank in rank_list:
-                if start <= rank < start + rows:
-                    wanted[(m, rank)] = (r, rank - start)
-            start += rows
-    if not wanted:
-        return {}
-    w = (Window.partitionBy("m", "r").orderBy("v")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    needed = F.lit(False)
-    for m, r in {(m, r) for (m, _), (r, _) in wanted.items()}:
-        needed = needed | ((F.col("m") == m) & (F.col("r") == r))
-    ranked = (ranged.where(needed).withColumn("upto", F.sum("n").over(w))
-              .withColumn("from", F.col("upto") - F.col("n")))
-    hit = F.lit(False)
-    for (m, _), (r, local) in wanted.items():
-        hit = hit | ((F.col("m") == m) & (F.col("r") == r) & (F.col("from") <= local) & (F.col("upto") > local))
-    found = ranked.where(hit).select("m", "r", "from", "upto", "v").collect()
-    result = {}
-    for (m, rank), (r, local) in wanted.items():
-        for row in found:
-            if row["m"] == m and row["r"] == r and row["from"] <= local < row["upto"]:
-                result[(m, rank)] = row["v"]
-    return result
+    ranges = [_Range(m, -math.inf, math.nan, 0, stats[m][1], tuple(r)) for m, r in ranks.items() if m in stats]
+    while any(r.values > _VALUES_PER_RANGE for r in ranges):
+        ranges = [part for r in ranges for part in (_split(counts, r) if r.values > _VALUES_PER_RANGE else [r])]
+    return _pick(counts, ranges) if ranges else {}
 
 
 def exact_percentiles_of(df: DataFrame, columns: list[str], probs: list[float]) -> dict[str, list[float | None]]:
@@ -98,7 +100,7 @@ def exact_percentiles_of(df: DataFrame, columns: list[str], probs: list[float])
 
     Returns ``{column: [value per p]}``, None where a column has no value.
     Two small jobs when every column has few distinct values, more for
-    columns with many (one per column to find range bounds and sizes).
+    columns with many.
     """
     counts = _value_counts(df, columns).persist()
     try:

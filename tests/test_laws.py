@@ -102,6 +102,22 @@ def test_exact_percentiles_across_many_ranges(spark, monkeypatch):
         assert exact_percentiles(df, "v", [p]) == [expected]
 
 
+def test_exact_percentiles_split_ranges_again_and_again(spark, monkeypatch):
+    """Few values per range and few parts per split, so that one split isn't enough; copies, infinities and NaN included."""
+    from basketry.functions import quantiles
+    monkeypatch.setattr(quantiles, "_VALUES_PER_RANGE", 5)
+    monkeypatch.setattr(quantiles, "_PARTS", 4)
+    split, rounds = quantiles._split, []
+    monkeypatch.setattr(quantiles, "_split", lambda counts, r: rounds.append(r.values) or split(counts, r))
+    values = [float(i * 7919 % 400) for i in range(1500)] + [-math.inf, math.inf] + [math.nan] * 3
+    df = spark.createDataFrame([(v,) for v in values], "v double").repartition(4)
+    ordered = sorted(values, key=lambda v: (v != v, v))
+    ranks = [0, 1, 700, 1500, 1501, 1502, 1504]
+    found = quantiles.order_statistics(df, "v", ranks)
+    assert [str(found[r]) for r in ranks] == [str(ordered[r]) for r in ranks]
+    assert len(set(rounds)) >= 3
+
+
 def _rank_window(values, p):
     n = len(values)
     lo = values[max(1, math.ceil((p - 0.001) * n)) - 1]
@@ -244,3 +260,10 @@ def test_seller_buyer_estimates_within_five_percent(spark, sf):
     for r in jobs.run_seller_buyers_approx(spark, sf).collect():
         items, buyers = exact[r.seller_id]
         assert r.itens == items and abs(r.clientes_aprox - buyers) <= 0.05 * buyers
+
+
+def test_an_emptied_segment_starts_again(spark, monkeypatch):
+    """The coarse search is made to return a center that nobody is near to."""
+    monkeypatch.setattr(segments, "_coarse_centers", lambda *_: [[0.0, 0.0, 0.0], [90.0, 90.0, 90.0], [91.0, 90.0, 90.0]])
+    seg, _, centers = segments.customer_segments(_planted(spark), k=3)
+    assert len(centers) == 3 and {r.segment for r in seg.select("segment").distinct().collect()} == {0, 1, 2}
