@@ -115,7 +115,7 @@ def key_mismatch_by_relation(relations: list[tuple[str, DataFrame, str, DataFram
     parents = parents.withColumn("pt", _normalise(F.col("pk"))).withColumn("pl", F.lower(F.col("pt")))
     unmatched = (children.join(parents, (children["rel"] == parents["rel"]) & (children["ck"] == parents["pk"]),
                                "left_anti")
-                 .withColumn("t", _normalise(F.col("ck"))).withColumn("l", F.lower(F.col("t"))))
+                 .withColumn("t", _normalise(F.col("ck"))).withColumn("l", F.lower(F.col("t"))).checkpoint(eager=True))
     near = (unmatched.join(parents.select("rel", F.col("pl").alias("l"), "pt"), ["rel", "l"], "left")
             .groupBy("rel", "ck", "n", "t", "l")
             .agg(F.max(F.col("pt") == F.col("t")).alias("_ws"), F.max(F.col("pt").isNotNull()).alias("_case")))
@@ -153,22 +153,16 @@ def duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
     Whole rows are grouped first (NULLs equal each other), then the distinct
     rows are grouped by key, so no key's rows are ever gathered in one task.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     null_key = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in key])
-    per_key = (per_row.where(~null_key).groupBy(*key)
-               .agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants")))
-    rows = per_row.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("row_count"),
-                       F.count(F.lit(1)).alias("distinct_rows"),
-                       F.coalesce(F.sum(F.when(null_key, F.col("_n"))), F.lit(0)).alias("null_key_rows"))
-    keys = per_key.agg(F.count(F.lit(1)).alias("distinct_keys"),
-                       F.count_if(F.col("_rows") >= 2).alias("repeated_keys"),
-                       F.count_if(F.col("_variants") >= 2).alias("conflicting_keys"))
-    return _one_row_pair(rows, keys)
-
-
-def _one_row_pair(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Side by side columns of two one-row frames (joined on a constant key)."""
-    return a.withColumn("_one", F.lit(1)).join(b.withColumn("_one", F.lit(1)), "_one").drop("_one")
+    per_key = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+               .groupBy(*key).agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants")))
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum("_variants"), F.lit(0)).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(null_key, F.col("_rows"))), F.lit(0)).alias("null_key_rows"),
+        F.count_if(~null_key).alias("distinct_keys"),
+        F.count_if(~null_key & (F.col("_rows") >= 2)).alias("repeated_keys"),
+        F.count_if(~null_key & (F.col("_variants") >= 2)).alias("conflicting_keys"))
 
 
 # Spark type names reported by the audits.

@@ -15,8 +15,8 @@ REVIEW_VALUES = ["review_score", "review_comment_title", "review_comment_message
                  "review_creation_date", "review_answer_timestamp", "created_at", "updated_at"]
 
 
-def latest_versions(reviews: DataFrame) -> DataFrame:
-    """One row per (review_id, order_id): the version with the greatest ``updated_at``.
+def latest_versions(reviews: DataFrame, values: list[str] = REVIEW_VALUES) -> DataFrame:
+    """One row per (review_id, order_id): ``values`` of the version with the greatest ``updated_at``.
 
     NULL ``updated_at`` counts lowest; ties go to the greatest ``created_at``.
     Implemented as a ``max`` over a struct that starts with the ordering
@@ -26,9 +26,9 @@ def latest_versions(reviews: DataFrame) -> DataFrame:
     merging an older version late never changes the result.
     """
     newest = F.max(F.struct(F.col("updated_at").alias("_u"), F.col("created_at").alias("_c"),
-                            *[F.col(c) for c in REVIEW_VALUES]))
+                            *[F.col(c) for c in values]))
     return (reviews.groupBy(*REVIEW_KEY).agg(newest.alias("_v"))
-            .select(*REVIEW_KEY, *[F.col(f"_v.{c}").alias(c) for c in REVIEW_VALUES]))
+            .select(*REVIEW_KEY, *[F.col(f"_v.{c}").alias(c) for c in values]))
 
 
 def reviews_table(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTable:
@@ -38,7 +38,7 @@ def reviews_table(spark: SparkSession, root: str, buckets: int = 64) -> KeyedTab
 
 def review_delay_impact(reviews: DataFrame, fact: DataFrame) -> DataFrame:
     """Review count, mean score and share of 1-2 scores per delivery outcome."""
-    current = latest_versions(reviews).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
+    current = latest_versions(reviews, ["review_score"]).where(F.col("review_score").isNotNull()).select("order_id", "review_score")
     outcome = delivery_outcome(fact).select(F.col("id_pedido").alias("order_id"), "situacao_logistica")
     scored = current.join(outcome, "order_id")
     agg = scored.groupBy("situacao_logistica").agg(
@@ -58,7 +58,7 @@ def review_text_quality(reviews: DataFrame, fact: DataFrame) -> DataFrame:
     Current reviews are joined to the sales fact's orders, as in
     ``review_delay_impact``.
     """
-    current = latest_versions(reviews).select(
+    current = latest_versions(reviews, ["review_comment_message"]).select(
         "order_id", F.regexp_replace("review_comment_message", r"^\s+|\s+$", "").alias("_text"))
     outcome = delivery_outcome(fact).select(F.col("id_pedido").alias("order_id"), "situacao_logistica")
     written = F.col("_text").isNotNull() & (F.length("_text") > 0)

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from basketry.sources.tables import RAW_SCHEMAS, read_table
 
 # Identifiers are 32-character lower-case hexadecimal strings.
-KEY_PATTERN = r"^[0-9a-f]{32}$"
+KEY_PATTERN = r"^[0-9a-f]{32}\z"
 # Order statuses, payment types and state codes the cleaned layer accepts.
 ORDER_STATUSES = ["delivered", "shipped", "canceled", "unavailable", "invoiced", "processing", "created", "approved"]
 PAYMENT_TYPES = ["credit_card", "boleto", "voucher", "debit_card", "not_defined"]
-STATE_PATTERN = r"^[A-Z]{2}$"
+STATE_PATTERN = r"^[A-Z]{2}\z"
 INT_MAX = 2 ** 31 - 1
 
 
@@ -99,7 +99,7 @@ def classify(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     for name, ok in reversed(rules(table)):
         reason = F.when(~F.coalesce(ok, F.lit(False)), F.lit(name)).otherwise(reason)
     cols = df.columns
-    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_reason", reason)
+    copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_reason", reason).checkpoint(eager=True)
     accepted = copies.where(F.col("_reason").isNull()).select(*cols)
     broken = copies.where(F.col("_reason").isNotNull()).select(
         *cols, F.col("_reason").alias("motivo_rejeicao"), F.col("_copies").alias("n_linhas"))

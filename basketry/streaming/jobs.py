@@ -65,10 +65,13 @@ def payments_dedup_stream(spark: SparkSession, source: str, root: str, available
                           interval: str = "1 minute", max_files: int | None = None) -> StreamingQuery:
     """Append each distinct payment row once to the Parquet table ``root/table``.
 
-    Streaming deduplication keeps one state entry per distinct row in the
-    checkpointed state store (spread over the shuffle partitions); the file
-    sink's commit log makes the output exactly-once across restarts.
+    Streaming deduplication keeps one state entry per distinct row, on the
+    executors' disks instead of in their memory, and checkpointed (spread over
+    the shuffle partitions); the file sink's commit log makes the output
+    exactly-once across restarts.
     """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
+                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = read_stream(spark, source, "order_payments", max_files)
     cols = [f.name for f in RAW_SCHEMAS["order_payments"].fields]
     writer = stream.dropDuplicates(cols).writeStream.format("parquet").option("path", f"{root}/table")
