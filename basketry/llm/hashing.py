@@ -58,8 +58,8 @@ def as_text(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return pc.fill_null(column.cast(pa.large_string()), "")
 
 
-def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, their last two bytes as a number, and the offsets of each text's words.
+def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All words of ``texts`` in order: their hashes, starts and lengths in the bytes, each text's offset, and the bytes.
 
     Words are runs of bytes other than space, tab, line feed, vertical tab,
     form feed and carriage return; A-Z count as a-z.  ``texts`` comes from
@@ -68,7 +68,7 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     first, last = int(bounds[0]), int(bounds[-1])
     if first == last:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(texts) + 1, np.int64), np.empty(0, np.uint8)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[first:last]
     bounds = bounds - first
     word = ~_BLANK[data]
@@ -82,14 +82,17 @@ def words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LOWER[data] * _powers(_BASE, len(data))[:len(data)], out=sums[1:])
     found = mix((sums[ends + 1] - sums[starts]) * _powers(_INVERSE, len(data))[starts])
-    lower = (_LOWER - np.uint64(1)).astype(np.int64)
-    endings = lower[data[ends]] * 256 + np.where(ends > starts, lower[data[ends - 1]], 0)
-    return found, endings, np.searchsorted(starts, bounds).astype(np.int64)
+    return found, starts, ends + 1 - starts, np.searchsorted(starts, bounds).astype(np.int64), data
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z as a-z."""
+    return (_LOWER - np.uint64(1)).astype(np.uint8)[data]
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of ``texts`` in order, and the offsets at which each text's words begin."""
-    hashes, _, offsets = words(texts)
+    hashes, _, _, offsets, _ = words(texts)
     return hashes, offsets
 
 

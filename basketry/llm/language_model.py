@@ -1,14 +1,15 @@
 """Likelihood of whole texts under a gated recurrent language model.
 
-Words fall into classes by their ending.  The network reads the classes so far
-and gives the next word's class; the word within its class has the share that it
-has in the corpus, so the vocabulary is unbounded.  Words never seen in training
-get the share of words seen once.  The state is carried from window to window,
-so a text is scored to its end.
-
-Word counts and the network's few thousand weights come from all training texts.
-Tasks learn side by side, each from its own texts, and their weights are averaged
-after every pass.
+Words fall into classes by their ending, which factors the output: the network
+reads the classes so far and gives the next word's class, and a softmax over the
+logarithms of their counts gives the word within its class.  Words never seen in
+training share the chance of words seen once, each by how likely its spelling
+is, so the vocabulary is unbounded and random letters score low.  The state is
+carried from window to window, so a text is scored to its end.
+
+Word counts, spelling and the network's few thousand weights come from all
+training texts.  Tasks learn side by side, each from its own texts, and their
+weights are averaged.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.llm.hashing import as_text, mix, slices, words
+from basketry.llm.hashing import as_text, lower_case, mix, ragged, slices, words
 from basketry.llm.staging import staged
 
 CLASSES, HIDDEN, WINDOW = 64, 24, 32
-PARALLEL, PASSES = 256, 2
+PARALLEL, STEPS = 256, 128
+CONTEXTS = 16_384  # of a letter: the three before it, folded
 _END_HASH = np.uint64(0)
 _BLOCK_BYTES = 10_000_000
 
@@ -35,11 +37,45 @@ def word_classes(endings: np.ndarray) -> np.ndarray:
     return (mix(endings.astype(np.uint64) + np.uint64(1)) % np.uint64(CLASSES - 1)).astype(np.int64) + 1
 
 
-def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and class of every word, with one end token after each text, and the offsets of the texts."""
-    hashes, endings, offsets = words(texts)
-    return (np.insert(hashes, offsets[1:], _END_HASH), np.insert(word_classes(endings), offsets[1:], 0),
-            offsets + np.arange(len(offsets)))
+@dataclass
+class Tokens:
+    """Words of some texts with one end token after each text; ``offsets`` are those of the texts."""
+
+    hashes: np.ndarray
+    classes: np.ndarray
+    offsets: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    data: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        """Cut ``texts`` (from ``as_text``) into tokens."""
+        hashes, starts, lengths, offsets, data = words(texts)
+        data = lower_case(data)
+        last = starts + lengths - 1
+        endings = data[last].astype(np.int64) * 256 + np.where(lengths > 1, data[last - 1], 0)
+        after = offsets[1:]
+        return cls(np.insert(hashes, after, _END_HASH), np.insert(word_classes(endings), after, 0), offsets + np.arange(len(offsets)),
+                   np.insert(starts, after, 0), np.insert(lengths, after, 0), data)
+
+    def spelled(self, which: np.ndarray) -> bytes:
+        """The tokens ``which`` one after the other, each with a blank behind it."""
+        lengths = self.lengths[which]
+        out = np.full(int(lengths.sum()) + len(which), 0x20, np.uint8)
+        out[ragged(np.cumsum(lengths + 1) - lengths - 1, lengths)] = self.data[ragged(self.starts[which], lengths)]
+        return out.tobytes()
+
+
+def letters(spelled: bytes) -> np.ndarray:
+    """For each letter of spelled words, and each blank behind one, its place in a table of contexts and bytes."""
+    here = np.frombuffer(spelled, np.uint8).astype(np.int64)
+    context, before = np.zeros_like(here), here
+    for _ in range(3):
+        before = np.concatenate([[0x20], before[:-1]])
+        before = np.where(context % 256 == 0x20, 0x20, before)  # nothing from the word before
+        context = context * 256 + before
+    return (mix(context.view(np.uint64)) % np.uint64(CONTEXTS)).astype(np.int64) * 256 + here
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -56,11 +92,11 @@ class Network:
     bias: np.ndarray
 
     @classmethod
-    def new(cls, seed: int = 0) -> Network:
-        """Small random weights."""
+    def new(cls, counts: np.ndarray, seed: int = 0) -> Network:
+        """Small random weights, on top of how often each class occurs."""
         rng = np.random.default_rng(seed)
-        return cls(*(rng.normal(0, 0.2, s).astype(np.float32) for s in
-                     ((CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES), (CLASSES,))))
+        drawn = [rng.normal(0, 0.2, s).astype(np.float32) for s in ((CLASSES, 3 * HIDDEN), (HIDDEN, 3 * HIDDEN), (HIDDEN, CLASSES))]
+        return cls(*drawn, np.log((counts + 0.5) / (counts + 0.5).sum()).astype(np.float32))
 
     def step(self, h: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state after a token of class ``previous``, and what learning needs of the way there."""
@@ -70,17 +106,20 @@ class Network:
         n = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
         return n + z * (h - n), r, z, n, u[:, 2 * HIDDEN:]
 
-    def log_probabilities(self, h: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each next class's probability."""
-        scores = h @ self.output + self.bias
+    def probabilities(self, h: np.ndarray) -> np.ndarray:
+        """Each next class's probability."""
+        scores = h @ self.output
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=1, keepdims=True)
+        return scores
 
     def weights(self) -> list[np.ndarray]:
         """All arrays that learning changes."""
         return [self.inputs, self.state, self.output, self.bias]
 
-    def learn(self, lines: Iterable[np.ndarray], rate: float = 0.01) -> None:
+    def learn(self, lines: Iterable[np.ndarray], rate: float = 0.03) -> None:
         """Backpropagation truncated to windows; each of ``lines`` has one row of classes for each parallel text, filled up with -1."""
         weights = self.weights()
         means, squares, turn = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
@@ -95,7 +134,7 @@ class Network:
                     h, previous = after, target
                 before, after, seen = (np.concatenate([s[i] for s in steps]) for i in range(3))
                 target = targets.ravel()
-                error = np.exp(self.log_probabilities(after))
+                error = self.probabilities(after)
                 error[np.arange(len(target)), target] -= 1
                 error *= (target >= 0)[:, None] / np.float32((target >= 0).sum())
                 ahead = (error @ self.output.T).reshape(len(steps), -1, HIDDEN)
@@ -126,7 +165,7 @@ class Network:
         for t in range(int(sizes.max(initial=0))):
             active = int(np.searchsorted(-sizes, -t, "left"))  # the longest texts come first
             h, previous = self.step(h[:active], previous[:active])[0], classes[first[:active] + t]
-            total[:active] += self.log_probabilities(h)[np.arange(active), previous]
+            total[:active] += np.log(np.maximum(self.probabilities(h)[np.arange(active), previous], 1e-30))
         out = np.empty(len(order))
         out[order] = total / np.log(10)
         return out
@@ -137,17 +176,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = as_text(batch.column("text"))
         for a, b in slices(texts, _BLOCK_BYTES):
-            hashes, classes, offsets = tokens(texts.slice(a, b - a))
-            distinct, first, place = np.unique(hashes, return_index=True, return_inverse=True)
+            found = Tokens.of(texts.slice(a, b - a))
+            distinct, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
             known = ~np.asarray(batch.column("held_out").slice(a, b - a).to_numpy(zero_copy_only=False), bool)
-            counts = np.bincount(place, np.repeat(known, np.diff(offsets)), len(distinct))
+            counts = np.bincount(place, np.repeat(known, np.diff(found.offsets)), len(distinct))
             packed = pa.compress(place.astype("<i4").tobytes(), "zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x.to_pylist()], t) for x, t in ((batch.column("doc_id").slice(a, b - a), pa.list_(pa.int64())),
                                                            (batch.column("held_out").slice(a, b - a), pa.list_(pa.bool_())))]
-                + [pa.array([x], pa.binary()) for x in (np.diff(offsets).astype("<i8").tobytes(), packed, distinct.astype("<u8").tobytes(),
-                                                        classes[first].astype("u1").tobytes(), counts.astype("<i4").tobytes())],
-                names=["doc_ids", "held_out", "sizes", "places", "hashes", "classes", "counts"])
+                + [pa.array([x], pa.binary()) for x in (np.diff(found.offsets).astype("<i8").tobytes(), packed, distinct.astype("<u8").tobytes(),
+                                                        found.classes[first].astype("u1").tobytes(), counts.astype("<i4").tobytes(),
+                                                        found.spelled(first))],
+                names=["doc_ids", "held_out", "sizes", "places", "hashes", "classes", "counts", "spelled"])
 
 
 def _sequence(block: dict) -> tuple[np.ndarray, np.ndarray]:
@@ -160,19 +200,17 @@ def _streams(block: dict) -> np.ndarray:
     """Classes of all tokens of a block's training texts, in parallel rows of equal length."""
     sizes, places = _sequence(block)
     line = np.frombuffer(block["classes"], "u1")[places[np.repeat(~np.array(block["held_out"], bool), sizes)]].astype(np.int64)
-    rows = min(PARALLEL, max(1, len(line) // (4 * WINDOW)))
+    rows = min(PARALLEL, max(1, len(line) // (STEPS * WINDOW)))
     # Rows differ by one token at most, so only their last column can hold a filler.
     parts = np.array_split(line, rows)
     return np.stack([np.append(p, [-1] * (len(parts[0]) - len(p))) for p in parts]).astype(np.int64)
 
 
-def _fit(blocks: DataFrame) -> Network:
-    """Fit the network on every token of the training texts in ``blocks``."""
-    network = Network.new()
-    rows = blocks.select("held_out", "sizes", "places", "classes")
-    repeats = 1  # within a pass; small tables need more than one
+def _fit(blocks: DataFrame, counts: np.ndarray) -> Network:
+    """Fit the network on every token of the training texts in ``blocks``, starting from the counts of the classes."""
+    network = Network.new(counts)
 
-    def learn(batches: Iterator[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, seen = Network(*(w.copy() for w in network.weights())), 0
 
         def lines() -> Iterator[np.ndarray]:
@@ -181,34 +219,46 @@ def _fit(blocks: DataFrame) -> Network:
                 for i in range(len(batch)):
                     streams = _streams(batch.slice(i, 1).to_pylist()[0])
                     seen += int((streams >= 0).sum())
-                    for _ in range(repeats if streams.size else 0):
+                    if streams.size:
                         yield streams
 
-        own.learn(lines(), rate)
+        own.learn(lines())
         if seen:
             flat = np.concatenate([w.ravel() for w in own.weights()]).astype(float)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(flat * seen),
                                               pa.array(np.full(len(flat), seen))], names=["place", "total", "n"])
 
-    def size(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([int(np.frombuffer(s, "<i8").sum()) for s in batch.column("sizes").to_pylist()],
-                                                       pa.int64())], names=["n"])
-
-    tokens_in_all = blocks.select("sizes").mapInArrow(size, "n long").agg(F.sum("n")).first()[0] or 0
-    repeats = min(10, 1 + 500_000 // max(1, tokens_in_all))
-    for turn in range(PASSES):
-        rate = 0.01 / (1 + turn)
-        found = (rows.mapInArrow(lambda batches, rate=rate: learn(batches, rate), "place int, total double, n long")
-                 .groupBy("place").agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("place").collect())
-        if found:
-            flat, at = np.array([r["mean"] for r in found], np.float32), 0
-            for w in network.weights():
-                w[...] = flat[at:at + w.size].reshape(w.shape)
-                at += w.size
+    found = (blocks.select("held_out", "sizes", "places", "classes").mapInArrow(learn, "place int, total double, n long")
+             .groupBy("place").agg((F.sum("total") / F.sum("n")).alias("mean")).orderBy("place").collect())
+    if found:
+        flat, at = np.array([r["mean"] for r in found], np.float32), 0
+        for w in network.weights():
+            w[...] = flat[at:at + w.size].reshape(w.shape)
+            at += w.size
     return network
 
 
+def _spelling(blocks: DataFrame) -> np.ndarray:
+    """Log10 probability of each letter after those before it, in the distinct training words of all blocks."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(CONTEXTS * 256, np.int64)
+        for batch in batches:
+            for spelled, counts in zip(batch.column("spelled").to_pylist(), batch.column("counts").to_pylist()):
+                places, known = letters(spelled), np.frombuffer(counts, "<i4") > 0
+                word = np.cumsum(places % 256 == 0x20) - (places % 256 == 0x20)
+                seen += np.bincount(places[known[word]], minlength=len(seen))
+        at = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(seen[at])], names=["place", "n"])
+
+    rows = (blocks.select("spelled", "counts").mapInArrow(count, "place int, n long").groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    table = np.zeros(CONTEXTS * 256)
+    table[np.asarray(rows["place"])] = np.asarray(rows["n"])
+    table = table.reshape(CONTEXTS, 256)
+    alone = (table.sum(axis=0) + 0.02) / (table.sum() + 0.02 * 256)
+    kinds = (table > 0).sum(axis=1, keepdims=True) + 1  # the more letters follow a context, the likelier is another one
+    return np.log10((table + kinds * alone) / (table.sum(axis=1, keepdims=True) + kinds)).astype(np.float32).ravel()
+
+
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct words of each block as rows."""
     for batch in batches:
@@ -231,9 +281,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     blocks = staged(docs.mapInArrow(_blocks, "doc_ids array<long>, held_out array<boolean>, sizes binary, places binary, "
-                                             "hashes binary, classes binary, counts binary")
+                                             "hashes binary, classes binary, counts binary, spelled binary")
                     .withColumn("block", F.monotonically_increasing_id()), "blocks")
-    network = _fit(blocks)
     listed = (blocks.select("block", "hashes", "classes", "counts")
               .mapInArrow(_listed, "block long, place int, hash long, class int, n int"))
     vocabulary = staged(listed.where("n > 0").groupBy("hash").agg(F.sum("n").alias("c"), F.first("class").alias("class")), "vocabulary")
@@ -241,15 +290,20 @@ def score_documents(docs: DataFrame) -> DataFrame:
     for r in vocabulary.groupBy("class").agg(F.sum("c"), F.count("*"), F.count_if(F.col("c") == 1)).collect():
         shares[:, r[0]] = r[1:]
     n, v = int(shares[0].sum()), int(shares[1].sum())
-    unseen = (shares[2] + 0.5) / (shares[0] + 1)
+    unseen = np.minimum((shares[2] + 0.5) / (shares[0] + 1), 0.99)
+    kinds = np.log10((shares[1] + 0.5) / (shares[1] + 0.5).sum())  # a class's share of all spellings
+    network, spelling = _fit(blocks, shares[0]), _spelling(blocks)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
         c = np.zeros(len(row["classes"]))
         c[np.asarray(right["place"])] = np.asarray(right["c"])
         of = np.frombuffer(row["classes"], "u1").astype(np.int64)
-        within = np.where(c > 0, np.log10(np.maximum(c, 1) / np.maximum(shares[0][of], 1) * (1 - np.minimum(unseen[of], 0.99))),
-                          np.log10(np.minimum(unseen[of], 0.99)))
+        letter = letters(row["spelled"])
+        word = np.flatnonzero(letter % 256 == 0x20)
+        spelled = np.add.reduceat(spelling[letter], np.concatenate([[0], word[:-1] + 1])) if len(word) else np.empty(0)
+        within = np.where(c > 0, np.log10(np.maximum(c, 1) / np.maximum(shares[0][of], 1) * (1 - unseen[of])),
+                          np.log10(unseen[of]) + np.where(of > 0, np.minimum(spelled - kinds[of], 0), 0))
         base = np.log10((c + 0.1) / (n + 0.1 * (v + 1)))
         sizes, places = _sequence(row)
         offsets = np.concatenate([[0], np.cumsum(sizes)])
