@@ -29,7 +29,7 @@ CLASSES, HIDDEN, WINDOW = 64, 24, 32
 PARALLEL, STEPS = 256, 128
 CONTEXTS = 16_384  # of a letter: the three before it, folded
 _END_HASH = np.uint64(0)
-_BLOCK_BYTES = 10_000_000
+_BLOCK_BYTES = 6_000_000
 
 
 def word_classes(endings: np.ndarray) -> np.ndarray:
