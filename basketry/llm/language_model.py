@@ -29,7 +29,7 @@ CLASSES, HIDDEN, WINDOW = 64, 24, 32
 PARALLEL, STEPS = 256, 128
 CONTEXTS = 16_384  # of a letter: the three before it, folded
 _END_HASH = np.uint64(0)
-_BLOCK_BYTES = 6_000_000
+_BLOCK_BYTES = 12_000_000
 
 
 def word_classes(endings: np.ndarray) -> np.ndarray:
@@ -50,7 +50,16 @@ class Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> Tokens:
-        """Cut ``texts`` (from ``as_text``) into tokens."""
+        """Cut ``texts`` (from ``as_text``) into tokens, a few at a time."""
+        parts = [cls._cut(texts.slice(a, b - a)) for a, b in slices(texts)]
+        at = np.cumsum([[0, 0]] + [[len(p.hashes), len(p.data)] for p in parts], axis=0)
+        joined = (np.concatenate(x) for x in zip(*(
+            (p.hashes, p.classes, p.offsets[1:] + n, p.starts + size, p.lengths, p.data) for p, (n, size) in zip(parts, at))))
+        hashes, classes, offsets, *rest = joined
+        return cls(hashes, classes, np.concatenate([[0], offsets]), *rest)
+
+    @classmethod
+    def _cut(cls, texts: pa.Array) -> Tokens:
         hashes, starts, lengths, offsets, data = words(texts)
         data = lower_case(data)
         last = starts + lengths - 1
