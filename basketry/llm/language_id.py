@@ -84,11 +84,11 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
 
 def _fit(model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray, int]], l1: float, l2: float,
          alpha: float = 0.5, beta: float = 1.0, epochs: int = 3) -> None:
-    """Follow the regularised leader, one text at a time; every fifth text is left for the temperature."""
+    """Follow the regularised leader, one text at a time; every fifth text is left for the temperature, 1 if there is none."""
     z = np.zeros_like(model.weights)
     n = np.zeros_like(model.weights)
     order = np.random.default_rng(0)
-    training = [r for i, r in enumerate(rows) if i % 5 or len(rows) < 20]
+    training = [r for i, r in enumerate(rows) if i % 5 != 4]
     for _ in range(epochs):
         for i in order.permutation(len(training)):
             at, times, label = training[i]
@@ -102,7 +102,9 @@ def _fit(model: LanguageModel, rows: list[tuple[np.ndarray, np.ndarray, int]], l
             n[at] = old_n + g * g
             z[at] = old_z + g - (np.sqrt(n[at]) - np.sqrt(old_n)) / alpha * w
     model.weights[:] = np.where(abs(z) > l1, (np.sign(z) * l1 - z) / ((beta + np.sqrt(n)) / alpha + l2), 0)
-    apart = [r for i, r in enumerate(rows) if not i % 5] or rows
+    apart = rows[4::5]
+    if not apart:
+        return
     scores, labels = np.array([model.scores(a, t) for a, t, _ in apart]), np.array([y for *_, y in apart])
     model.temperature = min(np.geomspace(0.05, 5, 60), key=lambda t: -np.log(
         _softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean())

@@ -102,12 +102,12 @@ def _regression(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, most_rows: int = 5000,
-                       most_entries: int = 5000, exceptions: frozenset[str] = frozenset()) -> ToxicityModel:
+                       exceptions: frozenset[str] = frozenset()) -> ToxicityModel:
     """Learn lexicon, weights and regression from ``labels`` (doc_id, toxic) of rows where ``training`` holds.
 
-    About ``most_rows`` labelled documents of each class take part, and the
-    ``most_entries`` heaviest entries are kept.  An entry's weight is the
-    logarithm of how much more often toxic documents have it.  In the regression
+    About ``most_rows`` labelled documents of each class take part.  An
+    entry's weight is the logarithm of how much more often toxic documents have
+    it; all entries of some weight are kept.  In the regression
     each document counts for all that it stands for, so that the classes keep
     their true shares.
     """
@@ -131,11 +131,11 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Column, mos
     counts = counts.persist()
     rows = counts.where("entry = ''").collect()
     if not rows or not rows[0]["bad"]:
+        counts.unpersist()
         return ToxicityModel({}, exceptions)
     bad, good = rows[0]["bad"], rows[0]["good"]
     odds = F.log(((F.col("bad") + 0.1) / (bad + 0.2)) / ((F.col("good") + 0.1) / (good + 0.2)))
-    heavy = (counts.where("entry != ''").select("entry", odds.alias("weight"), (odds * F.sqrt("bad")).alias("worth"))
-             .where("weight > 1.5").orderBy(F.desc("worth"), "entry").limit(most_entries).collect())
+    heavy = counts.where("entry != ''").select("entry", odds.alias("weight")).where("weight > 1.5").collect()
     counts.unpersist()
     model = ToxicityModel({r["entry"]: r["weight"] for r in heavy}, exceptions)
 
