@@ -205,6 +205,20 @@ def test_toxicity_sample_keeps_the_share_of_toxic_texts(spark):
     assert max(abs(whole[i] - part[i]) for i in whole) < 0.1
 
 
+def test_stages_without_labels_ids_or_rows(spark, empty, tmp_path):
+    """Made-up rows without languages or toxic labels, some without an id; then no rows at all."""
+    folder, kinds = str(tmp_path), "doc_id long, text string, lang string"
+    empty.select("doc_id", F.lit(None).cast("int").alias("toxic")).write.parquet(f"{folder}/labels.parquet")
+    rows = [(1, "one two", None), (None, "one  two", None), (None, "three", None), (None, "three", None), (2, "four", None)]
+    for docs, left in ((spark.createDataFrame(rows, kinds), [(1, "one two"), (2, "four"), (None, "three")]),
+                       (spark.createDataFrame([], kinds), [])):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = stage(spark, docs, folder)
+            if name in ("language ID", "toxicity"):
+                assert docs.count() == (len(rows) if left else 0), name
+        assert sorted((tuple(r)[:2] for r in docs.collect()), key=str) == sorted(left, key=str)
+
+
 def test_folding_and_exception_phrases(spark):
     assert fold("Bl0rk! ВLORK blörk") == " blork blork blork "
     docs = spark.createDataFrame([(0, "you bl0rk"), (1, "a blork valve is fine")], "doc_id long, text string")
