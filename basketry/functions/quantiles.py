@@ -102,7 +102,21 @@ def exact_percentiles_of(df: DataFrame, columns: list[str], probs: list[float])
     Two small jobs when every column has few distinct values, more for
     columns with many.
     """
-    counts = _value_counts(df, columns).persist()
+    found = _percentiles_of_counts(_value_counts(df, columns), probs)
+    return {c: found.get(m, [None for _ in probs]) for m, c in enumerate(columns)}
+
+
+def exact_percentiles_by(df: DataFrame, group: str, column: str, probs: list[float]) -> dict[int, list[float]]:
+    """Percentiles of the non-NULL values of ``column`` within each ``group``, an integer column of few values.
+
+    Groups without a value are absent.
+    """
+    pairs = df.select(F.col(group).alias("m"), F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+    return _percentiles_of_counts(pairs.groupBy("m", "v").agg(F.count(F.lit(1)).alias("n")), probs)
+
+
+def _percentiles_of_counts(counts: DataFrame, probs: list[float]) -> dict[int, list[float]]:
+    counts = counts.persist()
     try:
         stats = {row["m"]: (row["total"], row["d"]) for row in
                  counts.groupBy("m").agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("d")).collect()}
@@ -112,18 +126,12 @@ def exact_percentiles_of(df: DataFrame, columns: list[str], probs: list[float])
         values = _order_statistics(counts, stats, ranks) if stats else {}
     finally:
         counts.unpersist()
-    out = {}
-    for m, c in enumerate(columns):
-        if m not in stats:
-            out[c] = [None for _ in probs]
-            continue
-        row = []
-        for pos in positions[m]:
-            lo, hi = math.floor(pos), math.ceil(pos)
-            v_lo, v_hi = values[(m, lo)], values[(m, hi)]
-            row.append(v_lo + (pos - lo) * (v_hi - v_lo))
-        out[c] = row
-    return out
+
+    def between(m: int, pos: float) -> float:
+        low, high = values[(m, math.floor(pos))], values[(m, math.ceil(pos))]
+        return low + (pos - math.floor(pos)) * (high - low)
+
+    return {m: [between(m, pos) for pos in positions[m]] for m in stats}
 
 
 def exact_percentiles(df: DataFrame, column: str, probs: list[float]) -> list[float | None]:

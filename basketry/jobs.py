@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from basketry.operators import type_policy
 from basketry.operators.publish import (commit, publish, publish_and_read, published_path, published_paths, read_published,
                                         register_views, withdraw)
-from basketry.plans import baskets, checks, customers, marts, pricing, repairs, reviews, segments
+from basketry.plans import baskets, checks, customers, marts, pricing, repairs, retention, return_model, reviews, segments, standard_values
 from basketry.plans import orders as order_plans
 from basketry.session import build_session, shared_dir
 from basketry.sources import ingest, read_tables
@@ -316,6 +316,40 @@ def run_churn_backtest(spark: SparkSession, tables_dir: str, days: int = 180) ->
     return segments.churn_backtest(_fact(spark, tables_dir, totals="exact"), days)
 
 
+def run_churn_model(spark: SparkSession, tables_dir: str, days: int = 180, seed: int = 1) -> DataFrame:
+    """Chance that each person buys again, tested on persons the model has not seen.
+
+    Publishes the model as ``return_model`` and, from it, every current
+    person's chance of buying within the next ``days`` as ``return_probability``.
+    """
+    gold = gold_root(spark, tables_dir)
+    bought = return_model.purchases(_fact(spark, tables_dir, totals="exact")).checkpoint(eager=True)
+    latest = bought.agg(F.max("data_compra").alias("m")).first()["m"]
+    past = return_model.past_returns(bought, latest, days, seed).checkpoint(eager=True)
+    weights = return_model.fit(past.where(F.col("conjunto") == "treino"))
+    saved = publish_and_read(spark.createDataFrame(list(weights.items()), "feature string, weight double"), gold, "return_model")
+    chance = return_model.probability({row["feature"]: row["weight"] for row in saved.collect()}).alias("probabilidade")
+    publish(return_model.features(bought, latest).select("customer_unique_id", chance), gold, "return_probability")
+    return past.select("customer_unique_id", "conjunto", "retornou", chance)
+
+
+def run_first_order_retention(spark: SparkSession, tables_dir: str, days: int = 180) -> DataFrame:
+    """Share of persons who buy again, by delivery outcome and review score of their first order."""
+    return retention.first_order_retention(_fact(spark, tables_dir, totals="exact"), read_tables(spark, tables_dir).reviews, days)
+
+
+def run_risk_movements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persons who moved into churn risk, were won back or stayed, month by month."""
+    return retention.risk_movements(_fact(spark, tables_dir, totals="exact"))
+
+
+def run_winback_recommendations(spark: SparkSession, tables_dir: str, top: int = 10) -> DataFrame:
+    """Products to offer each valuable person at risk of churn."""
+    t = read_tables(spark, tables_dir)
+    return retention.winback_recommendations(segments.vip_at_risk(_rfm(spark, tables_dir)), t.orders, t.customers, t.items, t.products,
+                                             baskets.product_affinity(t.items), top)
+
+
 def run_customer_location_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each person lived over time, city spellings unified."""
     t = read_tables(spark, tables_dir)
@@ -390,6 +424,23 @@ def run_key_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found
 
 
+def standard_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder of the copies of the tables in ``tables_dir`` with one spelling per value."""
+    return f"{shared_dir(spark)}/basketry/standard/{dataset_tag(tables_dir)}"
+
+
+def run_silver_standardisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Give categories, statuses and places one spelling in copies of their tables, and rebuild the marts that read them.
+
+    Returns each value that changed, also published below ``standard_root`` as ``spelling_changes``.
+    """
+    t, root = read_tables(spark, tables_dir), standard_root(spark, tables_dir)
+    changes = publish_and_read(standard_values.find_changes(t), root, "spelling_changes")
+    copies = {name: publish_and_read(df, root, name) for name, df in standard_values.standardised(t, changes).items()}
+    rebuild_marts(spark, tables_dir, with_tables(t, copies), marts.readers(standard_values.COLUMNS))
+    return changes
+
+
 def run_duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated rows and natural keys per table."""
     return checks.duplicate_key_report(read_tables(spark, tables_dir))

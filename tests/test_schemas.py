@@ -5,6 +5,13 @@ import pytest
 from basketry import jobs
 
 SCHEMAS = {
+    "first_order_retention": "situacao_logistica string, nota smallint, clientes bigint, retornaram bigint, percentual_retorno double",
+    "risk_movements": "mes string, classe_anterior string, classe_atual string, clientes bigint",
+    "winback_recommendations": "customer_unique_id string, posicao int, product_id string, pontos bigint",
+    "churn_model": "customer_unique_id string, conjunto string, retornou boolean, probabilidade double",
+    "silver_standardisation": (
+        "table_name string, column_name string, valor_original string, valor_padrao string, n_rows bigint"
+    ),
     "type_policy_migration": (
         "table_name string, column_name string, role string, type_before string, type_after string, n_fail bigint, "
         "rows_before bigint, rows_after bigint, nulls_before bigint, nulls_after bigint, migrated boolean"
