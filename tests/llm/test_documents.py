@@ -23,7 +23,7 @@ from basketry.llm.queries import vocabulary
 from basketry.llm.staging import new_folder
 from basketry.llm.token_counts import count_tokens, cut
 from basketry.llm.toxicity import ToxicityModel, fit_toxicity_model, fold, score_toxicity
-from basketry.llm.warc import audit, write_warc
+from basketry.llm.warc import audit, merkle_tree, write_warc
 
 # Odd texts invented for these tests: nothing, blanks, special tokens, other scripts, marks, a control character.
 ODD = [None, "", "  \t\n", "one", "one  two\n", "one two", "ONE two three four five six seven", "<|endoftext|>a <|startoftext|>",
@@ -282,15 +282,46 @@ def test_neighbours_of_unequal_lengths_and_in_small_tables(spark):
 
 
 def test_audit_finds_damaged_records_only(spark):
-    pages = spark.createDataFrame([(i, f"http://example.org/{i}", f"<p>{i}</p>\r\n\r\n" * (i % 50)) for i in range(300)]
-                                  + [(300, None, None)], "page_id long, url string, html string").repartition(2, "page_id")
-    paths = [new_folder(spark, "test") for _ in range(2)]
-    write_warc(pages, paths[0])
-    # Made-up damage: one letter of two pages.
-    write_warc(pages.withColumn("html", F.when(F.col("page_id").isin(30, 77), F.translate("html", "p", "q")).otherwise(F.col("html"))),
-               paths[1])
-    assert {r.page_id for r in audit(spark, *paths, leaf_bytes=1000, fanout=4).collect()} == {30, 77}
-    assert audit(spark, paths[0], paths[0]).count() == 0
+    quoted = "a page about archives\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"  # made up
+    rows = ([(i, f"http://example.org/{i}", f"<p>{i}</p>\r\n\r\n" * (i % 50)) for i in range(300)]
+            + [(300, None, None), (301, "u", quoted), (302, "u", quoted), (303, "v", "twice"), (303, "v", "twice"), (None, "w", "x")])
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(2, "page_id").persist()
+
+    def replica(**changes):
+        """The pages written again, with made-up damage: new text of some pages, None to lose one."""
+        folder, changed = new_folder(spark, "test"), {int(k[1:]): v for k, v in changes.items()}
+        html = F.when(F.lit(False), "")
+        for page, text in changed.items():
+            html = html.when(F.col("page_id") == page, text)
+        lost = [page for page, text in changed.items() if text is None]
+        write_warc(pages.withColumn("html", html.otherwise(F.col("html"))).where(~F.coalesce(F.col("page_id").isin(lost), F.lit(False))),
+                   folder)
+        return folder
+
+    original = replica()
+    tree = merkle_tree(spark, original, fanout=4).persist()
+    records = tree.where("level = 0")
+    assert sorted(map(str, (r.page_id for r in records.collect()))) == sorted(str(page) for page, *_ in rows)
+    sizes = {r.file: r.size for r in records.groupBy("file").agg(F.sum("length").alias("size")).collect()}
+    assert {r.file: r.length for r in tree.where("level = 4").collect()} == sizes and len(sizes) == 2
+    starts, ends = ({(r.file, r.at) for r in records.select("file", at.alias("at")).collect()}
+                    for at in (F.col("offset"), F.col("offset") + F.col("length")))
+    assert starts - ends == {(file, 0) for file in sizes} and ends - starts == set(sizes.items())
+    assert audit(spark, original, replica(), fanout=4).count() == 0
+    found = audit(spark, original, replica(_30="longer" * 500, _77="", _302=quoted + "!", _120=None), fanout=4).collect()
+    assert sorted(r.page_id for r in found) == [30, 77, 120, 302]
+    assert [r.page_id for r in found if r.replica_sha256 is None] == [120]
+
+
+def test_audit_follows_records_through_damaged_lengths(spark):
+    record = "WARC/1.1\r\nWARC-Page-ID: {}\r\nContent-Length: {}\r\n\r\n{}\r\n\r\n"
+    whole = [record.format(i, 5, f"text{i}") for i in range(9)]
+    damaged = ["junk", *whole[:3], whole[3].replace("5", "900", 1), whole[4].replace("5", "x"), whole[5][:-6], *whole[6:8], whole[8][:-9]]
+    folders = [new_folder(spark, "test") for _ in range(2)]
+    for folder, parts in zip(folders, (whole, damaged)):
+        spark.createDataFrame([("".join(parts),)], "value string").coalesce(1).write.option("lineSep", "\n").text(folder)
+    found = audit(spark, *folders, fanout=2).collect()
+    assert {r.page_id for r in found} == {None, 3, 4, 5, 8} and len(found) == 5
 
 
 def test_empty_tables(empty):
