@@ -17,7 +17,7 @@ from basketry.llm.exact_dedup import directory, exact_duplicates
 from basketry.llm.language_id import fit_language_model, predict_language
 from basketry.llm.language_model import score_documents
 from basketry.llm.near_dedup import near_duplicates
-from basketry.llm.neighbours import nearest_neighbours
+from basketry.llm.neighbours import Cells, nearest_neighbours
 from basketry.llm.packing import hilbert_key, pack
 from basketry.llm.queries import vocabulary
 from basketry.llm.staging import new_folder
@@ -281,6 +281,19 @@ def test_neighbours_of_unequal_lengths_and_in_small_tables(spark):
     assert nearest_neighbours(few, few).count() == 15 * 14
 
 
+def test_neighbours_multiply_only_what_shares_near_cells():
+    rng = np.random.default_rng(7)
+    centres = rng.normal(size=(40, 32))
+    vectors = centres[np.arange(8000) % 40] + rng.normal(size=(8000, 32)) * 0.05
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries = vectors[:80]
+    cells = Cells(vectors)
+    met = cells.scores(queries, 20)[:, :8000] > -np.inf
+    assert met.mean() < 0.2 and met.sum(axis=1).min() >= 20
+    best = np.argsort(-(queries @ vectors[cells.order].T), axis=1)[:, :20]
+    assert np.take_along_axis(met, best, axis=1).mean() >= 0.9
+
+
 def test_audit_finds_damaged_records_only(spark):
     quoted = "a page about archives\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\nabc\r\n\r\nWARC/1.1\r\n"  # made up
     rows = ([(i, f"http://example.org/{i}", f"<p>{i}</p>\r\n\r\n" * (i % 50)) for i in range(300)]
