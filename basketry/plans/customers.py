@@ -33,24 +33,25 @@ def cart_patterns(orders: DataFrame, customers: DataFrame, items: DataFrame, pay
     counts twice.  The ticket (payments per order) rounds ties to even; the
     mean cart size rounds ties away from zero; the class uses the unrounded mean.
     """
-    return cart_patterns_of(orders, customers, known_item_rollup(items, products), payment_rollup(payments))
-
-
-def cart_patterns_of(orders: DataFrame, customers: DataFrame, known_roll: DataFrame,
-                     payment_roll: DataFrame) -> DataFrame:
-    """``cart_patterns`` from the known-product item rollup and the payment rollup."""
-    per_order_items = known_roll.select("order_id", F.col("item_ids").alias("_items"),
-                                        F.col("categories").alias("_cats"))
-    per_order_paid = payment_roll.select("order_id", F.col("paid_cents").alias("_paid"))
-    valid = orders.where(F.col("status_pedido").isNotNull()
-                         & ~F.col("status_pedido").isin(EXCLUDED_STATUSES)).select("order_id", "customer_id")
-    person = (valid.join(per_order_items, "order_id").join(per_order_paid, "order_id")
-              .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
+    return cart_patterns_of(_with_persons(orders.select("order_id", "customer_id", "status_pedido"), customers,
+                                          known_item_rollup(items, products), payment_rollup(payments)))
+
+
+def _with_persons(orders: DataFrame, customers: DataFrame, *rollups: DataFrame, place: tuple[str, ...] = ()) -> DataFrame:
+    """Orders that have a customer and a row in each of ``rollups``, joined with them."""
+    for rollup in rollups:
+        orders = orders.join(rollup, "order_id")
+    return orders.join(customers.select("customer_id", "customer_unique_id", *place), "customer_id")
+
+
+def cart_patterns_of(joined: DataFrame) -> DataFrame:
+    """``cart_patterns`` from orders joined with their customer, known-product item rollup and payment rollup."""
+    person = (joined.where(F.col("status_pedido").isNotNull() & ~F.col("status_pedido").isin(EXCLUDED_STATUSES))
               .groupBy("customer_unique_id")
               .agg(F.count(F.lit(1)).alias("total_pedidos"),
-                   F.sum("_items").alias("total_itens_comprados"),
-                   F.sum("_cats").alias("total_categorias_exploradas"),
-                   F.sum("_paid").alias("_paid")))
+                   F.sum("item_ids").alias("total_itens_comprados"),
+                   F.sum("categories").alias("total_categorias_exploradas"),
+                   F.sum("paid_cents").alias("_paid")))
     items_n, orders_n = F.col("total_itens_comprados"), F.col("total_pedidos")
     return person.select(
         "customer_unique_id", "total_pedidos", "total_itens_comprados", "total_categorias_exploradas",
@@ -63,17 +64,14 @@ def cart_patterns_of(orders: DataFrame, customers: DataFrame, known_roll: DataFr
 
 def customer_cart_averages(orders: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:
     """Per person over all statuses: orders, item rows, mean items and mean item value per order."""
-    return customer_cart_averages_of(orders, customers, item_rollup(items))
+    return customer_cart_averages_of(_with_persons(orders.select("order_id", "customer_id"), customers, item_rollup(items)))
 
 
-def customer_cart_averages_of(orders: DataFrame, customers: DataFrame, item_roll: DataFrame) -> DataFrame:
-    """``customer_cart_averages`` from the per-order item rollup."""
-    per_order = item_roll.select("order_id", F.col("item_ids").alias("_items"), F.col("price_cents").alias("_price"))
-    person = (orders.select("order_id", "customer_id").join(per_order, "order_id")
-              .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-              .groupBy("customer_unique_id")
-              .agg(F.count(F.lit(1)).alias("total_pedidos"), F.sum("_items").alias("total_itens"),
-                   F.sum("_price").alias("_price")))
+def customer_cart_averages_of(joined: DataFrame) -> DataFrame:
+    """``customer_cart_averages`` from orders joined with their customer and item rollup."""
+    person = (joined.groupBy("customer_unique_id")
+              .agg(F.count(F.lit(1)).alias("total_pedidos"), F.sum("item_ids").alias("total_itens"),
+                   F.sum("price_cents").alias("_price")))
     return person.select(
         "customer_unique_id", "total_pedidos", "total_itens",
         round_ratio("total_itens", "total_pedidos").alias("media_itens_por_pedido"),
@@ -86,19 +84,16 @@ def repeat_customers(orders: DataFrame, customers: DataFrame, payments: DataFram
     The mean ticket is per payment row, not per order.  Someone recorded in
     two cities is split into two groups and each must have two orders.
     """
-    return repeat_customers_of(orders, customers, payment_rollup(payments))
+    return repeat_customers_of(_with_persons(orders.select("order_id", "customer_id", "status_pedido", "data_compra"), customers,
+                                             payment_rollup(payments), place=("customer_city", "customer_state")))
 
 
-def repeat_customers_of(orders: DataFrame, customers: DataFrame, payment_roll: DataFrame) -> DataFrame:
-    """``repeat_customers`` from the per-order payment rollup."""
-    per_order = payment_roll.select("order_id", F.col("paid_cents").alias("_paid"), F.col("paid_count").alias("_n"))
-    delivered = orders.where(F.col("status_pedido") == "delivered").select("order_id", "customer_id", "data_compra")
-    groups = (delivered.join(per_order, "order_id")
-              .join(customers.select("customer_id", "customer_unique_id", "customer_city", "customer_state"),
-                    "customer_id")
+def repeat_customers_of(joined: DataFrame) -> DataFrame:
+    """``repeat_customers`` from orders joined with their customer and payment rollup."""
+    groups = (joined.where(F.col("status_pedido") == "delivered")
               .groupBy("customer_unique_id", "customer_city", "customer_state")
-              .agg(F.count(F.lit(1)).alias("_orders"), F.sum("_paid").alias("_paid"),
-                   F.sum("_n").alias("_n"), F.min("data_compra").alias("_first"),
+              .agg(F.count(F.lit(1)).alias("_orders"), F.sum("paid_cents").alias("_paid"),
+                   F.sum("paid_count").alias("_n"), F.min("data_compra").alias("_first"),
                    F.max("data_compra").alias("_last"))
               .where(F.col("_orders") > 1))
     orders_n = F.col("_orders")

@@ -6,7 +6,9 @@ from collections.abc import Callable, Collection
 from functools import cache
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from basketry.llm.staging import staged
 from basketry.operators.rollups import item_rollup, known_item_rollup, payment_rollup
 from basketry.plans import baskets, customers, orders, pricing
 from basketry.sources.tables import RAW_SCHEMAS, OrderTables
@@ -46,6 +48,12 @@ READS: dict[str, dict[str, set[str]]] = {
     "basket_size_summary": _ITEM_TOTALS,
 }
 
+# What each mart on orders needs of an order besides its customer: totals of its items, of those in the catalog, of its payments.
+_PARTS = {"order_fact": ["items", "paid"], "order_fact_exact": ["items", "paid"], "order_fact_left": ["items", "paid"],
+          "orders_by_hour": ["items", "paid"], "delay_by_status": ["items", "paid"], "monthly_sales": ["items", "paid"],
+          "cart_patterns": ["known", "paid"], "order_baskets": ["known", "paid"], "customer_cart_averages": ["items"],
+          "repeat_customers": ["paid"]}
+
 
 def readers(columns: dict[str, Collection[str]]) -> list[str]:
     """Marts that read any of ``columns``, given by table."""
@@ -55,36 +63,52 @@ def readers(columns: dict[str, Collection[str]]) -> list[str]:
 def build(t: OrderTables, put: Callable[[str, DataFrame], DataFrame], names: Collection[str] = tuple(READS)) -> dict[str, DataFrame]:
     """Build the marts ``names``; ``put`` publishes one and returns the published copy.
 
-    Items and payments are rolled up per order at most once (checkpointed to
-    the shared folder) for all marts built on per-order totals, and reports on
-    the sales fact read its published copy if it is among ``names``.
+    Orders meet their customer and the totals of their items and payments once,
+    for all marts on them; the joined rows are kept in the shared folder.
+    Reports on the sales fact read its published copy if it is among ``names``.
     """
     made: dict[str, DataFrame] = {}
-    items = cache(lambda: item_rollup(t.items).checkpoint(eager=True))
-    known = cache(lambda: known_item_rollup(t.items, t.products).checkpoint(eager=True))
-    paid = cache(lambda: payment_rollup(t.payments).checkpoint(eager=True))
-
-    def fact(totals: str = "fan_out", how: str = "inner") -> DataFrame:
-        return orders.order_fact_of(t.orders, t.customers, items(), paid(), totals, how)
-
-    def reported() -> DataFrame:
-        return made["order_fact"] if "order_fact" in made else fact()
+    items = cache(lambda: staged(item_rollup(t.items), "item_totals", "zstd"))
+    on_orders = [name for name in _PARTS if name in names]
+
+    def columns(table: str, key: str) -> list[str]:
+        return sorted(set().union(*(READS[name][table] for name in on_orders)) - {key})
+
+    @cache
+    def joined() -> DataFrame:
+        person = t.customers.select("customer_id", F.struct(*columns("order_customers", "customer_id")).alias("person"))
+        rows = t.orders.select("order_id", *columns("order_headers", "order_id")).join(person, "customer_id", "left")
+        totals = {"items": items, "known": lambda: known_item_rollup(t.items, t.products), "paid": lambda: payment_rollup(t.payments)}
+        for part, rollup in totals.items():
+            if any(part in _PARTS[name] for name in on_orders):
+                own = rollup()
+                rows = rows.join(own.select("order_id", F.struct(*(c for c in own.columns if c != "order_id")).alias(part)), "order_id", "left")
+        return staged(rows, "joined_orders", "zstd")
+
+    def rows(name: str, how: str = "inner") -> DataFrame:
+        """Orders with what the mart needs of them: those that have all of it, or every order."""
+        parts = ["person", *_PARTS[name]]
+        found = joined() if how == "left" else joined().dropna(subset=parts)
+        return found.select(*(c for c in found.columns if c not in ("person", "items", "known", "paid")), *(f"{part}.*" for part in parts))
+
+    def reported(name: str) -> DataFrame:
+        return made["order_fact"] if "order_fact" in made else orders.fact_columns(rows(name), "fan_out")
 
     plans: dict[str, Callable[[], DataFrame]] = {
-        "order_fact": fact,
-        "order_fact_exact": lambda: fact(totals="exact"),
-        "order_fact_left": lambda: fact(how="left"),
+        "order_fact": lambda: orders.fact_columns(rows("order_fact"), "fan_out"),
+        "order_fact_exact": lambda: orders.fact_columns(rows("order_fact_exact"), "exact"),
+        "order_fact_left": lambda: orders.fact_columns(rows("order_fact_left", "left"), "fan_out"),
         "item_outliers": lambda: pricing.item_outliers(t.items),
-        "cart_patterns": lambda: customers.cart_patterns_of(t.orders, t.customers, known(), paid()),
-        "customer_cart_averages": lambda: customers.customer_cart_averages_of(t.orders, t.customers, items()),
-        "order_baskets": lambda: baskets.order_baskets_of(t.orders, t.customers, known(), paid()),
+        "cart_patterns": lambda: customers.cart_patterns_of(rows("cart_patterns")),
+        "customer_cart_averages": lambda: customers.customer_cart_averages_of(rows("customer_cart_averages")),
+        "order_baskets": lambda: baskets.order_baskets_of(rows("order_baskets")),
         "freight_share": lambda: baskets.freight_share_of(items()),
         "category_revenue": lambda: pricing.category_revenue(t.items, t.products, t.orders),
         "product_price_distribution": lambda: pricing.product_price_distribution(t.items),
-        "orders_by_hour": lambda: orders.orders_by_hour(reported()),
-        "delay_by_status": lambda: orders.delay_by_status(reported()),
-        "monthly_sales": lambda: orders.monthly_sales(reported()),
-        "repeat_customers": lambda: customers.repeat_customers_of(t.orders, t.customers, paid()),
+        "orders_by_hour": lambda: orders.orders_by_hour(reported("orders_by_hour")),
+        "delay_by_status": lambda: orders.delay_by_status(reported("delay_by_status")),
+        "monthly_sales": lambda: orders.monthly_sales(reported("monthly_sales")),
+        "repeat_customers": lambda: customers.repeat_customers_of(rows("repeat_customers")),
         "basket_size_distribution": lambda: baskets.basket_size_distribution_of(items()),
         "basket_size_summary": lambda: baskets.basket_size_summary_of(items()),
     }

@@ -102,6 +102,17 @@ def test_each_mart_reads_only_the_columns_it_names(spark, data_dir):
     assert "repeat_customers" not in marts.readers({"order_items": ["order_item_id"]})
 
 
+def test_marts_on_orders_share_one_join(spark, data_dir):
+    folder, alone = f"{data_dir}/sf0.001", ["order_fact_exact", "order_fact_left", "cart_patterns", "customer_cart_averages",
+                                            "order_baskets", "repeat_customers"]
+    made = marts.build(read_tables(spark, folder), lambda _, df: df, alone)
+    for name, df in made.items():
+        assert "Join" not in df._jdf.queryExecution().optimizedPlan().toString()
+        same = getattr(jobs, f"run_{name}")(spark, folder)
+        assert df.dtypes == same.dtypes
+        assert df.exceptAll(same).isEmpty() and same.exceptAll(df).isEmpty()
+
+
 def test_type_policy_refuses_one_table_and_publishes_every_mart_again(spark, data_dir, tmp_path):
     source = read_tables(spark, f"{data_dir}/sf0.001")
     t = with_tables(source, {
