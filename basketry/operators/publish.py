@@ -39,7 +39,7 @@ def _new_version() -> str:
 def write_version(df: DataFrame, root: str, name: str) -> str:
     """Write ``df`` as a new version of table ``name`` that nobody sees yet; returns its path."""
     path = f"{root.rstrip('/')}/{name}/v={_new_version()}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression="zstd")  # ids in hexadecimal take half as much as with snappy
     return path
 
 
