@@ -57,8 +57,8 @@ def known_item_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     ``item_ids`` non-NULL ``order_item_id``s, ``unique_products`` distinct
     products, ``categories`` distinct non-NULL categories (spellings
     distinct), ``price_cents`` / ``freight_cents`` exact sums.  Items are
-    first reduced to one row per order and product, so that only categories
-    need a distinct count.
+    first reduced to one row per order and product; an order's categories are
+    few, so they are gathered as a set instead of being shuffled once more.
     """
     per_product = items.where(F.col("product_id").isNotNull()).groupBy("order_id", "product_id").agg(
         F.count("order_item_id").alias("item_ids"),
@@ -68,7 +68,7 @@ def known_item_rollup(items: DataFrame, products: DataFrame) -> DataFrame:
     return per_product.join(products.select("product_id", "product_category_name"), "product_id").groupBy("order_id").agg(
         F.sum("item_ids").alias("item_ids"),
         F.count(F.lit(1)).alias("unique_products"),
-        F.count_distinct("product_category_name").alias("categories"),
+        F.size(F.collect_set("product_category_name")).cast("long").alias("categories"),
         F.sum("price_cents").alias("price_cents"),
         F.sum("freight_cents").alias("freight_cents"),
     )
