@@ -3,6 +3,8 @@
 import math
 
 import pytest
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from basketry import jobs
@@ -230,6 +232,19 @@ def test_silhouette_peaks_at_the_planted_k(spark):
     assert max(scores, key=scores.get) == 3
 
 
+def test_silhouette_equals_the_evaluator_and_shares_passes(spark):
+    rfm, context, jobs_of = _planted(spark).checkpoint(), spark.sparkContext, {}
+    for ks in ((5,), (2, 3, 4, 5, 6)):
+        context.setJobGroup(str(ks), "silhouette")
+        scores = {r.k: r.silhouette for r in segments.silhouette_by_k(rfm, ks).collect()}
+        jobs_of[ks] = len(context.statusTracker().getJobIdsForGroup(str(ks)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs_of[2, 3, 4, 5, 6] < 3 * jobs_of[5,]
+    for k in (2, 4):
+        seg = VectorAssembler(inputCols=segments.Z_COLUMNS, outputCol="features").transform(segments.customer_segments(rfm, k)[0])
+        assert scores[k] == pytest.approx(ClusteringEvaluator(predictionCol="segment").evaluate(seg), abs=1e-7)
+
+
 def test_ingest_accounts_for_every_row(spark, data_dir):
     tables_dir = f"{data_dir}/sf0.01"
     summary = jobs.run_silver_ingest(spark, tables_dir).collect()
