@@ -30,6 +30,7 @@ PARALLEL, STEPS = 256, 128
 CONTEXTS = 16_384  # of a letter: the three before it, folded
 _END_HASH = np.uint64(0)
 _BLOCK_BYTES = 12_000_000
+_SLICE_BYTES = 500_000  # worked on at a time; arrays of numbers take many times the text's bytes
 
 
 def word_classes(endings: np.ndarray) -> np.ndarray:
@@ -78,13 +79,18 @@ class Tokens:
 
 def letters(spelled: bytes) -> np.ndarray:
     """For each letter of spelled words, and each blank behind one, its place in a table of contexts and bytes."""
-    here = np.frombuffer(spelled, np.uint8).astype(np.int64)
-    context, before = np.zeros_like(here), here
-    for _ in range(3):
-        before = np.concatenate([[0x20], before[:-1]])
-        before = np.where(context % 256 == 0x20, 0x20, before)  # nothing from the word before
-        context = context * 256 + before
-    return (mix(context.view(np.uint64)) % np.uint64(CONTEXTS)).astype(np.int64) * 256 + here
+    parts, start = [np.empty(0, np.int32)], 0
+    while start < len(spelled):
+        stop = spelled.find(b" ", start + _SLICE_BYTES) + 1 or len(spelled)
+        here = np.frombuffer(spelled, np.uint8, stop - start, start).astype(np.int64)
+        context, before = np.zeros_like(here), here
+        for _ in range(3):
+            before = np.concatenate([[0x20], before[:-1]])
+            before = np.where(context % 256 == 0x20, 0x20, before)  # nothing from the word before
+            context = context * 256 + before
+        parts.append(((mix(context.view(np.uint64)) % np.uint64(CONTEXTS)).astype(np.int64) * 256 + here).astype(np.int32))
+        start = stop
+    return np.concatenate(parts)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -180,22 +186,43 @@ class Network:
         return out
 
 
+def _distinct(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sizes of some texts, the place of each token in the list of their distinct words, and that list.
+
+    It has each word's hash, class, count in the texts that are ``known``,
+    length with a blank, and all spellings.  Only a slice of the texts is held
+    as tokens at a time.
+    """
+    parts, seen = [], 0
+    for a, b in slices(texts, _SLICE_BYTES):
+        found = Tokens.of(texts.slice(a, b - a))
+        hashes, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
+        sizes = np.diff(found.offsets)
+        parts.append((sizes, (place + seen).astype("<i4"), hashes, found.classes[first].astype("u1"),
+                      np.bincount(place, np.repeat(known[a:b], sizes), len(hashes)), found.lengths[first] + 1,
+                      np.frombuffer(found.spelled(first), np.uint8)))
+        seen += len(hashes)
+    sizes, places, hashes, classes, counts, lengths, spelled = (np.concatenate(x) for x in zip(*parts))
+    hashes, first, back = np.unique(hashes, return_index=True, return_inverse=True)
+    ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    words = pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(spelled)])
+    return (sizes, back.astype("<i4")[places], hashes, classes[first], np.bincount(back, counts, len(hashes)),
+            words.take(pa.array(first)).buffers()[2].to_pybytes())
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts in blocks, each with its own list of distinct words and their counts in training texts."""
     for batch in batches:
         texts = as_text(batch.column("text"))
         for a, b in slices(texts, _BLOCK_BYTES):
-            found = Tokens.of(texts.slice(a, b - a))
-            distinct, first, place = np.unique(found.hashes, return_index=True, return_inverse=True)
             known = ~np.asarray(batch.column("held_out").slice(a, b - a).to_numpy(zero_copy_only=False), bool)
-            counts = np.bincount(place, np.repeat(known, np.diff(found.offsets)), len(distinct))
-            packed = pa.compress(place.astype("<i4").tobytes(), "zstd", asbytes=True)
+            sizes, places, hashes, classes, counts, spelled = _distinct(texts.slice(a, b - a), known)
+            packed = pa.compress(places.tobytes(), "zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([x.to_pylist()], t) for x, t in ((batch.column("doc_id").slice(a, b - a), pa.list_(pa.int64())),
                                                            (batch.column("held_out").slice(a, b - a), pa.list_(pa.bool_())))]
-                + [pa.array([x], pa.binary()) for x in (np.diff(found.offsets).astype("<i8").tobytes(), packed, distinct.astype("<u8").tobytes(),
-                                                        found.classes[first].astype("u1").tobytes(), counts.astype("<i4").tobytes(),
-                                                        found.spelled(first))],
+                + [pa.array([x], pa.binary()) for x in (sizes.astype("<i8").tobytes(), packed, hashes.astype("<u8").tobytes(),
+                                                        classes.tobytes(), counts.astype("<i4").tobytes(), spelled)],
                 names=["doc_ids", "held_out", "sizes", "places", "hashes", "classes", "counts", "spelled"])
 
 

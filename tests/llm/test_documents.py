@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,7 +16,7 @@ from basketry.llm.bpe import encode_documents
 from basketry.llm.components import components
 from basketry.llm.exact_dedup import directory, exact_duplicates
 from basketry.llm.language_id import fit_language_model, predict_language
-from basketry.llm.language_model import score_documents
+from basketry.llm.language_model import Tokens, _blocks, score_documents
 from basketry.llm.near_dedup import near_duplicates
 from basketry.llm.neighbours import Cells, nearest_neighbours
 from basketry.llm.packing import hilbert_key, pack
@@ -235,6 +236,18 @@ def test_likelihood_beats_word_counts_on_held_out_texts(labelled, odd, empty):
     assert score_documents(empty.withColumn("held_out", F.lit(False))).count() == 0
 
 
+def test_blocks_hold_few_texts_as_tokens_at_once(monkeypatch):
+    texts = [f"Some words of text {i} " * 5000 for i in range(60)]  # 6 MB made up for this test
+    sizes, cut = [], Tokens._cut
+    monkeypatch.setattr(Tokens, "of", lambda t: (sizes.append(t.nbytes), cut(t))[1])
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(60)), "text": texts, "held_out": [i % 10 == 0 for i in range(60)]})
+    (block,) = (row for part in _blocks(iter([batch])) for row in part.to_pylist())
+    assert max(sizes) < 600_000
+    spelled, counts = block["spelled"].decode().split(), np.frombuffer(block["counts"], "<i4")[1:]  # the first is the end
+    found = dict(zip(spelled, counts.tolist(), strict=True))
+    assert found["words"] == 54 * 5000 and found["7"] == 5000 and found["10"] == 0 and len(found) == 64
+
+
 def test_network_learns_from_texts_after_long_ones(spark):
     # Made-up texts: two million words of one kind come first, then short texts in which two others alternate.
     docs = spark.range(0, 242, 1, 1).select(F.col("id").alias("doc_id"), F.lit(False).alias("held_out"), F.when(
