@@ -39,7 +39,8 @@ def _byte_characters() -> dict[str, str]:
 class WordBpe:
     """Encoder and decoder for a tokenizer file that drops white space and marks word ends.
 
-    ``remembered`` bounds how many distinct words are kept between calls.
+    ``remembered`` bounds how many distinct words are kept between calls; those
+    met in few calls make room for new ones.
     """
 
     def __init__(self, vocabulary: str, remembered: int = 300_000):
@@ -79,11 +80,18 @@ class WordBpe:
         self.longest.make_automaton()
         self._edges(merges)
         self.remembered = remembered
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: dict[str, int] = {"": 0}
         self.starts, self.counts, self.ids = np.zeros(1, np.int64), np.zeros(1, np.int64), np.empty(0, np.int32)
+        self.uses = np.zeros(1, np.int64)  # calls that met each word; older ones count less
+
+    def _forget(self) -> None:
+        """Keep only the half of the words that most calls met."""
+        kept = np.concatenate([[0], 1 + np.sort(np.argsort(-self.uses[1:], kind="stable")[:self.remembered // 2])])
+        names = list(self.known)
+        self.known = {names[slot]: i for i, slot in enumerate(kept.tolist())}
+        self.counts, starts = self.counts[kept], self.starts[kept]
+        self.ids = self.ids[ragged(starts, self.counts)]
+        self.starts, self.uses = np.cumsum(self.counts) - self.counts, self.uses[kept] // 2
 
     def merge(self, word: str) -> list[int]:
         """Ids of one word (its bytes as characters) by merging step by step."""
@@ -197,6 +205,7 @@ class WordBpe:
         self.known.update(zip([*chunks, *odd], range(base, base + len(new_counts))))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(new_counts) - new_counts])
         self.counts = np.concatenate([self.counts, new_counts])
+        self.uses = np.concatenate([self.uses, np.zeros_like(new_counts)])
         self.ids = np.concatenate([self.ids, new_ids.astype(np.int32)])
 
     def _odd(self, chunk: str) -> list[int]:
@@ -227,6 +236,7 @@ class WordBpe:
         for i in range(0, len(new), _LEARNED_AT_ONCE):
             self._learn(new[i:i + _LEARNED_AT_ONCE])
         slots = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+        self.uses[slots] += 1
         order = slots[np.asarray(coded.indices)] if len(distinct) else np.empty(0, np.int64)
         counts = self.counts[order]
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)

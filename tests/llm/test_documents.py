@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from basketry.llm.bpe import encode_documents
+from basketry.llm.bpe import WordBpe, encode_documents
 from basketry.llm.components import components
 from basketry.llm.exact_dedup import directory, exact_duplicates
 from basketry.llm.language_id import fit_language_model, predict_language
@@ -60,6 +60,17 @@ def test_encoding_equals_the_library(odd, library):
             assert r.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
 
 
+def test_encoder_keeps_common_words_when_it_makes_room(library):
+    bpe, learnt = WordBpe(vocabulary(), remembered=40), []
+    learn = bpe._learn
+    bpe._learn = lambda chunks: (learnt.extend(chunks), learn(chunks))
+    for i in range(30):  # invented words, new in each call, beside two common ones
+        text = " ".join(["common", *(f"rare{i}x{j}" for j in range(9)), "words"])
+        assert bpe.encode(pa.array([text], pa.large_string()))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+    assert learnt.count("common") == learnt.count("words") == 1
+    assert len(bpe.known) <= 60
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_token_counts_equal_the_library(odd, name):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
