@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.components import components
 from basketry.llm.hashing import as_text, mix, slices, word_hashes
-from basketry.llm.staging import staged
+from basketry.llm.staging import TEXT_BATCH, staged
 
 BINS = 252
 _TRAITS = [f"trait_{i}" for i in range(8)]
@@ -32,19 +32,20 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has one shingle, its whole sequence; one without words has none.
     """
-    hashes, offsets = word_hashes(texts)
-    rolled = np.zeros(len(hashes), np.uint64)
-    for i in range(words):
-        shifted = np.zeros_like(hashes)
-        shifted[:len(hashes) - i or None] = hashes[i:] if i < len(hashes) else 0
-        rolled = mix(rolled * np.uint64(31) + shifted)
     sets = []
-    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-        if b - a >= words:
-            sets.append(np.unique(rolled[a:b - words + 1]))
-        else:
-            places = np.arange(1, b - a + 1, dtype=np.uint64)
-            sets.append(mix(mix(hashes[a:b] ^ places).sum(keepdims=True))[:b - a])
+    for first, last in slices(texts, 250_000):  # hashing takes some fifty bytes for each byte of text
+        hashes, offsets = word_hashes(texts.slice(first, last - first))
+        rolled = np.zeros(len(hashes), np.uint64)
+        for i in range(words):
+            shifted = np.zeros_like(hashes)
+            shifted[:len(hashes) - i or None] = hashes[i:] if i < len(hashes) else 0
+            rolled = mix(rolled * np.uint64(31) + shifted)
+        for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+            if b - a >= words:
+                sets.append(np.unique(rolled[a:b - words + 1]))
+            else:
+                places = np.arange(1, b - a + 1, dtype=np.uint64)
+                sets.append(mix(mix(hashes[a:b] ^ places).sum(keepdims=True))[:b - a])
     return np.concatenate([*sets, np.empty(0, np.uint64)]), np.cumsum([0, *map(len, sets)])
 
 
@@ -166,7 +167,7 @@ def _same_differences(family: DataFrame, texts: DataFrame, words: int, percent:
                   .join(texts.select(F.col("node").alias("leader"), F.col("text").alias("leader_text")), "leader"))
     differences = staged(with_texts.mapInArrow(
         _differences(words, percent),
-        "node long, part long, leader long, apart array<long>, known long, asked long"), "differences")
+        "node long, part long, leader long, apart array<long>, known long, asked long"), "differences", batch_bytes=TEXT_BATCH)
     single = differences.select("node", "part", "leader", "known", "asked", F.size("apart").alias("n"),
                                 F.explode("apart").alias("item"))
     uses = single.groupBy("leader", "item").agg(F.count("*").alias("uses")).where("uses > 1")
@@ -197,7 +198,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     rows = band_rows(percent / 100)
     signed = staged(docs.select("doc_id", "text").mapInArrow(
         _signed(words, rows), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, "
-                                + ", ".join(f"{t} long" for t in _TRAITS)), "sketches")
+                                + ", ".join(f"{t} long" for t in _TRAITS)), "sketches", batch_bytes=TEXT_BATCH)
     same = ["n_shingles", "set_a", "set_b"]
     nodes = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
              .agg(F.min(F.struct("doc_id", "bands", *_TRAITS)).alias("first")).select(*same, "first.*"))
@@ -214,7 +215,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         pairs = pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b")).distinct()
         with_texts = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
                       .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
-        return staged(with_texts.mapInArrow(_linked(words, percent), "a long, b long"), "links")
+        return staged(with_texts.mapInArrow(_linked(words, percent), "a long, b long"), "links", batch_bytes=TEXT_BATCH)
 
     reach = met.groupBy("node").agg(F.sum("members").alias("reach"))  # an original shares more bands than its copies do
     widest = F.struct(-F.col("reach"), F.xxhash64("node"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.bpe import encoded_batches, shared_encoder
 from basketry.llm.hashing import mix
-from basketry.llm.staging import staged
+from basketry.llm.staging import TEXT_BATCH, staged
 
 DIMENSIONS, BITS = 4, 12
 
@@ -120,7 +120,8 @@ def pack(docs: DataFrame, vocabulary: str, length: int = 4096, end_id: int = 2,
     come.  An empty table gives no pieces.
     """
     spark = docs.sparkSession
-    encoded = staged(_encode(docs, vocabulary, end_id).withColumn("row", F.monotonically_increasing_id()), "encoded")
+    encoded = staged(_encode(docs, vocabulary, end_id).withColumn("row", F.monotonically_increasing_id()), "encoded",
+                     batch_bytes=TEXT_BATCH)
     ordered = (encoded.select("row", "doc_id", "curve", "doc_tokens")
                .repartitionByRange(F.col("curve"), F.col("doc_id"), F.col("row")).sortWithinPartitions("curve", "doc_id", "row")
                .select("row", F.spark_partition_id().alias("part"), "doc_tokens"))

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -17,11 +18,11 @@ from basketry.llm.components import components
 from basketry.llm.exact_dedup import directory, exact_duplicates
 from basketry.llm.language_id import fit_language_model, predict_language
 from basketry.llm.language_model import Tokens, _blocks, score_documents
-from basketry.llm.near_dedup import near_duplicates
+from basketry.llm.near_dedup import near_duplicates, shingle_sets
 from basketry.llm.neighbours import Cells, nearest_neighbours
 from basketry.llm.packing import hilbert_key, pack
 from basketry.llm.queries import vocabulary
-from basketry.llm.staging import new_folder
+from basketry.llm.staging import new_folder, staged
 from basketry.llm.token_counts import count_tokens, cut
 from basketry.llm.toxicity import ToxicityModel, fit_toxicity_model, fold, score_toxicity
 from basketry.llm.warc import audit, merkle_tree, write_warc
@@ -153,6 +154,39 @@ def test_near_copies_equal_brute_force(spark, odd):
     assert few[5].component_id == 4 and few[1].component_id == 1
 
 
+def test_shingles_of_many_texts_take_little_memory():
+    texts = pa.array([" ".join(f"w{i}-{j}" for j in range(400)) for i in range(1500)], pa.large_string())
+    tracemalloc.start()
+    shingles, offsets = shingle_sets(texts, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 8 * texts.nbytes
+    apart = [shingle_sets(texts.slice(i, 1), 5)[0] for i in range(0, 1500, 100)]
+    assert all((shingles[offsets[i * 100]:offsets[i * 100 + 1]] == x).all() and len(x) == 396 for i, x in enumerate(apart))
+
+
+def test_near_copies_reach_python_in_small_batches(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, seen = spark.conf.get(setting), {}
+
+    def noted(df, name, *args, **kwargs):
+        seen[name] = kwargs.get("batch_bytes")
+        return staged(df, name, *args, **kwargs)
+
+    monkeypatch.setattr("basketry.llm.near_dedup.staged", noted)
+    near_duplicates(spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e g")], "doc_id long, text string")).count()
+    assert all(seen[name] <= 4_000_000 for name in ("sketches", "links", "differences"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["n", "bytes"])
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    found = staged(texts.mapInArrow(sizes, "n long, bytes long"), "sizes", batch_bytes=500_000).collect()
+    assert sum(r.n for r in found) == 2000 and max(r.bytes for r in found) <= 500_000
+    assert spark.conf.get(setting) == before
+
+
 def test_packing_keeps_every_token(odd, library):
     rows = pack(odd.where("doc_id is not null"), vocabulary(), length=64).orderBy("sequence_id", "offset").collect()
     ends = {}
